@@ -54,7 +54,7 @@ def cast_score(raw: Column, missing: str = "null") -> Column:
 
 def parse_date_added(raw: Column) -> Column:
     """``Mon D, YYYY`` (three-letter English month, one- or two-digit day) as a date."""
-    return F.when(raw.rlike(DATE_ADDED_PATTERN), F.try_to_date(raw, F.lit("MMM d, yyyy")))
+    return F.when(raw.rlike(DATE_ADDED_PATTERN), F.try_to_date(raw, "MMM d, yyyy"))
 
 
 def cast_scores(records: DataFrame) -> DataFrame:
@@ -83,13 +83,13 @@ def _first_bad_score() -> Column:
     return out
 
 
-def type_records(records: DataFrame, missing: str = "null") -> DataFrame:
+def type_records(records: DataFrame, missing: str = "null", keep: list[str] | None = None) -> DataFrame:
     """Typed store columns plus ``reason`` and ``value`` (NULL when typing succeeded).
 
     Reasons in order of precedence: missing id, bad date (value: the raw
     date), bad score (value: the first malformed score in the order gpa, gre,
     grev, greaw). Other raw fields are kept with a ``raw_`` prefix so that
-    rejects can be quarantined whole.
+    rejects can be quarantined whole; columns named in ``keep`` pass through.
     """
     date = parse_date_added(F.col("date_added"))
     any_bad_score = F.lit(False)
@@ -135,6 +135,7 @@ def type_records(records: DataFrame, missing: str = "null") -> DataFrame:
         reason.alias("reason"),
         value.alias("value"),
         *[F.col(f).alias(f"raw_{f}") for f in RAW_FIELDS],
+        *[F.col(c) for c in (keep or [])],
     )
 
 

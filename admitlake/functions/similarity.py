@@ -28,17 +28,19 @@ def similarity(candidate: str, name: str) -> float:
 
 
 def _scores(candidates: pd.Series, names: pd.Series, cutoffs: pd.Series) -> pd.Series:
-    out = [None] * len(names)
-    order = sorted(range(len(names)), key=lambda i: names.iat[i])
+    cands = candidates.tolist()
+    nms = names.tolist()
+    cuts = cutoffs.tolist()
+    out: list[float | None] = [None] * len(nms)
     matcher = SequenceMatcher(None)
     current = None
-    for i in order:
-        name = names.iat[i]
+    for i in sorted(range(len(nms)), key=nms.__getitem__):
+        name = nms[i]
         if name != current:
             matcher.set_seq2(name)
             current = name
-        matcher.set_seq1(candidates.iat[i])
-        cutoff = cutoffs.iat[i]
+        matcher.set_seq1(cands[i])
+        cutoff = cuts[i]
         if matcher.real_quick_ratio() >= cutoff and matcher.quick_ratio() >= cutoff:
             score = matcher.ratio()
             if score >= cutoff:

@@ -125,7 +125,7 @@ def match_fuzzy(
     none is capped or sampled.
     """
     spark = names.sparkSession
-    n_parts = partitions or max(spark.sparkContext.defaultParallelism, 8)
+    n_parts = partitions or 4 * max(spark.sparkContext.defaultParallelism, 8)
     keys = names.select("kind", "name").where(F.col("name") != "").distinct()
     keys = keys.repartition(n_parts, "kind", "name")
     cut = _cutoff_of(F.col("kind"), cutoffs)
@@ -134,12 +134,20 @@ def match_fuzzy(
     hi = (F.floor((F.lit(2.0) - cut) * length / cut) + 1).cast("int")
     banded = keys.select("kind", "name", cut.alias("cutoff"), F.explode(F.sequence(lo, hi)).alias("cand_len"))
     pairs = lookup_join(banded, _vocabulary_side(vocab), ["kind", "cand_len"], how="inner")
+    # One projection feeds the aggregate, so the scorer runs once per pair;
+    # a pair below the cutoff scores NULL and sorts below every real score.
     scored = pairs.select(
-        "kind", "name", "candidate", score_at_least(F.col("candidate"), F.col("name"), F.col("cutoff")).alias("score")
-    ).where(F.col("score").isNotNull())
-    best = scored.groupBy("kind", "name").agg(F.max(F.struct("score", "candidate")).alias("b"))
+        "kind",
+        "name",
+        F.struct(score_at_least(F.col("candidate"), F.col("name"), F.col("cutoff")).alias("score"), "candidate").alias("s"),
+    )
+    best = scored.groupBy("kind", "name").agg(F.max("s").alias("b"))
+    found = F.col("b.score").isNotNull()
     return keys.join(best, ["kind", "name"], "left").select(
-        "kind", "name", F.col("b.candidate").alias("match"), F.col("b.score").alias("score")
+        "kind",
+        "name",
+        F.when(found, F.col("b.candidate")).alias("match"),
+        F.when(found, F.col("b.score")).alias("score"),
     )
 
 
@@ -215,15 +223,33 @@ class NameMapping:
         return mapping.join(keys, ["kind", "key"], "left_semi")
 
 
-def normalize_values(
-    values: DataFrame, column: str, kind: str, mapping: NameMapping
-) -> DataFrame:
-    """Distinct raw values of ``column`` with their (key, normalized, match_kind, score)."""
-    prepare = prepare_program if kind == "program" else prepare_university
-    raw = values.select(F.col(column).alias("raw")).distinct()
-    keyed = raw.select("raw", F.lit(kind).alias("kind"), prepare(F.col("raw")).alias("key"))
+def resolve_columns(mapping: NameMapping, sources: list[tuple[DataFrame, str, str]]) -> DataFrame:
+    """Resolve the distinct values of several columns in one pass.
+
+    ``sources`` lists (DataFrame, column, kind). Returns (kind, raw, key,
+    normalized, match_kind, score), one row per distinct (kind, raw value),
+    materialised so that joining it back does not recompute the search.
+    All spellings of both kinds go through one similarity search.
+    """
+    parts = [df.select(F.lit(kind).alias("kind"), F.col(column).alias("raw")) for df, column, kind in sources]
+    raw = parts[0]
+    for p in parts[1:]:
+        raw = raw.unionByName(p)
+    key = F.when(F.col("kind") == "program", prepare_program(F.col("raw"))).otherwise(prepare_university(F.col("raw")))
+    keyed = raw.distinct().select("kind", "raw", key.alias("key")).checkpoint(eager=True)
     resolved = mapping.resolve(keyed.select("kind", "key"))
-    return lookup_join(keyed, resolved, ["kind", "key"])
+    return lookup_join(keyed, resolved, ["kind", "key"]).checkpoint(eager=True)
+
+
+def normalize_values(values: DataFrame, column: str, kind: str, mapping: NameMapping) -> DataFrame:
+    """Distinct raw values of ``column`` with their (key, normalized, match_kind, score)."""
+    return resolve_columns(mapping, [(values, column, kind)]).drop("kind")
+
+
+def _names_of(resolved: DataFrame, kind: str, raw_as: str, normalized_as: str) -> DataFrame:
+    return resolved.where(F.col("kind") == kind).select(
+        F.col("raw").alias(raw_as), F.col("normalized").alias(normalized_as)
+    )
 
 
 # --------------------------------------------------------------------------
@@ -303,19 +329,12 @@ def resolve_texts(texts: DataFrame, chosen_replies: DataFrame) -> DataFrame:
     )
 
 
-def names_for_texts(
-    texts: DataFrame, chosen_replies: DataFrame, mapping: NameMapping
-) -> DataFrame:
+def names_for_texts(texts: DataFrame, chosen_replies: DataFrame, mapping: NameMapping) -> DataFrame:
     """(t, llm_generated_program, llm_generated_university) for distinct request texts."""
-    answers = resolve_texts(texts, chosen_replies)
-    programs = normalize_values(answers, "program", "program", mapping).select(
-        F.col("raw").alias("program"), F.col("normalized").alias("llm_generated_program")
-    )
-    universities = normalize_values(answers, "university", "university", mapping).select(
-        F.col("raw").alias("university"), F.col("normalized").alias("llm_generated_university")
-    )
-    out = lookup_join(answers, programs, ["program"])
-    out = lookup_join(out, universities, ["university"])
+    answers = resolve_texts(texts, chosen_replies).checkpoint(eager=True)
+    resolved = resolve_columns(mapping, [(answers, "program", "program"), (answers, "university", "university")])
+    out = lookup_join(answers, _names_of(resolved, "program", "program", "llm_generated_program"), ["program"])
+    out = lookup_join(out, _names_of(resolved, "university", "university", "llm_generated_university"), ["university"])
     return out.select("t", "llm_generated_program", "llm_generated_university")
 
 
@@ -324,26 +343,26 @@ def empty_if_sentinel(c: Column) -> Column:
     return F.when(c.isNull() | (c == F.lit("None")), F.lit("")).otherwise(c)
 
 
-def standardize_records(
-    records: DataFrame, chosen_replies: DataFrame, mapping: NameMapping
-) -> DataFrame:
+def standardize_records(records: DataFrame, chosen_replies: DataFrame, mapping: NameMapping) -> DataFrame:
     """Records with both generated name fields filled, every other field kept.
 
     The program text goes through its reply (or the rule split) and the
     program rules; the record's own university field (``None`` counting as
     empty) goes through the university rules. Each distinct text and
-    university is resolved once and joined back.
+    university is resolved once, in one similarity search, and joined back.
     """
-    with_t = records.withColumn("_t", F.coalesce(F.col("program"), F.lit("")))
-    with_u = with_t.withColumn("_u", empty_if_sentinel(F.col("university")))
-    texts = names_for_texts(with_u.select(F.col("_t").alias("t")), chosen_replies, mapping).select(
-        F.col("t").alias("_t"), F.col("llm_generated_program").alias("_gp")
-    ).checkpoint(eager=True)
-    unis = normalize_values(with_u, "_u", "university", mapping).select(
-        F.col("raw").alias("_u"), F.col("normalized").alias("_gu")
-    ).checkpoint(eager=True)
-    out = lookup_join(with_u, texts, ["_t"])
-    out = lookup_join(out, unis, ["_u"])
+    rows = records.withColumn("_t", F.coalesce(F.col("program"), F.lit(""))).withColumn(
+        "_u", empty_if_sentinel(F.col("university"))
+    )
+    answers = resolve_texts(rows.select(F.col("_t").alias("t")), chosen_replies).checkpoint(eager=True)
+    resolved = resolve_columns(mapping, [(answers, "program", "program"), (rows, "_u", "university")])
+    per_text = lookup_join(
+        answers.select(F.col("t").alias("_t"), F.col("program").alias("_ap")),
+        _names_of(resolved, "program", "_ap", "_gp"),
+        ["_ap"],
+    ).select("_t", "_gp")
+    out = lookup_join(rows, per_text, ["_t"])
+    out = lookup_join(out, _names_of(resolved, "university", "_u", "_gu"), ["_u"])
     cols = [
         F.col("_gp").alias(c) if c == "llm_generated_program"
         else F.col("_gu").alias(c) if c == "llm_generated_university"
@@ -351,4 +370,3 @@ def standardize_records(
         for c in records.columns
     ]
     return out.select(*cols)
-

@@ -185,23 +185,16 @@ def standardize_uploads_job(spark: SparkSession, folder: str) -> DataFrame:
     return write_result(spark, result, "standardize_uploads_result")
 
 
-def standardize_store_names(
-    spark: SparkSession, applicants: DataFrame, mapping: S.NameMapping
-) -> DataFrame:
+def standardize_store_names(spark: SparkSession, applicants: DataFrame, mapping: S.NameMapping) -> DataFrame:
     """(p_id, program, university, program_std, university_std) for every stored row."""
     rows = applicants.select(
         "p_id", "program", "university",
         S.empty_if_sentinel(F.col("program")).alias("_p"),
         S.empty_if_sentinel(F.col("university")).alias("_u"),
     )
-    programs = S.normalize_values(rows, "_p", "program", mapping).select(
-        F.col("raw").alias("_p"), F.col("normalized").alias("program_std")
-    )
-    universities = S.normalize_values(rows, "_u", "university", mapping).select(
-        F.col("raw").alias("_u"), F.col("normalized").alias("university_std")
-    )
-    out = lookup_join(rows, programs, ["_p"])
-    out = lookup_join(out, universities, ["_u"])
+    resolved = S.resolve_columns(mapping, [(rows, "_p", "program"), (rows, "_u", "university")])
+    out = lookup_join(rows, S._names_of(resolved, "program", "_p", "program_std"), ["_p"])
+    out = lookup_join(out, S._names_of(resolved, "university", "_u", "university_std"), ["_u"])
     return out.select("p_id", "program", "university", "program_std", "university_std")
 
 
@@ -218,19 +211,22 @@ def name_match_summary(applicants: DataFrame, mapping: S.NameMapping) -> DataFra
 
     Rows are first counted per distinct stored spelling (a partial
     aggregate, so a spelling held by many rows costs one row per task), then
-    the small spelling table is resolved and summarised.
+    the small spelling table is resolved in one pass and summarised.
     """
-    parts = []
-    for kind in ("program", "university"):
-        per_spelling = applicants.groupBy(F.col(kind).alias("spelling")).agg(F.count(F.lit(1)).alias("n"))
-        keyed = per_spelling.withColumn("_v", S.empty_if_sentinel(F.col("spelling")))
-        resolved = S.normalize_values(keyed, "_v", kind, mapping).select(F.col("raw").alias("_v"), "match_kind")
-        parts.append(
-            lookup_join(keyed, resolved, ["_v"]).groupBy("match_kind").agg(
-                F.sum("n").alias("n_rows"), F.count("spelling").alias("n_names")
-            ).select(F.lit(kind).alias("kind"), "match_kind", "n_rows", "n_names")
-        )
-    return parts[0].unionByName(parts[1])
+    parts = [
+        applicants.groupBy(F.col(kind).alias("spelling")).agg(F.count(F.lit(1)).alias("n"))
+        .select(F.lit(kind).alias("kind"), "spelling", "n", S.empty_if_sentinel(F.col("spelling")).alias("_v"))
+        for kind in ("program", "university")
+    ]
+    spellings = parts[0].unionByName(parts[1]).checkpoint(eager=True)
+    resolved = S.resolve_columns(
+        mapping, [(spellings.where(F.col("kind") == k), "_v", k) for k in ("program", "university")]
+    ).select("kind", F.col("raw").alias("_v"), "match_kind")
+    return (
+        lookup_join(spellings, resolved, ["kind", "_v"])
+        .groupBy("kind", "match_kind")
+        .agg(F.sum("n").alias("n_rows"), F.count("spelling").alias("n_names"))
+    )
 
 
 def name_match_summary_job(spark: SparkSession, folder: str) -> DataFrame:

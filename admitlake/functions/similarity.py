@@ -16,6 +16,7 @@ from difflib import SequenceMatcher
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
 
 from admitlake.functions.shipping import ship_by_value
 
@@ -48,7 +49,7 @@ def _scores(candidates: pd.Series, names: pd.Series, cutoffs: pd.Series) -> pd.S
     return pd.Series(out, dtype="float64")
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def _score_udf(candidate: pd.Series, name: pd.Series, cutoff: pd.Series) -> pd.Series:
     return _scores(candidate, name, cutoff)
 

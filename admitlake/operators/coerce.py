@@ -19,9 +19,6 @@ from admitlake.schemas import APPLICANT_COLUMNS, RAW_FIELDS
 # Raw score field -> store column.
 SCORE_FIELDS = [("gpa", "gpa"), ("gre", "gre"), ("grev", "gre_v"), ("greaw", "gre_aw")]
 
-# Raw field -> store column, for the fields that are renamed or kept.
-STORE_RENAMES = {"id": "p_id", "us_international": "us_or_international", "grev": "gre_v", "greaw": "gre_aw"}
-
 REASON_MISSING_ID = "missing id"
 REASON_BAD_DATE = "bad date"
 REASON_BAD_SCORE = "bad score"
@@ -202,3 +199,66 @@ def split_unambiguous(records: DataFrame) -> tuple[DataFrame, DataFrame]:
         )
     )
     return single, quarantined
+
+
+# Reference SQL (DuckDB dialect) over a view named result_records, stating
+# what the typing queries return.
+_DECIMAL_RE = r"'^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$'"
+_DATE_RE = "'^(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) [0-9]{1,2}, [0-9]{4}$'"
+
+
+def _score_sql(raw: str) -> str:
+    return (
+        f"CASE WHEN {raw} IS NULL OR {raw} = 'None' THEN NULL"
+        f" WHEN regexp_matches({raw}, {_DECIMAL_RE}) THEN CAST(trim({raw}) AS DOUBLE) END"
+    )
+
+
+def _bad_sql(raw: str) -> str:
+    return f"({raw} IS NOT NULL AND {raw} <> 'None' AND NOT regexp_matches({raw}, {_DECIMAL_RE}))"
+
+
+_DATE_SQL = (
+    f"CASE WHEN regexp_matches(date_added, {_DATE_RE}) THEN CAST(try_strptime(date_added, '%b %d, %Y') AS DATE) END"
+)
+
+CAST_SCORES_SQL = (
+    f"SELECT id, {_score_sql('gpa')} AS gpa, {_score_sql('gre')} AS gre, {_score_sql('grev')} AS gre_v,"
+    f" {_score_sql('greaw')} AS gre_aw, CAST({_bad_sql('gpa')} AS INT) + CAST({_bad_sql('gre')} AS INT)"
+    f" + CAST({_bad_sql('grev')} AS INT) + CAST({_bad_sql('greaw')} AS INT) AS n_bad FROM result_records"
+)
+
+PARSE_DATE_ADDED_SQL = f"SELECT id, date_added AS date_added_raw, {_DATE_SQL} AS date_added FROM result_records"
+
+_ANY_BAD = f"({_bad_sql('gpa')} OR {_bad_sql('gre')} OR {_bad_sql('grev')} OR {_bad_sql('greaw')})"
+
+
+def _text_sql(c: str) -> str:
+    return f"CASE WHEN {c} = 'None' THEN NULL ELSE {c} END"
+
+
+TO_APPLICANTS_SQL = (
+    f"SELECT id AS p_id, {_text_sql('program')} AS program, {_text_sql('university')} AS university,"
+    f" {_text_sql('comments')} AS comments, {_DATE_SQL} AS date_added, {_text_sql('url')} AS url,"
+    f" {_text_sql('status')} AS status, {_text_sql('term')} AS term, us_international AS us_or_international,"
+    f" {_score_sql('gpa')} AS gpa, {_score_sql('gre')} AS gre, {_score_sql('grev')} AS gre_v,"
+    f" {_score_sql('greaw')} AS gre_aw, {_text_sql('degree')} AS degree,"
+    f" {_text_sql('llm_generated_program')} AS llm_generated_program,"
+    f" {_text_sql('llm_generated_university')} AS llm_generated_university"
+    f" FROM result_records WHERE id IS NOT NULL AND ({_DATE_SQL}) IS NOT NULL AND NOT {_ANY_BAD}"
+)
+
+REJECT_BAD_RECORDS_SQL = (
+    "SELECT id, CASE WHEN id IS NULL THEN 'missing id'"
+    f" WHEN ({_DATE_SQL}) IS NULL THEN 'bad date' ELSE 'bad score' END AS reason,"
+    f" CASE WHEN id IS NULL THEN NULL WHEN ({_DATE_SQL}) IS NULL THEN date_added"
+    f" WHEN {_bad_sql('gpa')} THEN gpa WHEN {_bad_sql('gre')} THEN gre WHEN {_bad_sql('grev')} THEN grev"
+    " ELSE greaw END AS value"
+    f" FROM result_records WHERE id IS NULL OR ({_DATE_SQL}) IS NULL OR {_ANY_BAD}"
+)
+
+FIND_DUPLICATE_KEYS_SQL = (
+    "SELECT id, sum(n) AS n_rows, count(*) AS n_versions FROM ("
+    f" SELECT {', '.join(RAW_FIELDS)}, count(*) AS n FROM result_records WHERE id IS NOT NULL"
+    f" GROUP BY ALL) GROUP BY id HAVING sum(n) > 1"
+)

@@ -51,3 +51,23 @@ def data_quality_profile(applicants: DataFrame) -> DataFrame:
     return row.select("n_rows", per_column.alias("p")).select(
         "p.column_name", "n_rows", "p.n_null", "p.n_sentinel", "p.n_out_of_range"
     )
+
+
+def _profile_sql(name: str, kind: str) -> str:
+    sentinel = {"score": f"{name} = -1.0", "text": f"{name} = 'None'"}.get(kind, "false")
+    out_of_range = f"{name} > {SCORE_MAXIMA[name]}" if name in SCORE_MAXIMA else "false"
+    return (
+        f"SELECT '{name}' AS column_name, count(*) AS n_rows, count(*) FILTER (WHERE {name} IS NULL) AS n_null,"
+        f" count(*) FILTER (WHERE {sentinel}) AS n_sentinel,"
+        f" count(*) FILTER (WHERE {out_of_range}) AS n_out_of_range FROM applicants"
+    )
+
+
+# Reference SQL (DuckDB dialect) over a view named applicants.
+DATA_QUALITY_PROFILE_SQL = " UNION ALL ".join(
+    _profile_sql(
+        f.name,
+        "score" if f.name in SCORE_COLUMNS else "text" if f.dataType.typeName() == "string" else "other",
+    )
+    for f in APPLICANTS.fields
+)

@@ -370,3 +370,13 @@ def standardize_records(records: DataFrame, chosen_replies: DataFrame, mapping:
         for c in records.columns
     ]
     return out.select(*cols)
+
+
+# Reference SQL (DuckDB dialect) over a view named model_replies: the reply
+# used for each request text.
+LATEST_MODEL_REPLY_SQL = (
+    "SELECT program_text,"
+    " arg_max(reply_id, (replied_at, reply_id)) FILTER (WHERE reply IS NOT NULL) AS reply_id,"
+    " arg_max(reply, (replied_at, reply_id)) FILTER (WHERE reply IS NOT NULL) AS reply"
+    " FROM model_replies GROUP BY program_text"
+)

@@ -188,6 +188,11 @@ def _parse_pages(html: pd.Series) -> pd.DataFrame:
     )
 
 
+# Marked non-deterministic only so that the optimizer never copies the parse
+# into a pushed-down filter: each page is parsed exactly once.
+_parse_pages_once = _parse_pages.asNondeterministic()
+
+
 def table_rows(html: Column) -> Column:
     """Column of ``struct<has_tbody, rows: array<row>>`` parsed from page HTML."""
-    return _parse_pages(html)
+    return _parse_pages_once(html)

@@ -5,14 +5,15 @@ longest common substring (leftmost in c, then leftmost in x) plus, repeatedly,
 those of the parts left and right of it. This is the ratio of Python's
 ``difflib.SequenceMatcher(None, c, x)``; the standard library computes it,
 and this module only batches pairs so that each name's index is built once
-per batch. Pairs scoring below their cutoff come back as NULL, and the cheap
-upper bounds of ``difflib`` skip the full computation for most of them.
+per batch. Pairs scoring below their cutoff come back as NULL; a vectorised
+character-count upper bound skips the exact computation for most of them.
 """
 
 from __future__ import annotations
 
 from difflib import SequenceMatcher
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
@@ -28,25 +29,54 @@ def similarity(candidate: str, name: str) -> float:
     return SequenceMatcher(None, candidate, name).ratio()
 
 
+# Characters are counted in this many buckets (code point modulo the
+# number). Summing min(count in candidate, count in name) over buckets bounds
+# the matching characters from above, so the bound never drops a pair that
+# reaches its cutoff; it only skips the exact computation for pairs that
+# cannot.
+_BUCKETS = 128
+
+
+def _count_vectors(strings: list[str]) -> tuple[dict[str, int], np.ndarray, np.ndarray]:
+    index: dict[str, int] = {}
+    for s in strings:
+        if s not in index:
+            index[s] = len(index)
+    counts = np.zeros((len(index), _BUCKETS), dtype=np.int32)
+    lengths = np.zeros(len(index), dtype=np.int64)
+    for s, i in index.items():
+        points = np.frombuffer(s.encode("utf-32-le"), dtype=np.uint32)
+        counts[i] = np.bincount(points % _BUCKETS, minlength=_BUCKETS)
+        lengths[i] = len(points)
+    return index, counts, lengths
+
+
 def _scores(candidates: pd.Series, names: pd.Series, cutoffs: pd.Series) -> pd.Series:
     cands = candidates.tolist()
     nms = names.tolist()
-    cuts = cutoffs.tolist()
-    out: list[float | None] = [None] * len(nms)
+    cuts = cutoffs.to_numpy(dtype="float64")
+    out = np.full(len(nms), np.nan)
+    if not nms:
+        return pd.Series(out)
+    index, counts, lengths = _count_vectors(cands + nms)
+    ci = np.fromiter((index[c] for c in cands), dtype=np.int64, count=len(cands))
+    ni = np.fromiter((index[n] for n in nms), dtype=np.int64, count=len(nms))
+    common = np.minimum(counts[ci], counts[ni]).sum(axis=1)
+    total = lengths[ci] + lengths[ni]
+    bound = np.where(total > 0, 2.0 * common / np.maximum(total, 1), 1.0)
+    survivors = np.nonzero(bound >= cuts - 1e-9)[0]
     matcher = SequenceMatcher(None)
     current = None
-    for i in sorted(range(len(nms)), key=nms.__getitem__):
+    for i in sorted(survivors.tolist(), key=nms.__getitem__):
         name = nms[i]
         if name != current:
             matcher.set_seq2(name)
             current = name
         matcher.set_seq1(cands[i])
-        cutoff = cuts[i]
-        if matcher.real_quick_ratio() >= cutoff and matcher.quick_ratio() >= cutoff:
-            score = matcher.ratio()
-            if score >= cutoff:
-                out[i] = score
-    return pd.Series(out, dtype="float64")
+        score = matcher.ratio()
+        if score >= cuts[i]:
+            out[i] = score
+    return pd.Series(out)
 
 
 @pandas_udf(DoubleType())

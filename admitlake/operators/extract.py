@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from admitlake.functions.html_rows import table_rows
 from admitlake.functions.text import PLAIN_INTEGER, null_to_none, split_ws, strip_ws, titlecase_ascii
 from admitlake.schemas import RAW_FIELDS
+from admitlake.session import spread_for_python
 
 # Base of the result URLs; the link of an entry is appended to it.
 DEFAULT_BASE_URL = "https://gradresults.example"
@@ -35,7 +36,7 @@ def good_fetch(http_status: Column) -> Column:
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Pages with ``has_tbody`` and ``rows`` (the first table body's rows) instead of HTML."""
     keep = [c for c in _PAGE_COLUMNS if c in pages.columns]
-    parsed = pages.select(*keep, table_rows(F.col("html")).alias("_p"))
+    parsed = spread_for_python(pages).select(*keep, table_rows(F.col("html")).alias("_p"))
     return parsed.select(*keep, F.col("_p.has_tbody").alias("has_tbody"), F.col("_p.rows").alias("rows"))
 
 

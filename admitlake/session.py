@@ -84,3 +84,17 @@ def lookup_join(
     lookup_s = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))))
     return big_s.join(lookup_s, on=on + ["_salt"], how=how).drop("_salt")
 
+
+
+def spread_for_python(df: DataFrame) -> DataFrame:
+    """Give a Python-heavy step at least one task per core.
+
+    A small input file is one scan split, which would run a per-page Python
+    parse on a single core. When the input has fewer partitions than the
+    cluster has cores it is spread round-robin; large inputs already have
+    many splits and are left alone, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

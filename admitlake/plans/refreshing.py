@@ -27,6 +27,12 @@ class RefreshResult:
     crawl_id: int
     inserted: int
     max_id: int | None
+    new_mark: int | None = None
+
+
+def _max_or_none(a: int | None, b: int | None) -> int | None:
+    values = [v for v in (a, b) if v is not None]
+    return max(values) if values else None
 
 
 def store_mark(spark: SparkSession, store_path: str) -> int | None:
@@ -45,9 +51,16 @@ def refresh_crawl(
     crawl_id: int,
     store_path: str,
     quarantine_path: str,
+    mark: int | None = None,
+    mark_known: bool = False,
 ) -> RefreshResult:
-    """Apply one crawl to the store, stopping at the store's current mark."""
-    mark = store_mark(spark, store_path)
+    """Apply one crawl to the store, stopping at the store's current mark.
+
+    The mark is read from the store unless the caller already knows it
+    (a replay carries it forward from crawl to crawl).
+    """
+    if not mark_known:
+        mark = store_mark(spark, store_path)
     crawl = ingest.CrawlSnapshot(
         snap.pages.where(F.col("crawl_id") == crawl_id), snap.records.where(F.col("crawl_id") == crawl_id)
     )
@@ -55,16 +68,16 @@ def refresh_crawl(
     walks = ingest.walk(facts, stop_at_mark=False)
     outcome = walks.first()
     if outcome is None or outcome["discarded"]:
-        return RefreshResult(crawl_id, 0, mark)
+        return RefreshResult(crawl_id, 0, mark, mark)
     kept = ingest.kept_records(crawl, facts, walks).checkpoint(eager=True)
     first = kept.agg(F.min(F.struct("page", "entry_no", "id")).alias("f")).first()["f"]
     if first is None:
-        return RefreshResult(crawl_id, 0, mark)
+        return RefreshResult(crawl_id, 0, mark, mark)
     typed = type_records(ingest.first_occurrences(kept).select(*RAW_FIELDS)).checkpoint(eager=True)
     quarantine(typed, quarantine_path)
     good = typed.where(F.col("reason").isNull()).select(*APPLICANT_COLUMNS)
     result = append_keyed(spark, store_path, good, mode="skip")
-    return RefreshResult(crawl_id, result.appended, first["id"])
+    return RefreshResult(crawl_id, result.appended, first["id"], _max_or_none(mark, result.max_appended))
 
 
 def refresh(
@@ -136,8 +149,10 @@ def replay_crawls(
     todo = [c for c in _crawl_order(pages) if c not in done]
     if todo:
         snap = ingest.snapshot(pages.where(F.col("crawl_id").isin(todo)))
+        mark = store_mark(spark, store_path)
         for crawl_id in todo:
-            r = refresh_crawl(spark, snap, crawl_id, store_path, quarantine_path)
+            r = refresh_crawl(spark, snap, crawl_id, store_path, quarantine_path, mark, mark_known=True)
+            mark = r.new_mark
             spark.createDataFrame(
                 [(r.crawl_id, r.inserted, r.max_id)], "crawl_id bigint, inserted bigint, max_id bigint"
             ).write.mode("append").parquet(log_path)

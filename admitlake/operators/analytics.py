@@ -385,3 +385,19 @@ REPORT_BY_TERM_SQL = (
     " avg(gpa) FILTER (WHERE us_or_international = 'American' AND gpa > 0) AS american_gpa"
     " FROM applicants GROUP BY term"
 )
+
+
+def acceptance_by_university(named: DataFrame) -> DataFrame:
+    """Entries, acceptances, acceptance percentage and accepted GPA per standard university name.
+
+    ``named`` carries ``university_std`` beside the store columns. One
+    grouped aggregate: a university holding a large share of the rows still
+    shuffles only one partial row per task.
+    """
+    accepted = F.col("status") == F.lit("Accepted")
+    return named.groupBy("university_std").agg(
+        F.count(F.lit(1)).alias("entries"),
+        _count(accepted).alias("accepted"),
+        exact_percent(_count(accepted), F.count(F.lit(1))).alias("pct_accepted"),
+        F.avg(F.when(accepted & (F.col("gpa") > 0), F.col("gpa"))).alias("accepted_gpa"),
+    )

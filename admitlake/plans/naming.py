@@ -261,3 +261,15 @@ def batch_infer_job(spark: SparkSession, folder: str) -> DataFrame:
     """
     texts = upload_rows(read_table(spark, folder, "std_payloads")).select(F.col("program").alias("program_text"))
     return write_result(spark, batch_infer(texts), "batch_infer")
+
+
+def acceptance_by_university_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Acceptance statistics per standardised university over the whole store."""
+    from admitlake.operators.analytics import acceptance_by_university
+
+    mapping = S.NameMapping(spark, vocabulary(spark, folder), f"{new_work_dir(spark, 'names')}/mapping")
+    applicants = read_table(spark, folder, "applicants")
+    rows = applicants.withColumn("_u", S.empty_if_sentinel(F.col("university")))
+    resolved = S.resolve_columns(mapping, [(rows, "_u", "university")])
+    named = lookup_join(rows, S._names_of(resolved, "university", "_u", "university_std"), ["_u"])
+    return acceptance_by_university(named)

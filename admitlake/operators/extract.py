@@ -87,22 +87,37 @@ def with_entries(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _primary() -> Column:
-    return F.get(F.col("rows"), F.col("primary_pos"))
+def entry_rows(entries: DataFrame) -> DataFrame:
+    """Entries with their primary, detail and comment rows pulled out once.
 
-
-def _detail() -> Column:
-    return F.get(F.col("rows"), F.col("detail_pos"))
-
-
-def _comment() -> Column:
-    return F.get(F.col("rows"), F.col("comment_pos"))
+    The page's rows array is dropped here; the decision-cell pieces and the
+    badge tokens are computed once per entry in their own projection, so the
+    field expressions that read them stay small.
+    """
+    keep = [c for c in _PAGE_COLUMNS if c in entries.columns]
+    rows = F.col("rows")
+    picked = entries.select(
+        *keep,
+        "entry_no",
+        "primary_pos",
+        "detail_pos",
+        "comment_pos",
+        F.get(rows, F.col("primary_pos")).alias("_primary"),
+        F.get(rows, F.col("detail_pos")).alias("_detail"),
+        F.get(rows, F.col("comment_pos")).alias("_comment"),
+    )
+    badges = F.coalesce(F.slice(F.col("_detail.divs"), 5, 1 << 20), F.array().cast("array<string>"))
+    return picked.select(
+        "*",
+        F.split(F.get(F.col("_primary.cells"), 3), " on ", -1).alias("_pieces"),
+        F.transform(badges, split_ws).alias("_badges"),
+    )
 
 
 def primary_fields() -> dict[str, Column]:
     """University, program (as written), degree and date added of the primary row."""
-    cells = _primary()["cells"]
-    spans = _primary()["spans"]
+    cells = F.col("_primary.cells")
+    spans = F.col("_primary.spans")
     return {
         "university": strip_ws(F.get(cells, 0)),
         "program": null_to_none(strip_ws(F.get(spans, 0))),
@@ -113,7 +128,7 @@ def primary_fields() -> dict[str, Column]:
 
 def status_fields() -> dict[str, Column]:
     """Status and status date from the decision cell, copied to accepted or rejected."""
-    pieces = F.split(F.get(_primary()["cells"], 3), " on ", -1)
+    pieces = F.col("_pieces")
     status = strip_ws(F.get(pieces, 0))
     status_date = F.when(F.size(pieces) >= 2, strip_ws(F.get(pieces, 1))).otherwise(F.lit("None"))
     return {
@@ -126,7 +141,7 @@ def status_fields() -> dict[str, Column]:
 
 def link_fields(base_url: str = DEFAULT_BASE_URL) -> dict[str, Column]:
     """The link of cell 4, the result URL and the integer id (third piece of the link)."""
-    href = F.get(_primary()["cell_hrefs"], 4)
+    href = F.get(F.col("_primary.cell_hrefs"), 4)
     piece = F.get(F.split(href, "/", -1), 2)
     return {
         "href": href,
@@ -137,14 +152,13 @@ def link_fields(base_url: str = DEFAULT_BASE_URL) -> dict[str, Column]:
 
 def term_origin_fields() -> dict[str, Column]:
     """Term and origin: divs 2 and 3 of the detail row, not stripped."""
-    divs = _detail()["divs"]
+    divs = F.col("_detail.divs")
     return {"term": null_to_none(F.get(divs, 2)), "origin": null_to_none(F.get(divs, 3))}
 
 
 def score_fields() -> dict[str, Column]:
     """GPA and GRE badges from divs 4 onward of the detail row; the last badge of a kind wins."""
-    badges = F.coalesce(F.slice(_detail()["divs"], 5, 1 << 20), F.array().cast("array<string>"))
-    tokens = F.transform(badges, split_ws)
+    tokens = F.col("_badges")
 
     def last_value(matches, value_index: int) -> Column:
         hits = F.filter(tokens, matches)
@@ -160,7 +174,7 @@ def score_fields() -> dict[str, Column]:
 
 def comment_field() -> Column:
     """The comment row's paragraph text, not stripped; ``None`` without a comment row."""
-    return F.when(F.col("comment_pos").isNotNull(), _comment()["paragraph"]).otherwise(F.lit("None"))
+    return F.when(F.col("comment_pos").isNotNull(), F.col("_comment.paragraph")).otherwise(F.lit("None"))
 
 
 def record_columns(base_url: str = DEFAULT_BASE_URL) -> list[Column]:
@@ -199,7 +213,8 @@ def record_columns(base_url: str = DEFAULT_BASE_URL) -> list[Column]:
 def conform_records(entries: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
     """Entries as raw records with all 19 fields; entries without an integer id are dropped."""
     keep = [c for c in _PAGE_COLUMNS if c in entries.columns]
-    return entries.select(*keep, "entry_no", *record_columns(base_url)).where(F.col("id").isNotNull())
+    picked = entries if "_primary" in entries.columns else entry_rows(entries)
+    return picked.select(*keep, "entry_no", *record_columns(base_url)).where(F.col("id").isNotNull())
 
 
 def page_records(pages: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFrame:

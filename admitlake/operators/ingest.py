@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from admitlake.operators.extract import conform_records, good_fetch, parse_pages, with_entries
+from admitlake.session import materialize
 
 # Entries on a full listing page; a page keeping fewer ends the walk.
 PAGE_SIZE = 20
@@ -50,23 +51,29 @@ class CrawlSnapshot:
 
 def snapshot(pages: DataFrame, base_url: str | None = None) -> CrawlSnapshot:
     """Parse the latest fetch of every page number once and materialise the result."""
-    parsed = parse_pages(latest_fetches(pages)).checkpoint(eager=True)
+    parsed = parse_pages(latest_fetches(pages)).transform(materialize)
     light = parsed.select("crawl_id", "page", "page_key", "http_status", "has_tbody")
     entries = with_entries(parsed)
     records = conform_records(entries) if base_url is None else conform_records(entries, base_url)
-    return CrawlSnapshot(light, records.checkpoint(eager=True))
+    return CrawlSnapshot(light, records.transform(materialize))
 
 
 def page_facts(snap: CrawlSnapshot, mark: int | None) -> DataFrame:
     """Per page: failed, kept (entries before the first id equal to the mark) and holds_mark."""
     mark_col = F.lit(mark).cast("long")
+    # One aggregate per page: the entry numbers of a page are few (a page
+    # lists a bounded number of entries), so they are gathered to count the
+    # entries before the first marked one.
     per_page = snap.records.groupBy("page_key").agg(
         F.min(F.when(F.col("id") == mark_col, F.col("entry_no"))).alias("mark_entry"),
+        F.collect_list("entry_no").alias("_nos"),
     )
-    kept_per_page = snap.records.join(per_page.select("page_key", "mark_entry"), "page_key").groupBy("page_key").agg(
-        F.count(F.when(F.col("mark_entry").isNull() | (F.col("entry_no") < F.col("mark_entry")), F.lit(1))).alias("kept")
+    per_page = per_page.select(
+        "page_key",
+        "mark_entry",
+        F.size(F.filter("_nos", lambda e: F.col("mark_entry").isNull() | (e < F.col("mark_entry")))).alias("kept"),
     )
-    facts = snap.pages.join(per_page, "page_key", "left").join(kept_per_page, "page_key", "left")
+    facts = snap.pages.join(per_page, "page_key", "left")
     failed = ~good_fetch(F.col("http_status"))
     return facts.select(
         "crawl_id",

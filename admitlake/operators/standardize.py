@@ -37,7 +37,7 @@ from admitlake.functions.text import (
     strip_ws,
     titlecase_cased,
 )
-from admitlake.session import lookup_join, path_exists
+from admitlake.session import lookup_join, materialize, path_exists
 
 # Similarity cutoffs of the fuzzy vocabulary match, by kind of name.
 PROGRAM_CUTOFF = 0.84
@@ -151,6 +151,23 @@ def match_fuzzy(
     )
 
 
+def match_fuzzy_persisted(names: DataFrame, vocab: DataFrame, path: str, cutoffs: dict[str, float] = CUTOFFS) -> DataFrame:
+    """``match_fuzzy`` backed by a persisted result folder.
+
+    Spellings already in ``path`` are not scored again; new ones are scored
+    and appended. Returns the rows of the given spellings. One folder belongs
+    to one vocabulary and one set of cutoffs.
+    """
+    spark = names.sparkSession
+    keys = names.select("kind", "name").where(F.col("name") != "").distinct()
+    if path_exists(spark, path):
+        keys_new = keys.join(spark.read.parquet(path).select("kind", "name"), ["kind", "name"], "left_anti")
+    else:
+        keys_new = keys
+    match_fuzzy(keys_new, vocab, cutoffs).write.mode("append").parquet(path)
+    return spark.read.parquet(path).join(keys, ["kind", "name"], "left_semi")
+
+
 def match_exact(names: DataFrame, vocab: DataFrame) -> DataFrame:
     """(kind, name, matched): whether each spelling is a vocabulary name of its kind."""
     v = vocab.select(F.col("vocab").alias("kind"), "name", F.lit(True).alias("matched"))
@@ -211,7 +228,7 @@ class NameMapping:
         keys = keys.select("kind", "key").distinct()
         if self.path is None:
             # Materialised once so that counting and joining it score nothing twice.
-            return resolve_keys(keys, self.vocab, self.cutoffs).checkpoint(eager=True)
+            return resolve_keys(keys, self.vocab, self.cutoffs).transform(materialize)
         known_exists = path_exists(self.spark, self.path)
         if known_exists:
             known = self.spark.read.parquet(self.path)
@@ -236,9 +253,9 @@ def resolve_columns(mapping: NameMapping, sources: list[tuple[DataFrame, str, st
     for p in parts[1:]:
         raw = raw.unionByName(p)
     key = F.when(F.col("kind") == "program", prepare_program(F.col("raw"))).otherwise(prepare_university(F.col("raw")))
-    keyed = raw.distinct().select("kind", "raw", key.alias("key")).checkpoint(eager=True)
+    keyed = raw.distinct().select("kind", "raw", key.alias("key")).transform(materialize)
     resolved = mapping.resolve(keyed.select("kind", "key"))
-    return lookup_join(keyed, resolved, ["kind", "key"]).checkpoint(eager=True)
+    return lookup_join(keyed, resolved, ["kind", "key"]).transform(materialize)
 
 
 def normalize_values(values: DataFrame, column: str, kind: str, mapping: NameMapping) -> DataFrame:
@@ -331,7 +348,7 @@ def resolve_texts(texts: DataFrame, chosen_replies: DataFrame) -> DataFrame:
 
 def names_for_texts(texts: DataFrame, chosen_replies: DataFrame, mapping: NameMapping) -> DataFrame:
     """(t, llm_generated_program, llm_generated_university) for distinct request texts."""
-    answers = resolve_texts(texts, chosen_replies).checkpoint(eager=True)
+    answers = resolve_texts(texts, chosen_replies).transform(materialize)
     resolved = resolve_columns(mapping, [(answers, "program", "program"), (answers, "university", "university")])
     out = lookup_join(answers, _names_of(resolved, "program", "program", "llm_generated_program"), ["program"])
     out = lookup_join(out, _names_of(resolved, "university", "university", "llm_generated_university"), ["university"])
@@ -354,7 +371,7 @@ def standardize_records(records: DataFrame, chosen_replies: DataFrame, mapping:
     rows = records.withColumn("_t", F.coalesce(F.col("program"), F.lit(""))).withColumn(
         "_u", empty_if_sentinel(F.col("university"))
     )
-    answers = resolve_texts(rows.select(F.col("_t").alias("t")), chosen_replies).checkpoint(eager=True)
+    answers = resolve_texts(rows.select(F.col("_t").alias("t")), chosen_replies).transform(materialize)
     resolved = resolve_columns(mapping, [(answers, "program", "program"), (rows, "_u", "university")])
     per_text = lookup_join(
         answers.select(F.col("t").alias("_t"), F.col("program").alias("_ap")),

@@ -22,8 +22,9 @@ from admitlake.functions.text import (
 from admitlake.operators import standardize as S
 from admitlake.plans.analysis import write_result
 from admitlake.schemas import RAW_FIELDS
-from admitlake.session import lookup_join, new_work_dir
+from admitlake.session import lookup_join, materialize, new_work_dir
 from admitlake.sources.envelope import upload_rows, upload_rows_and_elements
+from admitlake.sources.store import create_table
 from admitlake.sources.tables import read_table
 from admitlake.sources.vocabulary import scan_vocabulary
 
@@ -94,7 +95,7 @@ def match_fuzzy_job(spark: SparkSession, folder: str) -> DataFrame:
     vocab = vocabulary(spark, folder)
     exact = S.match_exact(_stripped_names(spark, folder, non_empty=True), vocab)
     unmatched = exact.where(~F.col("matched")).select("kind", "name")
-    return write_result(spark, S.match_fuzzy(unmatched, vocab), "match_fuzzy")
+    return S.match_fuzzy_persisted(unmatched, vocab, f"{new_work_dir(spark, 'match_fuzzy')}/matches")
 
 
 def _normalize_job(spark: SparkSession, folder: str, kind: str) -> DataFrame:
@@ -145,19 +146,24 @@ def standardize_uploads(
     mapping: S.NameMapping,
     out_path: str,
     mode: str = "overwrite",
+    text_names_path: str | None = None,
 ) -> DataFrame:
     """Standardise every uploaded row and write it as JSON Lines with two generated keys.
 
     Each written line is the uploaded row's own JSON object (all its keys,
     unknown ones included) followed by ``llm-generated-program`` and
-    ``llm-generated-university``. Returns (payload_id, pos, program,
-    llm_generated_program, llm_generated_university).
+    ``llm-generated-university``. Each distinct program text is resolved
+    once; with ``text_names_path`` the text -> names mapping is persisted
+    there. Returns (payload_id, pos, program, llm_generated_program,
+    llm_generated_university).
     """
     rows = upload_rows_and_elements(payloads)
     texts = rows.select(F.coalesce(F.col("program"), F.lit("")).alias("t"))
-    names = S.names_for_texts(texts, replies, mapping).checkpoint(eager=True)
+    names = S.names_for_texts(texts, replies, mapping).transform(materialize)
+    if text_names_path is not None:
+        names.write.mode("append").parquet(text_names_path)
     joined = lookup_join(rows.withColumn("t", F.coalesce(F.col("program"), F.lit(""))), names, ["t"])
-    joined = joined.checkpoint(eager=True)
+    joined = joined.transform(materialize)
     generated = F.to_json(
         F.struct(
             F.col("llm_generated_program").alias("llm-generated-program"),
@@ -181,12 +187,21 @@ def standardize_uploads_job(spark: SparkSession, folder: str) -> DataFrame:
     out = new_work_dir(spark, "standardize_uploads")
     mapping = S.NameMapping(spark, vocabulary(spark, folder), f"{out}/mapping")
     replies = chosen_replies(spark, folder, out)
-    result = standardize_uploads(spark, read_table(spark, folder, "std_payloads"), replies, mapping, f"{out}/rows")
+    result = standardize_uploads(
+        spark, read_table(spark, folder, "std_payloads"), replies, mapping, f"{out}/rows",
+        text_names_path=f"{out}/text_names",
+    )
     return write_result(spark, result, "standardize_uploads_result")
 
 
-def standardize_store_names(spark: SparkSession, applicants: DataFrame, mapping: S.NameMapping) -> DataFrame:
-    """(p_id, program, university, program_std, university_std) for every stored row."""
+def standardize_store_names(
+    spark: SparkSession, applicants: DataFrame, mapping: S.NameMapping, write_store_path: str | None = None
+) -> DataFrame:
+    """(p_id, program, university, program_std, university_std) for every stored row.
+
+    With ``write_store_path`` the store is also written there with the two
+    generated name columns set to the standard names.
+    """
     rows = applicants.select(
         "p_id", "program", "university",
         S.empty_if_sentinel(F.col("program")).alias("_p"),
@@ -195,7 +210,18 @@ def standardize_store_names(spark: SparkSession, applicants: DataFrame, mapping:
     resolved = S.resolve_columns(mapping, [(rows, "_p", "program"), (rows, "_u", "university")])
     out = lookup_join(rows, S._names_of(resolved, "program", "_p", "program_std"), ["_p"])
     out = lookup_join(out, S._names_of(resolved, "university", "_u", "university_std"), ["_u"])
-    return out.select("p_id", "program", "university", "program_std", "university_std")
+    result = out.select("p_id", "program", "university", "program_std", "university_std")
+    if write_store_path is not None:
+        named = applicants.join(result.select("p_id", "program_std", "university_std"), "p_id", "left")
+        create_table(
+            spark,
+            write_store_path,
+            "reset",
+            named.withColumn("llm_generated_program", F.col("program_std")).withColumn(
+                "llm_generated_university", F.col("university_std")
+            ),
+        )
+    return result
 
 
 def standardize_store_names_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -218,7 +244,7 @@ def name_match_summary(applicants: DataFrame, mapping: S.NameMapping) -> DataFra
         .select(F.lit(kind).alias("kind"), "spelling", "n", S.empty_if_sentinel(F.col("spelling")).alias("_v"))
         for kind in ("program", "university")
     ]
-    spellings = parts[0].unionByName(parts[1]).checkpoint(eager=True)
+    spellings = parts[0].unionByName(parts[1]).transform(materialize)
     resolved = S.resolve_columns(
         mapping, [(spellings.where(F.col("kind") == k), "_v", k) for k in ("program", "university")]
     ).select("kind", F.col("raw").alias("_v"), "match_kind")

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from admitlake.operators import analytics, ingest
 from admitlake.operators.coerce import rejected_records, split_unambiguous, type_records
 from admitlake.schemas import APPLICANT_COLUMNS, RAW_FIELDS
-from admitlake.session import new_work_dir, path_exists
-from admitlake.sources.store import append_keyed, create_table, read_store
+from admitlake.session import materialize, new_work_dir, path_exists
+from admitlake.sources.store import StoreLock, append_keyed, create_table, read_store, read_store_for_report
 from admitlake.sources.tables import read_table
 
 
@@ -69,11 +69,11 @@ def refresh_crawl(
     outcome = walks.first()
     if outcome is None or outcome["discarded"]:
         return RefreshResult(crawl_id, 0, mark, mark)
-    kept = ingest.kept_records(crawl, facts, walks).checkpoint(eager=True)
+    kept = ingest.kept_records(crawl, facts, walks).transform(materialize)
     first = kept.agg(F.min(F.struct("page", "entry_no", "id")).alias("f")).first()["f"]
     if first is None:
         return RefreshResult(crawl_id, 0, mark, mark)
-    typed = type_records(ingest.first_occurrences(kept).select(*RAW_FIELDS)).checkpoint(eager=True)
+    typed = type_records(ingest.first_occurrences(kept).select(*RAW_FIELDS)).transform(materialize)
     quarantine(typed, quarantine_path)
     good = typed.where(F.col("reason").isNull()).select(*APPLICANT_COLUMNS)
     result = append_keyed(spark, store_path, good, mode="skip")
@@ -83,9 +83,15 @@ def refresh_crawl(
 def refresh(
     spark: SparkSession, pages: DataFrame, crawl_id: int, store_path: str, quarantine_path: str
 ) -> RefreshResult:
-    """Refresh the store from one crawl (only that crawl's pages are read and parsed)."""
-    snap = ingest.snapshot(pages.where(F.col("crawl_id") == crawl_id))
-    return refresh_crawl(spark, snap, crawl_id, store_path, quarantine_path)
+    """Refresh the store from one crawl (only that crawl's pages are read and parsed).
+
+    The store's lock is held for the whole refresh: a second refresh of the
+    same store fails fast with ``StoreBusyError`` and reports refuse to read
+    it until the refresh has finished.
+    """
+    with StoreLock(spark, store_path):
+        snap = ingest.snapshot(pages.where(F.col("crawl_id") == crawl_id))
+        return refresh_crawl(spark, snap, crawl_id, store_path, quarantine_path)
 
 
 def _seed_store(spark: SparkSession, folder: str, work: str) -> str:
@@ -123,7 +129,7 @@ def refresh_and_report_job(spark: SparkSession, folder: str) -> DataFrame:
     committed, within the same job, so it never sees a half-applied refresh.
     """
     row, store = refresh_job_with_store(spark, folder)
-    report = analytics.analysis_report(read_store(spark, store))
+    report = analytics.analysis_report(read_store_for_report(spark, store))
     return _side_by_side(row, report)
 
 
@@ -148,14 +154,15 @@ def replay_crawls(
         done = {r["crawl_id"] for r in spark.read.parquet(log_path).select("crawl_id").collect()}
     todo = [c for c in _crawl_order(pages) if c not in done]
     if todo:
-        snap = ingest.snapshot(pages.where(F.col("crawl_id").isin(todo)))
-        mark = store_mark(spark, store_path)
-        for crawl_id in todo:
-            r = refresh_crawl(spark, snap, crawl_id, store_path, quarantine_path, mark, mark_known=True)
-            mark = r.new_mark
-            spark.createDataFrame(
-                [(r.crawl_id, r.inserted, r.max_id)], "crawl_id bigint, inserted bigint, max_id bigint"
-            ).write.mode("append").parquet(log_path)
+        with StoreLock(spark, store_path):
+            snap = ingest.snapshot(pages.where(F.col("crawl_id").isin(todo)))
+            mark = store_mark(spark, store_path)
+            for crawl_id in todo:
+                r = refresh_crawl(spark, snap, crawl_id, store_path, quarantine_path, mark, mark_known=True)
+                mark = r.new_mark
+                spark.createDataFrame(
+                    [(r.crawl_id, r.inserted, r.max_id)], "crawl_id bigint, inserted bigint, max_id bigint"
+                ).write.mode("append").parquet(log_path)
     return spark.read.parquet(log_path)
 
 
@@ -197,7 +204,7 @@ def backfill_applicants(
     reason. The store is dropped and recreated with the rest.
     """
     single, ambiguous = split_unambiguous(records.select(*RAW_FIELDS))
-    typed = type_records(single, missing).checkpoint(eager=True)
+    typed = type_records(single, missing).transform(materialize)
     ambiguous.unionByName(rejected_records(typed)).write.mode("overwrite").parquet(quarantine_path)
     good = typed.where(F.col("reason").isNull()).select(*APPLICANT_COLUMNS)
     create_table(spark, store_path, "reset", good)

@@ -98,3 +98,16 @@ def spread_for_python(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Compute ``df`` once into a Parquet table under the shared checkpoint root and read it back.
+
+    This cuts the lineage like a reliable checkpoint but computes the plan in
+    a single pass (an RDD checkpoint runs it once more to write), and the
+    table survives the loss of any executor.
+    """
+    spark = df.sparkSession
+    path = f"{shared_root(spark)}/admitlake/tables/{name}-{uuid.uuid4().hex[:16]}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -25,6 +25,7 @@ from admitlake.operators.coerce import rejected_records, type_records
 from admitlake.operators.extract import conform_records, good_fetch, parse_pages, with_entries
 from admitlake.plans.naming import standardize_uploads
 from admitlake.schemas import APPLICANT_COLUMNS, LISTING_PAGES, RAW_FIELDS, STD_PAYLOADS
+from admitlake.session import materialize
 from admitlake.sources.store import append_keyed, read_store
 
 
@@ -73,7 +74,7 @@ def refresh_stream(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         earliest, typed = earliest_typed_entries(batch)
-        typed = typed.checkpoint(eager=True)
+        typed = typed.transform(materialize)
         rejected_records(typed).write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
         append_keyed(spark, store_path, earliest.select(*APPLICANT_COLUMNS), mode="skip")
 

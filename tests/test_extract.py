@@ -125,3 +125,22 @@ def test_latest_record_per_id(spark):
     )
     out = E.latest_record_per_id(E.conform_records(E.with_entries(E.parse_pages(pages)))).collect()
     assert len(out) == 1 and out[0].university == "Old" and (out[0].crawl_id, out[0].page, out[0].pos) == (1, 1, 0)
+
+
+def test_read_html_files_named_by_page(spark, scratch):
+    import os
+
+    from admitlake.sources.pages import read_html_files
+
+    folder = os.path.join(scratch, "html")
+    os.makedirs(folder)
+    for n, ids in ((1, [42, 41]), (2, [40])):
+        body = "<tbody>" + "".join(
+            primary("Uni", "law", "PhD", "Jun 1, 2026", "Accepted on Jun 1", f"/result/{i}") for i in ids
+        ) + "</tbody>"
+        with open(os.path.join(folder, f"{n}.html"), "w", encoding="utf-8") as f:
+            f.write(body)
+    pages = read_html_files(spark, folder, crawl_id=9)
+    assert sorted((r.page, r.crawl_id, r.http_status) for r in pages.collect()) == [(1, 9, 200), (2, 9, 200)]
+    ids = sorted(r.id for r in E.page_records(pages).collect())
+    assert ids == [40, 41, 42]

@@ -18,7 +18,7 @@ from admitlake.operators import analytics, ingest
 from admitlake.operators.coerce import rejected_records, split_unambiguous, type_records
 from admitlake.schemas import APPLICANT_COLUMNS, RAW_FIELDS
 from admitlake.session import materialize, new_work_dir, path_exists
-from admitlake.sources.store import StoreLock, append_keyed, create_table, read_store, read_store_for_report
+from admitlake.sources.store import StoreLock, append_keyed, create_table, high_water_mark, read_store, read_store_for_report
 from admitlake.sources.tables import read_table
 
 
@@ -36,8 +36,12 @@ def _max_or_none(a: int | None, b: int | None) -> int | None:
 
 
 def store_mark(spark: SparkSession, store_path: str) -> int | None:
-    """The store's high-water mark: its largest p_id, None when empty."""
-    return read_store(spark, store_path).agg(F.max("p_id")).first()[0]
+    """The store's high-water mark: its largest p_id, None when empty.
+
+    Read from the store's mark file, which every keyed append keeps current,
+    so a refresh does not scan the key column of a large store.
+    """
+    return high_water_mark(spark, store_path)
 
 
 def quarantine(typed: DataFrame, path: str) -> None:

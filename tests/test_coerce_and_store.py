@@ -147,3 +147,15 @@ def test_scan_json_records_round_trip(spark, scratch):
         .write.text(f"{scratch}/array")
     r = scan_json_records(spark, array_paths=[f"{scratch}/array"]).first()
     assert (r.id, r.gpa, r.degree, r.us_international, r.program) == (5, "3.1", "PhD", "Other", None)
+
+
+def test_mark_file_follows_appends_and_is_not_data(spark, scratch):
+    path = f"{scratch}/store"
+    store_io.create_table(spark, path, "reset", spark.createDataFrame([_applicant(5)], APPLICANTS))
+    assert store_io.high_water_mark(spark, path) == 5
+    store_io.append_keyed(spark, path, spark.createDataFrame([_applicant(3), _applicant(11)], APPLICANTS), "skip")
+    assert store_io.high_water_mark(spark, path) == 11
+    assert store_io.read_store(spark, path).count() == 3
+    empty = f"{scratch}/empty"
+    store_io.create_table(spark, empty, "reset")
+    assert store_io.high_water_mark(spark, empty) is None

@@ -70,9 +70,8 @@ def refresh_crawl(
     )
     facts = ingest.page_facts(crawl, mark)
     walks = ingest.walk(facts, stop_at_mark=False)
-    outcome = walks.first()
-    if outcome is None or outcome["discarded"]:
-        return RefreshResult(crawl_id, 0, mark, mark)
+    # A discarded walk keeps nothing, so one materialised table answers both
+    # "was anything kept" and "which entries".
     kept = ingest.kept_records(crawl, facts, walks).transform(materialize)
     first = kept.agg(F.min(F.struct("page", "entry_no", "id")).alias("f")).first()["f"]
     if first is None:
@@ -80,7 +79,7 @@ def refresh_crawl(
     typed = type_records(ingest.first_occurrences(kept).select(*RAW_FIELDS)).transform(materialize)
     quarantine(typed, quarantine_path)
     good = typed.where(F.col("reason").isNull()).select(*APPLICANT_COLUMNS)
-    result = append_keyed(spark, store_path, good, mode="skip")
+    result = append_keyed(spark, store_path, good, mode="skip", materialized=True)
     return RefreshResult(crawl_id, result.appended, first["id"], _max_or_none(mark, result.max_appended))
 
 

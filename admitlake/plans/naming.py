@@ -14,10 +14,8 @@ from admitlake.functions.text import (
     PROGRAM_FIXES,
     UNIVERSITY_FIXES,
     expand_abbreviations,
-    lower_word_of,
     replace_exact,
     strip_ws,
-    titlecase_cased,
 )
 from admitlake.operators import standardize as S
 from admitlake.plans.analysis import write_result
@@ -83,7 +81,7 @@ def apply_spelling_fixes_job(spark: SparkSession, folder: str) -> DataFrame:
 def titlecase_names_job(spark: SparkSession, folder: str) -> DataFrame:
     names = _records(spark, folder).select(strip_ws(F.col("university")).alias("name"))
     names = names.where(F.col("name").isNotNull()).distinct()
-    return names.select("name", lower_word_of(titlecase_cased(F.col("name"))).alias("titled"))
+    return names.select("name", S.titlecase_names(F.col("name")).alias("titled"))
 
 
 def match_exact_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,6 @@ import datetime as dt
 
 import pytest
 from conftest import duck_rows, rows_of, tables
-from pyspark.sql import functions as F
 
 from admitlake.operators import coerce, quality
 from admitlake.operators import standardize as S

@@ -15,7 +15,7 @@ from admitlake.operators import ingest
 from admitlake.operators.coerce import type_records
 from admitlake.operators.extract import conform_records, parse_pages, with_entries
 from admitlake.plans import naming, refreshing
-from admitlake.schemas import APPLICANTS, LISTING_PAGES, RAW_FIELDS
+from admitlake.schemas import LISTING_PAGES, RAW_FIELDS
 from admitlake.sources import store as store_io
 from admitlake.sources.tables import read_table
 from admitlake.streaming import jobs as streaming

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from conftest import rows_of, tables
-from pyspark.sql import functions as F
 
 from admitlake.operators import analytics, extract
 from admitlake.session import lookup_join

@@ -164,3 +164,13 @@ def test_abbreviations_and_fixes(spark):
         "McGill University", "McGill University", "McGill University", "McGill University",
         "University of British Columbia", "University of British Columbia", "University of British Columbia",
         "UBC Okanagan", "University of Toronto", "UofT!"]
+
+
+def test_missing_vocabulary_gives_no_rows(spark, scratch):
+    from admitlake.sources.vocabulary import read_vocabulary_lines, scan_vocabulary
+
+    missing = read_vocabulary_lines(spark, f"{scratch}/absent.parquet")
+    assert missing is None
+    programs = spark.createDataFrame([(1, "  Physics "), (2, "Physics"), (3, "\t"), (4, "physics")], "line_no int, name string")
+    got = sorted(tuple(r) for r in scan_vocabulary(programs, missing).collect())
+    assert got == [("program", "Physics"), ("program", "physics")]

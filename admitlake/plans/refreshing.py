@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from admitlake.operators import analytics, ingest
 from admitlake.operators.coerce import rejected_records, split_unambiguous, type_records
 from admitlake.schemas import APPLICANT_COLUMNS, RAW_FIELDS
-from admitlake.session import materialize, new_work_dir, path_exists
+from admitlake.session import materialize, new_work_dir, path_exists, stage_scope
 from admitlake.sources.store import StoreLock, append_keyed, create_table, high_water_mark, read_store, read_store_for_report
 from admitlake.sources.tables import read_table
 
@@ -65,6 +65,18 @@ def refresh_crawl(
     """
     if not mark_known:
         mark = store_mark(spark, store_path)
+    with stage_scope(spark):
+        return _refresh_crawl(spark, snap, crawl_id, store_path, quarantine_path, mark)
+
+
+def _refresh_crawl(
+    spark: SparkSession,
+    snap: ingest.CrawlSnapshot,
+    crawl_id: int,
+    store_path: str,
+    quarantine_path: str,
+    mark: int | None,
+) -> RefreshResult:
     crawl = ingest.CrawlSnapshot(
         snap.pages.where(F.col("crawl_id") == crawl_id), snap.records.where(F.col("crawl_id") == crawl_id)
     )
@@ -92,7 +104,7 @@ def refresh(
     same store fails fast with ``StoreBusyError`` and reports refuse to read
     it until the refresh has finished.
     """
-    with StoreLock(spark, store_path):
+    with StoreLock(spark, store_path), stage_scope(spark):
         snap = ingest.snapshot(pages.where(F.col("crawl_id") == crawl_id))
         return refresh_crawl(spark, snap, crawl_id, store_path, quarantine_path)
 
@@ -157,7 +169,7 @@ def replay_crawls(
         done = {r["crawl_id"] for r in spark.read.parquet(log_path).select("crawl_id").collect()}
     todo = [c for c in _crawl_order(pages) if c not in done]
     if todo:
-        with StoreLock(spark, store_path):
+        with StoreLock(spark, store_path), stage_scope(spark):
             snap = ingest.snapshot(pages.where(F.col("crawl_id").isin(todo)))
             mark = store_mark(spark, store_path)
             for crawl_id in todo:

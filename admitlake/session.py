@@ -9,6 +9,8 @@ machine-local temporary directory.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,6 +102,26 @@ def spread_for_python(df: DataFrame) -> DataFrame:
     return df
 
 
+# Stage tables written by ``materialize`` inside the innermost open scope.
+_SCOPES: list[list[str]] = []
+
+
+@contextmanager
+def stage_scope(spark: SparkSession) -> Iterator[None]:
+    """Delete, on exit, the stage tables ``materialize`` wrote inside the scope.
+
+    Use it around work whose results are plain values (counts, ids), so no
+    DataFrame reading a stage table outlives the scope. Only tables created
+    by this run inside the scope are removed.
+    """
+    _SCOPES.append([])
+    try:
+        yield
+    finally:
+        for path in _SCOPES.pop():
+            delete_path(spark, path)
+
+
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Compute ``df`` once into a Parquet table under the shared checkpoint root and read it back.
 
@@ -110,4 +132,6 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     spark = df.sparkSession
     path = f"{shared_root(spark)}/admitlake/tables/{name}-{uuid.uuid4().hex[:16]}"
     df.write.mode("errorifexists").parquet(path)
+    if _SCOPES:
+        _SCOPES[-1].append(path)
     return spark.read.schema(df.schema).parquet(path)

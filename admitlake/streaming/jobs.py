@@ -25,7 +25,7 @@ from admitlake.operators.coerce import rejected_records, type_records
 from admitlake.operators.extract import conform_records, good_fetch, parse_pages, with_entries
 from admitlake.plans.naming import standardize_uploads
 from admitlake.schemas import APPLICANT_COLUMNS, LISTING_PAGES, RAW_FIELDS, STD_PAYLOADS
-from admitlake.session import materialize
+from admitlake.session import materialize, stage_scope
 from admitlake.sources.store import append_keyed, read_store
 
 
@@ -65,7 +65,9 @@ def refresh_stream(
 
     Every entry id not yet stored is added once, typed from its earliest good
     fetch in the micro-batch; entries that fail typing are quarantined.
-    Returns the store after the stream has caught up.
+    Returns the store after the stream has caught up. Set
+    ``max_files_per_trigger`` to bound the size of each micro-batch when a
+    large backlog has landed.
     """
     source = spark.readStream.schema(LISTING_PAGES).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
@@ -73,10 +75,11 @@ def refresh_stream(
     pages = source.parquet(landing)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        earliest, typed = earliest_typed_entries(batch)
-        typed = typed.transform(materialize)
-        rejected_records(typed).write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
-        append_keyed(spark, store_path, earliest.select(*APPLICANT_COLUMNS), mode="skip")
+        with stage_scope(spark):
+            earliest, typed = earliest_typed_entries(batch)
+            typed = typed.transform(materialize)
+            rejected_records(typed).write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
+            append_keyed(spark, store_path, earliest.select(*APPLICANT_COLUMNS), mode="skip")
 
     _run(pages.writeStream.foreachBatch(apply_batch), checkpoint, available_now)
     return read_store(spark, store_path)
@@ -105,8 +108,9 @@ def stream_standardize_uploads(
     payloads = source.parquet(landing)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        result = standardize_uploads(spark, batch, replies, mapping, f"{out_dir}/rows/batch_id={batch_id}")
-        result.write.mode("overwrite").parquet(f"{out_dir}/result/batch_id={batch_id}")
+        with stage_scope(spark):
+            result = standardize_uploads(spark, batch, replies, mapping, f"{out_dir}/rows/batch_id={batch_id}")
+            result.write.mode("overwrite").parquet(f"{out_dir}/result/batch_id={batch_id}")
 
     _run(payloads.writeStream.foreachBatch(apply_batch), checkpoint, available_now)
     return spark.read.parquet(f"{out_dir}/result").drop("batch_id")

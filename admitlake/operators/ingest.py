@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from admitlake.operators.extract import conform_records, good_fetch, parse_pages, with_entries
-from admitlake.session import materialize
+from admitlake.session import lookup_join, materialize
 
 # Entries on a full listing page; a page keeping fewer ends the walk.
 PAGE_SIZE = 20
@@ -26,14 +26,21 @@ PAGE_SIZE = 20
 def latest_fetches(pages: DataFrame) -> DataFrame:
     """The latest fetch (fetched_at, then page_key) of each page number of each crawl.
 
-    The choice is made on the light columns only; the page bodies are then
-    kept by a semi-join on the chosen keys, so HTML is never shuffled by page.
+    The choice is made on the light columns only. What is removed are the
+    superseded fetches (pages fetched again later in the crawl), which are
+    few; they are anti-joined, broadcast when their checked count allows, so
+    the page bodies are never shuffled.
     """
     light = pages.select("crawl_id", "page", "page_key", "fetched_at")
     chosen = light.groupBy("crawl_id", "page").agg(
-        F.max_by("page_key", F.struct("fetched_at", "page_key")).alias("page_key")
+        F.max_by("page_key", F.struct("fetched_at", "page_key")).alias("chosen_key")
     )
-    return pages.join(chosen.select("page_key"), "page_key", "left_semi")
+    superseded = (
+        light.join(chosen, ["crawl_id", "page"])
+        .where(F.col("page_key") != F.col("chosen_key"))
+        .select("page_key")
+    )
+    return lookup_join(pages, superseded, ["page_key"], how="left_anti", salt=False)
 
 
 @dataclass
@@ -73,7 +80,7 @@ def page_facts(snap: CrawlSnapshot, mark: int | None) -> DataFrame:
         "mark_entry",
         F.size(F.filter("_nos", lambda e: F.col("mark_entry").isNull() | (e < F.col("mark_entry")))).alias("kept"),
     )
-    facts = snap.pages.join(per_page, "page_key", "left")
+    facts = lookup_join(snap.pages, per_page, ["page_key"], salt=False)
     failed = ~good_fetch(F.col("http_status"))
     return facts.select(
         "crawl_id",
@@ -141,7 +148,8 @@ def walk(facts: DataFrame, stop_at_mark: bool) -> DataFrame:
 def kept_records(snap: CrawlSnapshot, facts: DataFrame, walks: DataFrame) -> DataFrame:
     """Records kept by each crawl's walk, in (page, entry_no) order data."""
     limits = walks.where(~F.col("discarded")).select("crawl_id", "pages_read")
-    recs = snap.records.join(facts.select("page_key", "mark_entry"), "page_key").join(limits, "crawl_id")
+    recs = lookup_join(snap.records, facts.select("page_key", "mark_entry"), ["page_key"], how="inner", salt=False)
+    recs = lookup_join(recs, limits, ["crawl_id"], how="inner")
     return recs.where(
         (F.col("page") >= 1)
         & (F.col("page") <= F.col("pages_read"))
@@ -160,12 +168,17 @@ def take_until_mark(snap: CrawlSnapshot, mark: int | None) -> DataFrame:
     first = good.where(F.col("id") == F.lit(mark).cast("long")).groupBy("crawl_id").agg(
         F.min(F.struct("page", "entry_no")).alias("first_mark")
     )
-    joined = good.join(first, "crawl_id", "left")
+    joined = lookup_join(good, first, ["crawl_id"])
     before = F.col("first_mark").isNull() | (F.struct("page", "entry_no") < F.col("first_mark"))
     return joined.where(before).select("crawl_id", "page", "entry_no", "id")
 
 
 def first_occurrences(records: DataFrame) -> DataFrame:
-    """The earliest record (page, entry_no) of each id among the given records."""
-    best = records.groupBy("id").agg(F.min(F.struct("page", "entry_no")).alias("_first"))
-    return records.join(best, "id").where(F.struct("page", "entry_no") == F.col("_first")).drop("_first")
+    """The earliest record (page, entry_no) of each id among the given records.
+
+    One partial ``min_by`` aggregate: an id repeated on many pages shuffles
+    one candidate per task.
+    """
+    others = [c for c in records.columns if c != "id"]
+    best = records.groupBy("id").agg(F.min_by(F.struct(*others), F.struct("page", "entry_no")).alias("_r"))
+    return best.select("id", *[F.col(f"_r.{c}").alias(c) for c in others])

@@ -68,26 +68,31 @@ def lookup_join(
     on: list[str],
     how: str = "left",
     row_limit: int = BROADCAST_ROW_LIMIT,
+    salt: bool = True,
 ) -> DataFrame:
-    """Join a small keyed lookup onto a large table without a hot-key task.
+    """Join a keyed lookup onto a large table without a hot-key task.
 
     The lookup side is counted first. Within ``row_limit`` rows it is
     broadcast, so the large side is never shuffled and a key holding a third
-    of all rows costs nothing extra. Beyond it, both sides are salted: each
-    large row picks one of ``SALT_BUCKETS`` buckets at random-but-stable and
-    the lookup is replicated into every bucket, spreading a hot key over
-    ``SALT_BUCKETS`` tasks.
+    of all rows costs nothing extra. Beyond it, with ``salt`` (keys that may
+    be hot), each large row picks one of ``SALT_BUCKETS`` buckets from a hash
+    of a few of its columns and the lookup is replicated into every bucket,
+    spreading a hot key over ``SALT_BUCKETS`` tasks. Without ``salt`` (keys
+    of bounded multiplicity, such as one page's entries) it is a plain
+    shuffle join.
     """
     n = lookup.count()
     if n <= row_limit:
         return big.join(F.broadcast(lookup), on=on, how=how)
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(SALT_BUCKETS))
-    big_s = big.withColumn("_salt", salt.cast("int"))
+    if not salt:
+        return big.join(lookup, on=on, how=how)
+    spread = [c for c in big.columns if c not in on][:4] or on
+    salt_col = F.pmod(F.xxhash64(*[F.col(c) for c in spread]), F.lit(SALT_BUCKETS)).cast("int")
+    big_s = big.withColumn("_salt", salt_col)
     lookup_s = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))))
     return big_s.join(lookup_s, on=on + ["_salt"], how=how).drop("_salt")
 
 
-
 def spread_for_python(df: DataFrame) -> DataFrame:
     """Give a Python-heavy step at least one task per core.
 

@@ -80,8 +80,10 @@ def _refresh_crawl(
     crawl = ingest.CrawlSnapshot(
         snap.pages.where(F.col("crawl_id") == crawl_id), snap.records.where(F.col("crawl_id") == crawl_id)
     )
-    facts = ingest.page_facts(crawl, mark)
-    walks = ingest.walk(facts, stop_at_mark=False)
+    # Both are one row per page or per crawl: written once, they are cheap to
+    # count for the broadcast checks and to join.
+    facts = ingest.page_facts(crawl, mark).transform(materialize)
+    walks = ingest.walk(facts, stop_at_mark=False).transform(materialize)
     # A discarded walk keeps nothing, so one materialised table answers both
     # "was anything kept" and "which entries".
     kept = ingest.kept_records(crawl, facts, walks).transform(materialize)

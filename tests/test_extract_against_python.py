@@ -6,7 +6,7 @@ import re
 
 import pytest
 from conftest import tables
-from naming_reference import normalize_program, normalize_university, parse_reply, split_text
+from naming_bruteforce import normalize_program, normalize_university, parse_reply, split_text
 
 from admitlake.functions.html_rows import parse_table_rows
 from admitlake.operators import extract as E

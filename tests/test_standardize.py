@@ -6,7 +6,7 @@ import pytest
 from conftest import tables
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from naming_reference import (
+from naming_bruteforce import (
     envelope_rows,
     normalize_program,
     normalize_university,

@@ -401,3 +401,27 @@ def acceptance_by_university(named: DataFrame) -> DataFrame:
         exact_percent(_count(accepted), F.count(F.lit(1))).alias("pct_accepted"),
         F.avg(F.when(accepted & (F.col("gpa") > 0), F.col("gpa"))).alias("accepted_gpa"),
     )
+
+
+def term_trend(applicants: DataFrame) -> DataFrame:
+    """Per term and month added: entries, acceptances and acceptance percentage.
+
+    Shows how a term's results arrive over time. One grouped aggregate with
+    map-side partial aggregation; rows without a date added form their own
+    month group (NULL).
+    """
+    accepted = F.col("status") == F.lit("Accepted")
+    month = F.date_trunc("month", F.col("date_added")).cast("date")
+    return applicants.groupBy("term", month.alias("month")).agg(
+        F.count(F.lit(1)).alias("entries"),
+        _count(accepted).alias("accepted"),
+        exact_percent(_count(accepted), F.count(F.lit(1))).alias("pct_accepted"),
+    )
+
+
+TERM_TREND_SQL = (
+    "SELECT term, CAST(date_trunc('month', date_added) AS DATE) AS month, count(*) AS entries,"
+    " count(*) FILTER (WHERE status = 'Accepted') AS accepted, "
+    + _PCT.format(n="count(*) FILTER (WHERE status = 'Accepted')", d="count(*)")
+    + " AS pct_accepted FROM applicants GROUP BY ALL"
+)

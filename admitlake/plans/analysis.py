@@ -94,3 +94,8 @@ def high_water_mark_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def data_quality_profile_job(spark: SparkSession, folder: str) -> DataFrame:
     return quality.data_quality_profile(_applicants(spark, folder))
+
+
+def term_trend_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Entries and acceptance percentage per term and month added."""
+    return analytics.term_trend(_applicants(spark, folder))

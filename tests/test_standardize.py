@@ -174,3 +174,17 @@ def test_missing_vocabulary_gives_no_rows(spark, scratch):
     programs = spark.createDataFrame([(1, "  Physics "), (2, "Physics"), (3, "\t"), (4, "physics")], "line_no int, name string")
     got = sorted(tuple(r) for r in scan_vocabulary(programs, missing).collect())
     assert got == [("program", "Physics"), ("program", "physics")]
+
+
+def test_acceptance_by_university_equals_python(spark, vocab_lists):
+    from collections import defaultdict
+
+    _, universities = vocab_lists
+    rows = read_table(spark, tables("odd"), "applicants").collect()
+    expected = defaultdict(lambda: [0, 0])
+    for r in rows:
+        name = normalize_university(None if r.university in (None, "None") else r.university, universities)[0]
+        expected[name][0] += 1
+        expected[name][1] += r.status == "Accepted"
+    got = {r.university_std: [r.entries, r.accepted] for r in N.acceptance_by_university_job(spark, tables("odd")).collect()}
+    assert got == dict(expected)

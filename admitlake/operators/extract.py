@@ -115,13 +115,18 @@ def entry_rows(entries: DataFrame) -> DataFrame:
 
 
 def primary_fields() -> dict[str, Column]:
-    """University, program (as written), degree and date added of the primary row."""
+    """University, program (as written), degree and date added of the primary row.
+
+    The program is the first span; the degree is the next span with any
+    text, so an empty separator span between the two is skipped.
+    """
     cells = F.col("_primary.cells")
     spans = F.col("_primary.spans")
+    after_program = F.filter(F.slice(spans, 2, 1 << 20), lambda t: strip_ws(t) != "")
     return {
         "university": strip_ws(F.get(cells, 0)),
         "program": null_to_none(strip_ws(F.get(spans, 0))),
-        "degree": null_to_none(strip_ws(F.get(spans, 1))),
+        "degree": null_to_none(strip_ws(F.get(after_program, 0))),
         "date_added": strip_ws(F.get(cells, 2)),
     }
 

@@ -95,7 +95,7 @@ def test_entries_and_fields(spark):
     assert r0.comments == "Line oneline two <ok> résumé"
     r1 = records[1]
     assert r1.university == "Second\xa0Uni"  # U+00A0 is stripped at the ends, kept inside
-    assert r1.degree == "" and r1.program == "Mathematics"  # the second span is the empty separator
+    assert r1.degree == "Masters" and r1.program == "Mathematics"  # the empty separator span is skipped
     assert (r1.status, r1.status_date, r1.accepted, r1.rejected) == ("Rejected", "None", "None", "None")
     assert (r1.term, r1.us_international) == ("Spring 2027", "")
     # "GRE V" with no value is a two-token GRE badge; "GRE AW" likewise.

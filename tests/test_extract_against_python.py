@@ -67,7 +67,7 @@ def _records_of(html):
             "rejected": status_date if status == "Rejected" else "None",
             "term": divs[2] if len(divs) > 2 else "None",
             "us_international": divs[3] if len(divs) > 3 else "None",
-            "degree": spans[1].strip() if len(spans) > 1 else "None",
+            "degree": next((t.strip() for t in spans[1:] if t.strip()), "None"),
             **scores,
             "llm_generated_program": "None",
             "llm_generated_university": "None",

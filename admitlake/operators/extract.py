@@ -33,10 +33,16 @@ def good_fetch(http_status: Column) -> Column:
     return http_status.isNull() | (http_status == F.lit(200))
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
-    """Pages with ``has_tbody`` and ``rows`` (the first table body's rows) instead of HTML."""
+def parse_pages(pages: DataFrame, spread: bool = True) -> DataFrame:
+    """Pages with ``has_tbody`` and ``rows`` (the first table body's rows) instead of HTML.
+
+    With ``spread`` a scan with fewer splits than cores is spread first;
+    pass ``spread=False`` when the caller spread the scan already (checking
+    the partitions of a plan with a shuffle would run the shuffle).
+    """
     keep = [c for c in _PAGE_COLUMNS if c in pages.columns]
-    parsed = spread_for_python(pages).select(*keep, table_rows(F.col("html")).alias("_p"))
+    source = spread_for_python(pages) if spread else pages
+    parsed = source.select(*keep, table_rows(F.col("html")).alias("_p"))
     return parsed.select(*keep, F.col("_p.has_tbody").alias("has_tbody"), F.col("_p.rows").alias("rows"))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from admitlake.operators.extract import conform_records, good_fetch, parse_pages, with_entries
-from admitlake.session import lookup_join, materialize
+from admitlake.session import lookup_join, materialize, spread_for_python
 
 # Entries on a full listing page; a page keeping fewer ends the walk.
 PAGE_SIZE = 20
@@ -58,7 +58,7 @@ class CrawlSnapshot:
 
 def snapshot(pages: DataFrame, base_url: str | None = None) -> CrawlSnapshot:
     """Parse the latest fetch of every page number once and materialise the result."""
-    parsed = parse_pages(latest_fetches(pages)).transform(materialize)
+    parsed = parse_pages(latest_fetches(spread_for_python(pages)), spread=False).transform(materialize)
     light = parsed.select("crawl_id", "page", "page_key", "http_status", "has_tbody")
     entries = with_entries(parsed)
     records = conform_records(entries) if base_url is None else conform_records(entries, base_url)
@@ -145,11 +145,17 @@ def walk(facts: DataFrame, stop_at_mark: bool) -> DataFrame:
     )
 
 
-def kept_records(snap: CrawlSnapshot, facts: DataFrame, walks: DataFrame) -> DataFrame:
-    """Records kept by each crawl's walk, in (page, entry_no) order data."""
+def kept_records(
+    snap: CrawlSnapshot, facts: DataFrame, walks: DataFrame, n_crawls: int | None = None
+) -> DataFrame:
+    """Records kept by each crawl's walk, in (page, entry_no) order data.
+
+    ``n_crawls``, when the caller knows it, bounds the per-crawl table (one
+    row per crawl) so it is broadcast without counting it first.
+    """
     limits = walks.where(~F.col("discarded")).select("crawl_id", "pages_read")
     recs = lookup_join(snap.records, facts.select("page_key", "mark_entry"), ["page_key"], how="inner", salt=False)
-    recs = lookup_join(recs, limits, ["crawl_id"], how="inner")
+    recs = lookup_join(recs, limits, ["crawl_id"], how="inner", max_rows=n_crawls)
     return recs.where(
         (F.col("page") >= 1)
         & (F.col("page") <= F.col("pages_read"))

@@ -86,14 +86,14 @@ def _refresh_crawl(
     walks = ingest.walk(facts, stop_at_mark=False).transform(materialize)
     # A discarded walk keeps nothing, so one materialised table answers both
     # "was anything kept" and "which entries".
-    kept = ingest.kept_records(crawl, facts, walks).transform(materialize)
+    kept = ingest.kept_records(crawl, facts, walks, n_crawls=1).transform(materialize)
     first = kept.agg(F.min(F.struct("page", "entry_no", "id")).alias("f")).first()["f"]
     if first is None:
         return RefreshResult(crawl_id, 0, mark, mark)
     typed = type_records(ingest.first_occurrences(kept).select(*RAW_FIELDS)).transform(materialize)
     quarantine(typed, quarantine_path)
     good = typed.where(F.col("reason").isNull()).select(*APPLICANT_COLUMNS)
-    result = append_keyed(spark, store_path, good, mode="skip", materialized=True)
+    result = append_keyed(spark, store_path, good, mode="skip", materialized=True, unique_keys=True)
     return RefreshResult(crawl_id, result.appended, first["id"], _max_or_none(mark, result.max_appended))
 
 

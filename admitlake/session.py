@@ -69,6 +69,7 @@ def lookup_join(
     how: str = "left",
     row_limit: int = BROADCAST_ROW_LIMIT,
     salt: bool = True,
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Join a keyed lookup onto a large table without a hot-key task.
 
@@ -79,9 +80,10 @@ def lookup_join(
     of a few of its columns and the lookup is replicated into every bucket,
     spreading a hot key over ``SALT_BUCKETS`` tasks. Without ``salt`` (keys
     of bounded multiplicity, such as one page's entries) it is a plain
-    shuffle join.
+    shuffle join. ``max_rows`` is a bound the caller already knows (for
+    example one row per crawl being refreshed); it replaces the count.
     """
-    n = lookup.count()
+    n = max_rows if max_rows is not None else lookup.count()
     if n <= row_limit:
         return big.join(F.broadcast(lookup), on=on, how=how)
     if not salt:
@@ -99,7 +101,9 @@ def spread_for_python(df: DataFrame) -> DataFrame:
     A small input file is one scan split, which would run a per-page Python
     parse on a single core. When the input has fewer partitions than the
     cluster has cores it is spread round-robin; large inputs already have
-    many splits and are left alone, so no shuffle is added at scale.
+    many splits and are left alone, so no shuffle is added at scale. Call it
+    on a scan (or a filtered scan): on a plan with a shuffle, reading the
+    partition count would run that shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:

@@ -144,3 +144,9 @@ def test_read_html_files_named_by_page(spark, scratch):
     assert sorted((r.page, r.crawl_id, r.http_status) for r in pages.collect()) == [(1, 9, 200), (2, 9, 200)]
     ids = sorted(r.id for r in E.page_records(pages).collect())
     assert ids == [40, 41, 42]
+
+
+def test_empty_table_body_has_no_rows_and_no_entries(spark):
+    assert parse_table_rows("<table><tbody></tbody></table>") == {"has_tbody": True, "rows": []}
+    pages = pages_df(spark, [(200, "<table><tbody>\n</tbody></table>")])
+    assert E.with_entries(E.parse_pages(pages)).count() == 0

@@ -188,3 +188,10 @@ def test_acceptance_by_university_equals_python(spark, vocab_lists):
         expected[name][1] += r.status == "Accepted"
     got = {r.university_std: [r.entries, r.accepted] for r in N.acceptance_by_university_job(spark, tables("odd")).collect()}
     assert got == dict(expected)
+
+
+def test_fuzzy_match_with_empty_vocabulary(spark):
+    vocab = spark.createDataFrame([], "vocab string, name string")
+    names = spark.createDataFrame([("program", "Physics"), ("university", "Uni")], "kind string, name string")
+    got = sorted(tuple(r) for r in S.match_fuzzy(names, vocab).collect())
+    assert got == [("program", "Physics", None, None), ("university", "Uni", None, None)]

@@ -22,6 +22,8 @@ functions; an unusable reply falls back to the rule split of the text.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -207,21 +209,33 @@ def resolve_keys(keys: DataFrame, vocab: DataFrame, cutoffs: dict[str, float] =
     return joined.select("kind", "key", normalized.alias("normalized"), match_kind.alias("match_kind"), score.alias("score"))
 
 
+def vocabulary_fingerprint(vocab: DataFrame, cutoffs: dict[str, float] = CUTOFFS) -> str:
+    """An order-independent fingerprint of a vocabulary and the cutoffs, as hex text."""
+    row = vocab.select(F.xxhash64("vocab", "name").alias("h")).distinct().agg(
+        F.sum(F.col("h").cast("decimal(38,0)")).alias("s"), F.count(F.lit(1)).alias("n")
+    ).first()
+    cut = ",".join(f"{k}={v}" for k, v in sorted(cutoffs.items()))
+    text = f"{row['s'] or 0}:{row['n']}:{cut}"
+    return hashlib.sha256(text.encode("utf-8")).hexdigest()[:16]
+
+
 class NameMapping:
     """Persisted spelling -> standard name mapping, computed once per spelling.
 
     The mapping is a Parquet folder of (kind, key, normalized, match_kind,
-    score). Each call resolves only keys not yet in it and appends them, so
-    repeated runs over growing data never score a spelling twice. One
-    mapping folder belongs to one vocabulary.
+    score) under ``path/vocab=<fingerprint>``. Each call resolves only keys
+    not yet in it and appends them, so repeated runs over growing data never
+    score a spelling twice; a new vocabulary version gets its own folder.
     """
 
     def __init__(self, spark: SparkSession, vocab: DataFrame, path: str | None = None,
                  cutoffs: dict[str, float] = CUTOFFS) -> None:
         self.spark = spark
         self.vocab = vocab
-        self.path = path
         self.cutoffs = cutoffs
+        # Mappings are kept per vocabulary version: a changed vocabulary or
+        # cutoff gets a fresh folder instead of reusing stale matches.
+        self.path = None if path is None else f"{path.rstrip('/')}/vocab={vocabulary_fingerprint(vocab, cutoffs)}"
 
     def resolve(self, keys: DataFrame) -> DataFrame:
         """The mapping rows of the given (kind, key) spellings."""

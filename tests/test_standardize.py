@@ -195,3 +195,17 @@ def test_fuzzy_match_with_empty_vocabulary(spark):
     names = spark.createDataFrame([("program", "Physics"), ("university", "Uni")], "kind string, name string")
     got = sorted(tuple(r) for r in S.match_fuzzy(names, vocab).collect())
     assert got == [("program", "Physics", None, None), ("university", "Uni", None, None)]
+
+
+def test_name_mapping_is_reused_and_keyed_by_vocabulary(spark, scratch):
+    vocab = spark.createDataFrame([("program", "Physics"), ("university", "Example University")], "vocab string, name string")
+    keys = spark.createDataFrame([("program", "Physic"), ("university", "Example Universty")], "kind string, key string")
+    mapping = S.NameMapping(spark, vocab, f"{scratch}/m")
+    first = sorted(tuple(r) for r in mapping.resolve(keys).select("kind", "key", "normalized", "match_kind").collect())
+    assert first == [("program", "Physic", "Physics", "fuzzy"), ("university", "Example Universty", "Example University", "fuzzy")]
+    again = S.NameMapping(spark, vocab, f"{scratch}/m")
+    assert again.path == mapping.path
+    assert again.resolve(keys).count() == 2
+    assert spark.read.parquet(mapping.path).count() == 2
+    other = S.NameMapping(spark, vocab.where("vocab = 'program'"), f"{scratch}/m")
+    assert other.path != mapping.path

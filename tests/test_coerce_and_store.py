@@ -158,3 +158,15 @@ def test_mark_file_follows_appends_and_is_not_data(spark, scratch):
     empty = f"{scratch}/empty"
     store_io.create_table(spark, empty, "reset")
     assert store_io.high_water_mark(spark, empty) is None
+
+
+def test_store_lock_blocks_reports_and_second_refresh(spark, scratch):
+    path = f"{scratch}/store"
+    store_io.create_table(spark, path, "reset", spark.createDataFrame([_applicant(1)], APPLICANTS))
+    with store_io.StoreLock(spark, path):
+        with pytest.raises(store_io.StoreBusyError):
+            store_io.read_store_for_report(spark, path)
+        with pytest.raises(store_io.StoreBusyError):
+            with store_io.StoreLock(spark, path):
+                pass
+    assert store_io.read_store_for_report(spark, path).count() == 1

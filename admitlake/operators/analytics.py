@@ -425,3 +425,8 @@ TERM_TREND_SQL = (
     + _PCT.format(n="count(*) FILTER (WHERE status = 'Accepted')", d="count(*)")
     + " AS pct_accepted FROM applicants GROUP BY ALL"
 )
+
+ANALYSIS_REPORT_LONG_SQL = (
+    f"WITH report AS ({ANALYSIS_REPORT_SQL}) "
+    + " UNION ALL ".join(f"SELECT '{c}' AS question, CAST({c} AS DOUBLE) AS value FROM report" for c in REPORT_COLUMNS)
+)

@@ -237,15 +237,27 @@ def _text_sql(c: str) -> str:
     return f"CASE WHEN {c} = 'None' THEN NULL ELSE {c} END"
 
 
-TO_APPLICANTS_SQL = (
-    f"SELECT id AS p_id, {_text_sql('program')} AS program, {_text_sql('university')} AS university,"
-    f" {_text_sql('comments')} AS comments, {_DATE_SQL} AS date_added, {_text_sql('url')} AS url,"
-    f" {_text_sql('status')} AS status, {_text_sql('term')} AS term, us_international AS us_or_international,"
-    f" {_score_sql('gpa')} AS gpa, {_score_sql('gre')} AS gre, {_score_sql('grev')} AS gre_v,"
-    f" {_score_sql('greaw')} AS gre_aw, {_text_sql('degree')} AS degree,"
-    f" {_text_sql('llm_generated_program')} AS llm_generated_program,"
-    f" {_text_sql('llm_generated_university')} AS llm_generated_university"
-    f" FROM result_records WHERE id IS NOT NULL AND ({_DATE_SQL}) IS NOT NULL AND NOT {_ANY_BAD}"
+def to_applicants_sql(source: str) -> str:
+    """SQL typing the raw records of view ``source`` to the 16 store columns."""
+    return (
+        f"SELECT id AS p_id, {_text_sql('program')} AS program, {_text_sql('university')} AS university,"
+        f" {_text_sql('comments')} AS comments, {_DATE_SQL} AS date_added, {_text_sql('url')} AS url,"
+        f" {_text_sql('status')} AS status, {_text_sql('term')} AS term, us_international AS us_or_international,"
+        f" {_score_sql('gpa')} AS gpa, {_score_sql('gre')} AS gre, {_score_sql('grev')} AS gre_v,"
+        f" {_score_sql('greaw')} AS gre_aw, {_text_sql('degree')} AS degree,"
+        f" {_text_sql('llm_generated_program')} AS llm_generated_program,"
+        f" {_text_sql('llm_generated_university')} AS llm_generated_university"
+        f" FROM {source} WHERE id IS NOT NULL AND ({_DATE_SQL}) IS NOT NULL AND NOT {_ANY_BAD}"
+    )
+
+
+TO_APPLICANTS_SQL = to_applicants_sql("result_records")
+
+# The new store built from the export: ids with one distinct record, typed.
+BACKFILL_APPLICANTS_SQL = (
+    "WITH versions AS (SELECT DISTINCT * FROM result_records WHERE id IS NOT NULL),"
+    " single AS (SELECT * FROM versions WHERE id IN (SELECT id FROM versions GROUP BY id HAVING count(*) = 1))"
+    " " + to_applicants_sql("single")
 )
 
 REJECT_BAD_RECORDS_SQL = (

@@ -28,6 +28,7 @@ CASES = [
     (analysis.analysis_report_broad_job, analytics.ANALYSIS_REPORT_BROAD_SQL),
     (analysis.report_by_term_job, analytics.REPORT_BY_TERM_SQL),
     (analysis.term_trend_job, analytics.TERM_TREND_SQL),
+    (analysis.analysis_report_long_job, analytics.ANALYSIS_REPORT_LONG_SQL),
 ]
 
 

@@ -26,6 +26,10 @@ SQL_CASES = SQL_CASES + [
     (lambda spark, folder: quality.data_quality_profile(read_table(spark, folder, "applicants")),
      quality.DATA_QUALITY_PROFILE_SQL),
     (naming.latest_model_reply_job, S.LATEST_MODEL_REPLY_SQL),
+    (loading.create_table_job, store_io.STORE_ROWS_SQL),
+    (loading.sink_json_job, store_io.STORE_ROWS_SQL),
+    (loading.append_keyed_job, store_io.APPEND_KEYED_SQL),
+    (loading.backfill_applicants_job, coerce.BACKFILL_APPLICANTS_SQL),
 ]
 
 

@@ -148,3 +148,17 @@ def none_to_null(c: Column) -> Column:
 def null_to_none(c: Column) -> Column:
     """SQL NULL as the text ``None``."""
     return F.coalesce(c, F.lit("None"))
+
+
+# The white-space characters Python's str.strip() removes, for SQL trim().
+WHITE_SPACE_CHARS = (
+    " \t\n\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
+
+def sql_strip(expr: str) -> str:
+    """SQL (DuckDB) for Python's str.strip() of ``expr``."""
+    chars = WHITE_SPACE_CHARS.replace("'", "''")
+    return f"trim({expr}, '{chars}')"

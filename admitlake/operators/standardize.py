@@ -36,10 +36,12 @@ from admitlake.functions.text import (
     expand_split_university,
     lower_word_of,
     replace_exact,
+    sql_strip,
     strip_ws,
     titlecase_cased,
 )
 from admitlake.session import lookup_join, materialize, path_exists
+from admitlake.sources.vocabulary import SCAN_VOCABULARY_SQL
 
 # Similarity cutoffs of the fuzzy vocabulary match, by kind of name.
 PROGRAM_CUTOFF = 0.84
@@ -411,3 +413,35 @@ LATEST_MODEL_REPLY_SQL = (
     " arg_max(reply, (replied_at, reply_id)) FILTER (WHERE reply IS NOT NULL) AS reply"
     " FROM model_replies GROUP BY program_text"
 )
+
+
+def _fixes_sql(expr: str, fixes: dict[str, str]) -> str:
+    cases = " ".join(
+        "WHEN {e} = '{a}' THEN '{b}'".format(e=expr, a=a.replace("'", "''"), b=b.replace("'", "''"))
+        for a, b in fixes.items()
+    )
+    return f"CASE {cases} ELSE {expr} END"
+
+
+def _stripped_names_sql(non_empty: bool) -> str:
+    cond = " AND name <> ''" if non_empty else ""
+    return " UNION ".join(
+        f"SELECT DISTINCT '{kind}' AS kind, name FROM (SELECT {sql_strip(kind)} AS name FROM result_records)"
+        f" WHERE name IS NOT NULL{cond}"
+        for kind in ("program", "university")
+    )
+
+
+# Reference SQL (DuckDB dialect) over view result_records: exact spelling fixes.
+APPLY_SPELLING_FIXES_SQL = (
+    f"SELECT kind, name, CASE WHEN kind = 'program' THEN {_fixes_sql('name', PROGRAM_FIXES)}"
+    f" ELSE {_fixes_sql('name', UNIVERSITY_FIXES)} END AS fixed_name FROM ({_stripped_names_sql(False)})"
+)
+
+# Reference SQL (DuckDB dialect) over result_records and both vocabularies:
+# which stripped spellings are vocabulary names.
+MATCH_EXACT_SQL = (
+    f"WITH names AS ({_stripped_names_sql(True)}), vocab AS ({SCAN_VOCABULARY_SQL})"
+    " SELECT n.kind, n.name, v.name IS NOT NULL AS matched FROM names n"
+    " LEFT JOIN vocab v ON v.vocab = n.kind AND v.name = n.name"
+)

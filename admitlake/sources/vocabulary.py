@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from admitlake.functions.text import strip_ws
+from admitlake.functions.text import sql_strip, strip_ws
 from admitlake.schemas import VOCABULARY_LINES
 from admitlake.session import path_exists
 
@@ -43,3 +43,11 @@ def read_vocabulary_text(spark: SparkSession, path: str) -> DataFrame | None:
     if not path_exists(spark, path):
         return None
     return spark.read.text(path).select(F.col("value").alias("name"))
+
+
+# Reference SQL (DuckDB dialect) over views canon_programs and
+# canon_universities: the cleaned vocabularies.
+SCAN_VOCABULARY_SQL = " UNION ".join(
+    f"SELECT DISTINCT '{vocab}' AS vocab, {sql_strip('name')} AS name FROM {table} WHERE {sql_strip('name')} <> ''"
+    for vocab, table in (("program", "canon_programs"), ("university", "canon_universities"))
+)

@@ -13,6 +13,7 @@ from admitlake.plans import loading, naming, refreshing
 from admitlake.schemas import APPLICANTS, RAW_RECORD
 from admitlake.sources import store as store_io
 from admitlake.sources.tables import read_table
+from admitlake.sources.vocabulary import SCAN_VOCABULARY_SQL
 
 SQL_CASES = [
     (loading.cast_scores_job, coerce.CAST_SCORES_SQL),
@@ -30,6 +31,9 @@ SQL_CASES = SQL_CASES + [
     (loading.sink_json_job, store_io.STORE_ROWS_SQL),
     (loading.append_keyed_job, store_io.APPEND_KEYED_SQL),
     (loading.backfill_applicants_job, coerce.BACKFILL_APPLICANTS_SQL),
+    (naming.scan_vocabulary_job, SCAN_VOCABULARY_SQL),
+    (naming.apply_spelling_fixes_job, S.APPLY_SPELLING_FIXES_SQL),
+    (naming.match_exact_job, S.MATCH_EXACT_SQL),
 ]
 
 

@@ -26,15 +26,16 @@ SALT_BUCKETS = 32
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, from the session settings."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The cluster's shared checkpoint folder, from the session settings.
+
+    Where ``spark.checkpoint.dir`` is unset, a folder on the session's default
+    file system is used: shared storage on a cluster, ``/tmp`` on one machine.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the "
-            "cluster before running jobs that write"
-        )
+        hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+        default = spark.sparkContext._jvm.org.apache.hadoop.fs.FileSystem.getDefaultUri(hadoop).toString()
+        root = f"{default.rstrip('/')}/tmp/checkpoints" if default != "file:///" else "file:///tmp/checkpoints"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

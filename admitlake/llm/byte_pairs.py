@@ -21,7 +21,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +30,9 @@ from admitlake.llm.tables import read_corpus
 # The split pattern that belongs to the rank file.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Takes a whole part as one match.
+ONE_MATCH = r"[\s\S]+"
+
 # Texts longer than this many characters are cut into parts of about this size.
 PART_CHARS = 100_000
 LONG_SPACE = 5_000
@@ -45,12 +48,11 @@ def read_ranks(path: str) -> bytes:
 
 
 @lru_cache(maxsize=2)
-def _encodings(rank_file: bytes):
+def _encoding(rank_file: bytes, pattern: str):
     import tiktoken
 
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
-    make = lambda name, pattern: tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-    return make("split", SPLIT_PATTERN), make("whole", r"[\s\S]+")
+    return tiktoken.Encoding("local", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
 def parts(text: str, size: int = PART_CHARS) -> Iterator[tuple[str, bool]]:
@@ -75,17 +77,19 @@ def encode_text(text: str | None, rank_file: bytes) -> np.ndarray:
     """The token ids of one text; none for null."""
     if not text:
         return np.zeros(0, np.int32)
-    split, whole = _encodings(rank_file)
-    found = [np.array((whole if single else split).encode_ordinary(part), np.int32) for part, single in parts(text)]
+    found = [np.array(_encoding(rank_file, ONE_MATCH if single else SPLIT_PATTERN).encode_ordinary(part), np.int32)
+             for part, single in parts(text)]
     return found[0] if len(found) == 1 else np.concatenate(found)
 
 
 def encode(text: Column, rank_file: bytes) -> Column:
     """Token ids of a text column as ``array<int>``; null and empty texts give an empty array."""
 
-    @F.pandas_udf("array<int>")
-    def encode_batch(texts: pd.Series) -> pd.Series:
-        return pd.Series([encode_text(t, rank_file) for t in texts], dtype=object)
+    @F.arrow_udf("array<int>")
+    def encode_batch(texts: pa.Array) -> pa.Array:
+        ids = [encode_text(t.as_py(), rank_file) for t in texts]
+        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+        return pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *ids]))
 
     # Several columns are derived from the ids; this keeps Spark from encoding once for each.
     return encode_batch.asNondeterministic()(text)
@@ -94,10 +98,10 @@ def encode(text: Column, rank_file: bytes) -> Column:
 def decode(tokens: Column, rank_file: bytes) -> Column:
     """The exact bytes behind token ids, which need not be valid UTF-8; a null array gives null."""
 
-    @F.pandas_udf("binary")
-    def decode_batch(ids: pd.Series) -> pd.Series:
-        split, _ = _encodings(rank_file)
-        return pd.Series([None if x is None else split.decode_bytes(x.tolist()) for x in ids], dtype=object)
+    @F.arrow_udf("binary")
+    def decode_batch(ids: pa.Array) -> pa.Array:
+        split = _encoding(rank_file, SPLIT_PATTERN)
+        return pa.array((split.decode_bytes(x.as_py()) if x.is_valid else None for x in ids), pa.binary())
 
     return decode_batch.asNondeterministic()(tokens)
 

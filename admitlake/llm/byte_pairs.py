@@ -17,8 +17,7 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -47,8 +46,8 @@ def read_ranks(path: str) -> bytes:
         return f.read()
 
 
-@lru_cache(maxsize=2)
-def _encoding(rank_file: bytes, pattern: str):
+def encoding(rank_file: bytes, pattern: str = SPLIT_PATTERN):
+    """A tokenizer for the ranks without special tokens."""
     import tiktoken
 
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
@@ -73,37 +72,48 @@ def parts(text: str, size: int = PART_CHARS) -> Iterator[tuple[str, bool]]:
             yield text[run_start:start], True
 
 
-def encode_text(text: str | None, rank_file: bytes) -> np.ndarray:
-    """The token ids of one text; none for null."""
-    if not text:
-        return np.zeros(0, np.int32)
-    found = [np.array(_encoding(rank_file, ONE_MATCH if single else SPLIT_PATTERN).encode_ordinary(part), np.int32)
-             for part, single in parts(text)]
-    return found[0] if len(found) == 1 else np.concatenate(found)
+def encoder(rank_file: bytes) -> Callable[[str | None], np.ndarray]:
+    """A function from a text to its token ids; null gives none."""
+    split = encoding(rank_file)
+    whole = None
+
+    def ids_of(text: str | None) -> np.ndarray:
+        nonlocal whole
+        found = [np.zeros(0, np.int32)]
+        for part, single in parts(text or ""):
+            if single:
+                whole = whole or encoding(rank_file, ONE_MATCH)
+            found.append(np.array((whole if single else split).encode_ordinary(part), np.int32))
+        return np.concatenate(found)
+
+    return ids_of
 
 
 def encode(text: Column, rank_file: bytes) -> Column:
     """Token ids of a text column as ``array<int>``; null and empty texts give an empty array."""
 
     @F.arrow_udf("array<int>")
-    def encode_batch(texts: pa.Array) -> pa.Array:
-        ids = [encode_text(t.as_py(), rank_file) for t in texts]
-        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-        return pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *ids]))
+    def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        ids_of = encoder(rank_file)
+        for texts in batches:
+            ids = [ids_of(t.as_py()) for t in texts]
+            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+            yield pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *ids]))
 
     # Several columns are derived from the ids; this keeps Spark from encoding once for each.
-    return encode_batch.asNondeterministic()(text)
+    return encode_batches.asNondeterministic()(text)
 
 
 def decode(tokens: Column, rank_file: bytes) -> Column:
     """The exact bytes behind token ids, which need not be valid UTF-8; a null array gives null."""
 
     @F.arrow_udf("binary")
-    def decode_batch(ids: pa.Array) -> pa.Array:
-        split = _encoding(rank_file, SPLIT_PATTERN)
-        return pa.array((split.decode_bytes(x.as_py()) if x.is_valid else None for x in ids), pa.binary())
+    def decode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        split = encoding(rank_file)
+        for ids in batches:
+            yield pa.array((split.decode_bytes(x.as_py()) if x.is_valid else None for x in ids), pa.binary())
 
-    return decode_batch.asNondeterministic()(tokens)
+    return decode_batches.asNondeterministic()(tokens)
 
 
 def default_rank_file() -> str:

@@ -184,6 +184,13 @@ def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits
     return printed.join(named, "print").select("doc_id", "print", "component_id")
 
 
+def one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """The documents with the smallest id of each near-duplicate group, each once; rows without an id all stay."""
+    groups = simhash_groups(docs, shingle_words, max_bits)
+    first = materialize(groups.where("doc_id = component_id").select("doc_id").distinct(), "first-documents")
+    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(docs.where("doc_id is null"))
+
+
 def grouped_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Fingerprint and group of every document."""
     groups = simhash_groups(read_corpus(spark, tables, "documents", "doc_id", "text"))

@@ -30,7 +30,7 @@ from admitlake.llm.repeats import Units, covered, judged_chunks, repeated_pieces
 from admitlake.llm.tables import read_corpus
 
 WINDOW_BYTES = 200
-GRAM_BYTES = 64
+GRAM_BYTES = 32
 SEPARATOR = 256
 
 _BYTE_CODES = np.random.default_rng(29).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)

@@ -12,6 +12,7 @@ that repeat an id are in the same place, so neither is later than the other.
 from __future__ import annotations
 
 import hashlib
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -25,7 +26,7 @@ from admitlake.llm.repeats import FIRST_ID, Units, covered, judged_chunks, repea
 from admitlake.llm.tables import read_corpus
 
 WINDOW_WORDS = 20
-GRAM_WORDS = 8
+GRAM_WORDS = 6
 
 
 def word_units(window: int, gram: int):
@@ -51,8 +52,8 @@ def seen_before(window: int):
     def judge(group: pd.DataFrame) -> list[np.ndarray]:
         windows = []
         for i, (piece, doc, start) in enumerate(zip(group["piece"], group["first_doc"], group["first_start"])):
-            words = piece.split()
-            windows += [(b" ".join(words[o:o + window]), doc, start + o, i, o) for o in range(len(words) - window + 1)]
+            ends = [0, *accumulate(len(word) + 1 for word in piece.split())]
+            windows += [(piece[a:b - 1], doc, start + o, i, o) for o, (a, b) in enumerate(zip(ends, ends[window:]))]
         windows.sort()
         marks: list[list[int]] = [[] for _ in range(len(group))]
         first = (None, None, None)

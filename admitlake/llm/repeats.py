@@ -103,7 +103,7 @@ def repeated_pieces(chunks: DataFrame, units_of: Callable[[pa.Table], Units], wi
 
 
 def judged_chunks(chunks: DataFrame, pieces: DataFrame, judge: Callable[[pd.DataFrame], list[np.ndarray]],
-                  finish: Callable[[pa.Table, pd.DataFrame], dict[str, pa.Array]], result: StructType, group_bytes: int = 1 << 20) -> DataFrame:
+                  finish: Callable[[pa.Table, pd.DataFrame], dict[str, pa.Array]], result: StructType, group_bytes: int = 1 << 18) -> DataFrame:
     """Let ``judge`` mark windows of the different pieces, and ``finish`` each chunk with the marks of its pieces.
 
     The result has the columns that ``finish`` gives and, of the others that

@@ -179,7 +179,7 @@ def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits
     """
     printed = materialize(docs.select("doc_id", fingerprints(F.col("text"), shingle_words).alias("print")), "fingerprints")
     prints = materialize(printed.groupBy("print").agg(F.min("doc_id").alias("id")), "distinct-fingerprints")
-    groups = components(linked_prints(prints.where("id is not null"), max_bits))
+    groups = components(materialize(linked_prints(prints.where("id is not null"), max_bits), "print-links"))
     named = materialize(prints.join(groups, "id", "left").select("print", F.coalesce("component_id", "id").alias("component_id")), "groups")
     return printed.join(named, "print").select("doc_id", "print", "component_id")
 

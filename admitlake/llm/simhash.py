@@ -122,7 +122,7 @@ def plan(n: int, signs: np.ndarray, max_bits: int = MAX_BITS, row_cost: float =
 
     ``row_cost`` is the work of sending a row, in comparisons of two candidates.
     """
-    differ = (1 - np.diag(signs) ** 2) / 2
+    n, differ = max(n, 1), (1 - np.diag(signs) ** 2) / 2
     best: tuple[float, list[tuple[list[int], int]]] = (np.inf, [])
     for m in range(1, max_bits + 2):
         groups = bit_groups(signs, m)

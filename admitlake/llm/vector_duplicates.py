@@ -35,13 +35,15 @@ from admitlake.llm.vectors import matrix, unit, usable
 from admitlake.session import materialize
 
 MIN_COSINE = 0.98
+
+# For vectors of 64 components; shorter ones need fewer code words and more slack.
 CODE_WORDS = 256
 SLACK = 0.05
 
 
-def code_books(size: int, code_words: int = CODE_WORDS, seed: int = 11) -> list[np.ndarray]:
+def code_books(size: int, seed: int = 11) -> list[np.ndarray]:
     """For each half of the rotated vector, a matrix from the vector to its products with the code words."""
-    rng = np.random.default_rng([seed, size])
+    rng, code_words = np.random.default_rng([seed, size]), min(CODE_WORDS, 2 ** max(1, size // 8))
     rotation = np.linalg.qr(rng.normal(size=(size, size)))[0]
     books = []
     for half in np.array_split(np.arange(size), 2 if size > 1 else 1):
@@ -70,7 +72,7 @@ def filters(vector: Column) -> Column:
         for size in np.unique(sizes):
             books, own = code_books(int(size)), np.flatnonzero(sizes == size)
             for part in np.array_split(own, len(own) // 1000 + 1):
-                row, code = passed_filters(unit(matrix(vectors.take(pa.array(part)))), books)
+                row, code = passed_filters(unit(matrix(vectors.take(pa.array(part)))), books, SLACK * np.sqrt(64 / size))
                 for i, codes in zip(part, np.split(code, np.searchsorted(row, np.arange(1, len(part))))):
                     found[i] = codes
         return pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)], dtype=np.int32), np.concatenate(found))

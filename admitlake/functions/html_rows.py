@@ -166,12 +166,9 @@ def parse_table_rows(html: str | None) -> dict:
     """
     if not html:
         return {"has_tbody": False, "rows": []}
-    start = html.lower().find("<tbody")
-    if start < 0:
-        return {"has_tbody": False, "rows": []}
     parser = _RowCollector()
     try:
-        parser.feed(html[start:])
+        parser.feed(html)
         parser.close()
     except _FirstTableBody:
         pass

@@ -26,7 +26,7 @@ ship_by_value(__name__)
 
 def similarity(candidate: str, name: str) -> float:
     """The Ratcliff/Obershelp score of ``candidate`` against ``name``."""
-    return SequenceMatcher(None, candidate, name).ratio()
+    return SequenceMatcher(None, candidate, name, autojunk=False).ratio()
 
 
 # Characters are counted in this many buckets (code point modulo the
@@ -65,7 +65,7 @@ def _scores(candidates: pd.Series, names: pd.Series, cutoffs: pd.Series) -> pd.S
     total = lengths[ci] + lengths[ni]
     bound = np.where(total > 0, 2.0 * common / np.maximum(total, 1), 1.0)
     survivors = np.nonzero(bound >= cuts - 1e-9)[0]
-    matcher = SequenceMatcher(None)
+    matcher = SequenceMatcher(None, autojunk=False)
     current = None
     for i in sorted(survivors.tolist(), key=nms.__getitem__):
         name = nms[i]

@@ -90,7 +90,7 @@ def titlecase_ascii(c: Column) -> Column:
         tokens,
         lambda t: F.when(
             t.rlike("^[A-Za-z]"),
-            F.concat(F.upper(F.substring(t, 1, 1)), F.lower(F.substring(t, 2, 1 << 30))),
+            F.concat(F.upper(F.substring(t, 1, 1)), F.lower(F.substring(t, F.lit(2), F.length(t)))),
         ).otherwise(t),
     )
     return F.when(c.isNull(), None).otherwise(F.array_join(cased, ""))
@@ -162,3 +162,13 @@ def sql_strip(expr: str) -> str:
     """SQL (DuckDB) for Python's str.strip() of ``expr``."""
     chars = WHITE_SPACE_CHARS.replace("'", "''")
     return f"trim({expr}, '{chars}')"
+
+
+def is_json(c: Column) -> Column:
+    """Whether a text is one valid JSON value: double quotes, nothing after it, no raw control characters.
+
+    Spark's parser stops after the first value; as the only element of an
+    array, the text has to be that value whole.
+    """
+    wrapped = F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    return F.coalesce(F.size(wrapped) == 1, F.lit(False))

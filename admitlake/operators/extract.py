@@ -112,7 +112,7 @@ def entry_rows(entries: DataFrame) -> DataFrame:
         F.get(rows, F.col("detail_pos")).alias("_detail"),
         F.get(rows, F.col("comment_pos")).alias("_comment"),
     )
-    badges = F.coalesce(F.slice(F.col("_detail.divs"), 5, 1 << 20), F.array().cast("array<string>"))
+    badges = F.coalesce(F.slice("_detail.divs", F.lit(5), F.greatest(F.size("_detail.divs"), F.lit(0))), F.array().cast("array<string>"))
     return picked.select(
         "*",
         F.split(F.get(F.col("_primary.cells"), 3), " on ", -1).alias("_pieces"),
@@ -128,7 +128,7 @@ def primary_fields() -> dict[str, Column]:
     """
     cells = F.col("_primary.cells")
     spans = F.col("_primary.spans")
-    after_program = F.filter(F.slice(spans, 2, 1 << 20), lambda t: strip_ws(t) != "")
+    after_program = F.filter(F.slice(spans, F.lit(2), F.greatest(F.size(spans), F.lit(0))), lambda t: strip_ws(t) != "")
     return {
         "university": strip_ws(F.get(cells, 0)),
         "program": null_to_none(strip_ws(F.get(spans, 0))),

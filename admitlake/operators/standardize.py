@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from admitlake.functions.similarity import score_at_least
 from admitlake.functions.text import (
+    is_json,
     PROGRAM_FIXES,
     UNIVERSITY_FIXES,
     collapse_ws,
@@ -320,7 +321,7 @@ def parse_reply(reply: Column, request_text: Column) -> Column:
     candidate = F.when(found != "", found).otherwise(t)
     keys = F.json_object_keys(candidate)
     parsed = F.from_json(candidate, _REPLY_SCHEMA)
-    is_object = keys.isNotNull()
+    is_object = keys.isNotNull() & is_json(candidate)
 
     def field(name: str) -> Column:
         present = F.array_contains(keys, name)

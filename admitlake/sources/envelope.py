@@ -10,10 +10,11 @@ tasks like any table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
+from admitlake.functions.text import is_json
 from admitlake.schemas import UPLOAD_ROW_FIELDS
 
 # JSON keys of an upload row (case-sensitive); gpa and degree have a
@@ -47,11 +48,18 @@ def upload_rows_and_elements(payloads: DataFrame, body: str = "body") -> DataFra
     ``pos`` is the zero-based index of the record in its body's row list.
     """
     text = F.regexp_replace(F.col(body), r"^\s+", "")
-    as_array = F.from_json(F.col(body), ArrayType(StringType()))
-    as_object = F.from_json(F.col(body), StructType([StructField("rows", ArrayType(StringType()), True)]))
-    elements = F.when(text.startswith("["), as_array).when(text.startswith("{"), as_object["rows"])
-    exploded = payloads.select("payload_id", F.posexplode(elements).alias("pos", "element"))
-    objects = exploded.where(F.json_object_keys("element").isNotNull())
+
+
+    def elements(kind: DataType) -> Column:
+        as_array = F.from_json(F.col(body), ArrayType(kind))
+        as_object = F.from_json(F.col(body), StructType([StructField("rows", ArrayType(kind), True)]))
+        return F.when(text.startswith("["), as_array).when(text.startswith("{"), as_object["rows"])
+
+    exploded = payloads.where(is_json(F.col(body))).select(
+        "payload_id", elements(VariantType()).alias("typed"), F.posexplode(elements(StringType())).alias("pos", "element"))
+    # A text element that holds an object's JSON reads like the object itself, so its type is checked.
+    is_text = F.coalesce(F.schema_of_variant(F.get("typed", F.col("pos"))) == "STRING", F.lit(False))
+    objects = exploded.where(F.json_object_keys("element").isNotNull() & ~is_text)
     parsed = objects.select(
         "payload_id",
         F.col("pos").cast("int").alias("pos"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from conftest import duck_rows, rows_of, tables
+from table_helpers import duck_rows, rows_of, tables
 
 from admitlake.operators import analytics
 from admitlake.plans import analysis

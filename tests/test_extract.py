@@ -150,3 +150,13 @@ def test_empty_table_body_has_no_rows_and_no_entries(spark):
     assert parse_table_rows("<table><tbody></tbody></table>") == {"has_tbody": True, "rows": []}
     pages = pages_df(spark, [(200, "<table><tbody>\n</tbody></table>")])
     assert E.with_entries(E.parse_pages(pages)).count() == 0
+
+
+def test_first_table_body_is_found_in_any_page():
+    # Pages made up for the test.
+    from admitlake.functions.html_rows import parse_table_rows
+
+    table = "<table><tbody><tr><td>one</td></tr></tbody></table><table><tbody><tr><td>two</td></tr></tbody></table>"
+    for head in ("", "<title>\u0130stanbul \u0130\u0130\u0130</title>", "<!-- <tbody> <tr><td>no</td></tr> -->"):
+        assert [r["cells"] for r in parse_table_rows(head + table)["rows"]] == [["one"]]
+    assert not parse_table_rows("<p>no table</p>")["has_tbody"]

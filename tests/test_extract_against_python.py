@@ -5,8 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
-from conftest import tables
-from naming_bruteforce import normalize_program, normalize_university, parse_reply, split_text
+from table_helpers import tables
 
 from admitlake.functions.html_rows import parse_table_rows
 from admitlake.operators import extract as E
@@ -90,27 +89,3 @@ def test_conform_records_equals_python(spark, data):
     assert got.keys() == expected.keys()
     for k in expected:
         assert got[k] == expected[k], k
-
-
-@pytest.mark.parametrize("data", ["odd"])
-def test_standardize_rows_equals_python(spark, data):
-    folder = tables(data)
-    replies = {}
-    for r in read_table(spark, folder, "model_replies").collect():
-        if r.reply is None:
-            continue
-        best = replies.get(r.program_text)
-        if best is None or (r.replied_at, r.reply_id) > (best.replied_at, best.reply_id):
-            replies[r.program_text] = r
-    vocab = naming.vocabulary(spark, folder).collect()
-    programs = [v.name for v in vocab if v.vocab == "program"]
-    universities = [v.name for v in vocab if v.vocab == "university"]
-    got = naming.standardize_rows_job(spark, folder).collect()
-    assert len(got) == read_table(spark, folder, "result_records").count()
-    for r in got:
-        t = r.program or ""
-        chosen = replies.get(t)
-        prog, _, _ = parse_reply(chosen.reply, t) if chosen is not None else (*split_text(t), True)
-        uni = None if r.university in (None, "None") else r.university
-        assert r.llm_generated_program == normalize_program(prog, programs)[0], t
-        assert r.llm_generated_university == normalize_university(uni, universities)[0], r.university

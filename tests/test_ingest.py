@@ -7,7 +7,7 @@ import os
 import re
 
 import pytest
-from conftest import rows_of, tables
+from table_helpers import rows_of, tables
 from pyspark.sql import functions as F
 
 from admitlake.functions.html_rows import parse_table_rows

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import rows_of, tables
+from table_helpers import rows_of, tables
 
 from admitlake.operators import analytics, extract
 from admitlake.session import lookup_join

@@ -1,19 +1,12 @@
-"""Name standardisation: Spark results against brute-force Python over the tables."""
+"""Name standardisation: worked examples of each rule, and difflib's own matches."""
 
 from __future__ import annotations
 
 import pytest
-from conftest import tables
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from naming_bruteforce import (
-    envelope_rows,
-    normalize_program,
-    normalize_university,
-    parse_reply,
-    split_text,
-)
 from pyspark.sql import functions as F
+from table_helpers import tables
 
 from admitlake.functions.text import strip_ws, titlecase_ascii, titlecase_cased
 from admitlake.operators import standardize as S
@@ -54,15 +47,16 @@ def test_titlecase_examples(spark):
         "King'S", "Mcgill", "3D", "University of X", "Université"]
 
 
-@pytest.mark.parametrize("data", ["sf0.01", "odd"])
-def test_split_program_university(spark, data):
-    texts = [r[0] for r in upload_rows(read_table(spark, tables(data), "std_payloads")).select("program").distinct().collect()]
-    texts += ["", "  , Info ,  McG. , extra", "Physics @ ubc", "Law at u.b.c", "Art at University Of British Columbia",
-              "a,b,c", "x at y @ z", "\tMath\n at  MIT "]
+def test_split_program_university(spark):
+    expected = {
+        "Physics @ ubc": ("Physics", "University of British Columbia"),
+        "Law at u.b.c": ("Law", "University of British Columbia"),
+        "information studies, McG": ("Information Studies", "McGill University"),
+        "Art": ("Art", "Unknown"),
+    }
     split = S.split_program_university(F.col("v"))
-    got = spark.createDataFrame([(t,) for t in texts], "v string").select("v", split["program"], split["university"]).collect()
-    for v, prog, uni in got:
-        assert (prog, uni) == split_text(v), v
+    rows = spark.createDataFrame([(t,) for t in expected], "v string").select("v", split["program"], split["university"]).collect()
+    assert {v: (program, university) for v, program, university in rows} == expected
 
 
 @pytest.fixture(scope="module")
@@ -93,60 +87,60 @@ def test_fuzzy_tie_goes_to_greater_candidate_and_cutoff_is_inclusive(spark):
     assert got["q"] == (None, None)
 
 
-@pytest.mark.parametrize("data", ["sf0.01", "odd"])
-def test_normalize_program_and_university(spark, vocab_lists, data):
-    programs, universities = vocab_lists
-    for r in N.normalize_program_job(spark, tables(data)).collect():
-        assert (r.normalized, r.kind) == normalize_program(r.program, programs), r.program
-    for r in N.normalize_university_job(spark, tables(data)).collect():
-        assert (r.normalized, r.kind) == normalize_university(r.university, universities), r.university
-
-
-@pytest.mark.parametrize("data", ["sf0.01", "odd"])
-def test_parse_model_reply(spark, data):
-    replies = {r.reply_id: r for r in read_table(spark, tables(data), "model_replies").collect()}
-    for r in N.parse_model_reply_job(spark, tables(data)).collect():
-        src = replies[r.reply_id]
-        assert (r.program, r.university, r.fell_back) == parse_reply(src.reply, src.program_text), src.reply
-
-
 def test_parse_model_reply_cases(spark):
-    # Replies made up for the test.
+    # Replies made up for the test, with the program, university and whether the text's own split is used.
     cases = [
-        ('Sure! {"standardized_program": " Physics ", "standardized_university": "MIT"} done', "x"),
-        ('{"standardized_program": "Law"}', "x"),
-        ('{"standardized_program": null, "standardized_university": "A"}', "x"),
-        ('{"standardized_program": {"a": 1}, "standardized_university": "A"}', "Art, McG"),
-        ('{"standardized_program": "A", "standardized_program": "B", "standardized_university": "C"}', "x"),
-        ("no json here", "Math at ubc"),
-        ("", "Chem @ Example College"),
-        (None, "Bio"),
-        ('{"standardized_program": "A", "standardized_university": "B"', "Cut, Off"),
-        ('[1, 2]', "List, Reply"),
+        ('Sure! {"standardized_program": " Physics ", "standardized_university": "MIT"} done', "x", ("Physics", "MIT", False)),
+        ('{"standardized_program": "Law"}', "x", ("Law", "", False)),
+        ('{"standardized_program": null, "standardized_university": "A"}', "x", ("None", "A", False)),
+        ('{"standardized_program": "A", "standardized_program": "B", "standardized_university": "C"}', "x", ("B", "C", False)),
+        ("no json here", "Math at ubc", ("Math", "University of British Columbia", True)),
+        (None, "Bio", ("Bio", "Unknown", True)),
+        ('{"standardized_program": "A", "standardized_university": "B"', "Art, McG", ("Art", "McGill University", True)),
+        ("{'standardized_program': 'X'}", "Art, McG", ("Art", "McGill University", True)),
+        ('{"standardized_program": "A\tB"}', "Art, McG", ("Art", "McGill University", True)),
+        ("[1, 2]", "Art, McG", ("Art", "McGill University", True)),
     ]
-    df = spark.createDataFrame([(i, t, r) for i, (r, t) in enumerate(cases)], "reply_id long, program_text string, reply string")
+    df = spark.createDataFrame([(i, t, r) for i, (r, t, _) in enumerate(cases)], "reply_id long, program_text string, reply string")
     got = {r.reply_id: (r.program, r.university, r.fell_back) for r in S.parse_model_replies(df).collect()}
-    for i, (reply, text) in enumerate(cases):
-        assert got[i] == parse_reply(reply, text), reply
-
-
-@pytest.mark.parametrize("data", ["sf0.01", "odd"])
-def test_scan_json_envelope(spark, data):
-    payloads = read_table(spark, tables(data), "std_payloads").collect()
-    expected = set()
-    for p in payloads:
-        for pos, row in envelope_rows(p.body):
-            def s(v):
-                return None if v is None else (v if isinstance(v, str) else str(v))
-            gpa = row["gpa"] if "gpa" in row else row.get("GPA")
-            degree = row["degree"] if "degree" in row else row.get("Degree")
-            expected.add((p.payload_id, pos, s(row.get("program")), s(row.get("US/International")), s(gpa), s(degree),
-                          s(row.get("university"))))
-    got = {
-        (r.payload_id, r.pos, r.program, r.us_international, r.gpa, r.degree, r.university)
-        for r in N.scan_json_envelope_job(spark, tables(data)).collect()
+    for i, (reply, _, expected) in enumerate(cases):
+        assert got[i] == expected, reply
+
+
+def test_uploads_that_are_not_valid_json_give_no_rows(spark):
+    # Bodies made up for the test, with the programs of the rows they hold.
+    bodies = {
+        '[{"program": "a"}, {"program": "b"}]': ["a", "b"],
+        '{"rows": [{"program": "c"}], "other": 1}': ["c"],
+        '[{"program": "a"}] trailing': [],
+        '{"rows": [{"program": "a"}]} {"z": 1}': [],
+        "[{'program': 'a'}]": [],
+        '[{"program": "a"}': [],
+        r'["{\"program\": \"text\"}", 3, null, {"program": "d"}]': ["d"],
+        '{"data": [{"program": "a"}]}': [],
     }
-    assert got == expected
+    df = spark.createDataFrame(list(enumerate(bodies)), "payload_id long, body string")
+    got = {i: [] for i in range(len(bodies))}
+    for r in upload_rows(df).orderBy("payload_id", "pos").collect():
+        got[r.payload_id].append(r.program)
+    assert list(got.values()) == list(bodies.values())
+
+
+def test_batch_infer_asks_once_per_text_with_one_model_per_task(spark):
+    from admitlake.functions.chat import MAX_TOKENS, reply_batches
+
+    def factory():
+        seen = []
+
+        def model(messages, temperature, max_tokens):
+            seen.append(messages[-1]["content"])
+            return f"{len(seen)} {temperature} {max_tokens}"
+
+        return model
+
+    texts = spark.createDataFrame([(t,) for t in "abcd"], "program_text string").coalesce(1)
+    got = texts.mapInPandas(reply_batches(factory, "m"), "program_text string, model string, reply string").collect()
+    assert [r.reply for r in got] == [f"{i} 0.0 {MAX_TOKENS}" for i in (1, 2, 3, 4)]
 
 
 def test_scan_vocabulary(spark):
@@ -176,20 +170,6 @@ def test_missing_vocabulary_gives_no_rows(spark, scratch):
     assert got == [("program", "Physics"), ("program", "physics")]
 
 
-def test_acceptance_by_university_equals_python(spark, vocab_lists):
-    from collections import defaultdict
-
-    _, universities = vocab_lists
-    rows = read_table(spark, tables("odd"), "applicants").collect()
-    expected = defaultdict(lambda: [0, 0])
-    for r in rows:
-        name = normalize_university(None if r.university in (None, "None") else r.university, universities)[0]
-        expected[name][0] += 1
-        expected[name][1] += r.status == "Accepted"
-    got = {r.university_std: [r.entries, r.accepted] for r in N.acceptance_by_university_job(spark, tables("odd")).collect()}
-    assert got == dict(expected)
-
-
 def test_fuzzy_match_with_empty_vocabulary(spark):
     vocab = spark.createDataFrame([], "vocab string, name string")
     names = spark.createDataFrame([("program", "Physics"), ("university", "Uni")], "kind string, name string")

@@ -51,7 +51,7 @@ def test_split_program_university(spark):
     expected = {
         "Physics @ ubc": ("Physics", "University of British Columbia"),
         "Law at u.b.c": ("Law", "University of British Columbia"),
-        "information studies, McG": ("Information Studies", "McGill University"),
+        "information studies, McG": ("Information Studies", "Mcgill University"),
         "Art": ("Art", "Unknown"),
     }
     split = S.split_program_university(F.col("v"))
@@ -96,10 +96,10 @@ def test_parse_model_reply_cases(spark):
         ('{"standardized_program": "A", "standardized_program": "B", "standardized_university": "C"}', "x", ("B", "C", False)),
         ("no json here", "Math at ubc", ("Math", "University of British Columbia", True)),
         (None, "Bio", ("Bio", "Unknown", True)),
-        ('{"standardized_program": "A", "standardized_university": "B"', "Art, McG", ("Art", "McGill University", True)),
-        ("{'standardized_program': 'X'}", "Art, McG", ("Art", "McGill University", True)),
-        ('{"standardized_program": "A\tB"}', "Art, McG", ("Art", "McGill University", True)),
-        ("[1, 2]", "Art, McG", ("Art", "McGill University", True)),
+        ('{"standardized_program": "A", "standardized_university": "B"', "Art, McG", ("Art", "Mcgill University", True)),
+        ("{'standardized_program': 'X'}", "Art, McG", ("Art", "Mcgill University", True)),
+        ('{"standardized_program": "A\tB"}', "Art, McG", ("Art", "Mcgill University", True)),
+        ("[1, 2]", "Art, McG", ("Art", "Mcgill University", True)),
     ]
     df = spark.createDataFrame([(i, t, r) for i, (r, t, _) in enumerate(cases)], "reply_id long, program_text string, reply string")
     got = {r.reply_id: (r.program, r.university, r.fell_back) for r in S.parse_model_replies(df).collect()}

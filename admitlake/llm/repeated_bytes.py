@@ -114,18 +114,50 @@ def repeated_starts(text: np.ndarray, length: int) -> np.ndarray:
     return repeated
 
 
-def occurring_twice(window: int):
+def with_partners(group: pd.DataFrame, window: int, gram: int) -> np.ndarray:
+    """Which pieces may share a window with another piece, or hold one twice.
+
+    Equal windows hold their minimiser at the same place, so on one side of it
+    they share at least half of their other bytes. A piece whose bytes there
+    differ from all others on both sides has no partner. Where a piece holds
+    its minimiser more than once, all pieces with that minimiser may.
+    """
+    pieces, grams, half = group["piece"].tolist(), group["gram"].to_numpy(), (window - gram) // 2
+    lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
+    ends = np.cumsum(lengths)
+    hashes = gram_hashes(np.frombuffer(b"".join(pieces), np.uint8), gram)
+    owner = np.repeat(np.arange(len(pieces)), lengths)[:len(hashes)]
+    places = np.flatnonzero(hashes == grams.view(np.uint64)[owner])
+    places = places[places + gram <= ends[owner[places]]]
+    owner = owner[places]
+    sides = []
+    for i, at in zip(owner.tolist(), (places - (ends - lengths)[owner]).tolist()):
+        piece = pieces[i]
+        sides.append((piece[at - half:at] if at >= half else None, piece[at + gram:at + gram + half] if at + gram + half <= len(piece) else None))
+    found = pd.DataFrame(sides, columns=["left", "right"]).assign(gram=grams[owner])
+    shared = np.zeros(len(found), bool)
+    for side in ("left", "right"):
+        shared |= found.duplicated(["gram", side], keep=False).to_numpy() & found[side].notna().to_numpy()
+    several = np.bincount(owner, minlength=len(pieces)) > 1
+    partners = np.isin(grams, grams[several])
+    partners[owner[shared]] = True
+    return partners
+
+
+def occurring_twice(window: int, gram: int):
     """For each piece the windows that occur again, in it or in another piece; all if the piece itself does."""
 
     def judge(group: pd.DataFrame) -> list[np.ndarray]:
+        compared = with_partners(group, window, gram)
         lengths = group["piece"].map(len).to_numpy()
-        offsets = np.cumsum(lengths + 1) - lengths - 1
-        text = np.full(int(lengths.sum()) + len(lengths), SEPARATOR, np.uint16)
-        for piece, a in zip(group["piece"], offsets):
+        sizes = np.where(compared, lengths + 1, 0)
+        offsets = np.cumsum(sizes) - sizes
+        text = np.full(int(sizes.sum()), SEPARATOR, np.uint16)
+        for piece, a in zip(group["piece"][compared], offsets[compared]):
             text[a:a + len(piece)] = np.frombuffer(piece, np.uint8)
-        repeated = repeated_starts(text, window)
-        return [np.arange(n - window + 1) if copies > 1 else np.flatnonzero(repeated[a:a + n - window + 1])
-                for a, n, copies in zip(offsets, lengths, group["copies"])]
+        repeated = repeated_starts(text, window) if len(text) else np.zeros(0, bool)
+        return [np.arange(n - window + 1) if copies > 1 else np.flatnonzero(repeated[a:a + n - window + 1]) if among else np.zeros(0, np.int64)
+                for a, n, copies, among in zip(offsets, lengths, group["copies"], compared)]
 
     return judge
 
@@ -149,7 +181,7 @@ def _cleaned(docs: DataFrame, window: int, gram: int, column: str, kind: DataTyp
 
     chunks = chunked(docs)
     pieces = repeated_pieces(chunks, byte_units(window, gram), window)
-    return judged_chunks(chunks, pieces, occurring_twice(window), finish,
+    return judged_chunks(chunks, pieces, occurring_twice(window, gram), finish,
                          with_results(docs, ["n_bytes", "n_removed", "n_spans"], column, kind))
 
 

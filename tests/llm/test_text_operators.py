@@ -50,6 +50,16 @@ def test_repeated_bytes_equal_brute_force(documents):
     assert rows_with_ids(repeated_bytes.without_repeated_bytes(documents), "n_bytes", "n_removed", "text") == expected
 
 
+def test_short_repeats_in_periodic_texts_equal_brute_force(spark):
+    draw = np.random.default_rng(5)
+    texts = ["ab" * 30, "abc" * 20, "a" * 40, *("".join(draw.choice(list("abcd"), n)) for n in draw.integers(0, 90, 60))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = [(i, t.encode()) for i, t in enumerate(texts)]
+    expected = sorted((k, sum(g)) for k, g in repeated(items, 9, False))
+    got = repeated_bytes.without_repeated_bytes(docs, window=9, gram=4).collect()
+    assert sorted((r.doc_id, r.n_removed) for r in got) == expected
+
+
 @pytest.mark.parametrize("length", [1, 3, 8])
 def test_transform_finds_all_repeats(length):
     draw = np.random.default_rng(length)

@@ -12,7 +12,7 @@ that repeat an id are in the same place, so neither is later than the other.
 from __future__ import annotations
 
 import hashlib
-from itertools import accumulate
+from itertools import accumulate, compress
 
 import numpy as np
 import pandas as pd
@@ -78,17 +78,21 @@ def _cleaned(docs: DataFrame, window: int, gram: int, column: str, value) -> Dat
         lengths = np.fromiter(map(len, docs), np.int64, len(docs))
         offsets = np.cumsum(lengths) - lengths
         known = table["doc_id"].fill_null(FIRST_ID).to_numpy()
-        starts = [np.zeros(0, np.int64)]
-        for places, marks, size, doc, start in zip(own["places"], own["marks"], own["n_windows"], own["first_doc"], own["first_start"]):
-            for place in np.frombuffer(places, np.int64):
-                at = np.searchsorted(offsets, place, "right") - 1
-                first = known[at] == doc and place - offsets[at] == start
-                starts.append(place + (np.frombuffer(marks, np.int32) if first else np.arange(size)))
+        places = [np.frombuffer(p, np.int64) for p in own["places"]]
+        piece = np.repeat(np.arange(len(own)), np.fromiter(map(len, places), np.int64, len(places)))
+        place = np.concatenate([np.zeros(0, np.int64), *places])
+        at = np.searchsorted(offsets, place, "right") - 1
+        first = (known[at] == own["first_doc"].to_numpy()[piece]) & (place - offsets[at] == own["first_start"].to_numpy()[piece])
+        # Every window of a later copy goes, and those of the first copy that are marked.
+        sizes = own["n_windows"].to_numpy()[piece[~first]]
+        later = np.repeat(place[~first] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        marks = own["marks"].tolist()
+        starts = [later, *(p + np.frombuffer(marks[i], np.int32) for i, p in zip(piece[first].tolist(), place[first].tolist()) if marks[i])]
         gone = covered(int(lengths.sum()), np.concatenate(starts), window)
         rows = []
         for words, offset in zip(docs, offsets.tolist()):
             out = gone[offset:offset + len(words)]
-            kept = b" ".join([w for w, g in zip(words, out.tolist()) if not g]) if out.any() else b" ".join(words)
+            kept = b" ".join(compress(words, (~out).tolist()) if out.any() else words)
             rows.append((len(words), int(out.sum()), value(kept)))
         return dict(zip(["n_words", "n_removed", column], map(pa.array, zip(*rows))))
 

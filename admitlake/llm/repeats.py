@@ -86,16 +86,16 @@ def repeated_pieces(chunks: DataFrame, units_of: Callable[[pa.Table], Units], wi
         units = units_of(table)
         least, start, end = runs(units, window)
         again = totals_of(own, 0)[np.searchsorted(np.unique(least), least)] > 1 if len(least) else np.zeros(0, bool)
-        found: dict[tuple[int, bytes, int], list[int]] = {}
-        for gram, a, b in zip(least[again].view(np.int64).tolist(), start[again].tolist(), end[again].tolist()):
-            found.setdefault((gram, units.cut(a, b + window - 1), b - a), []).append(a)
+        least, start, end = least[again].view(np.int64), start[again], end[again]
         offsets = np.cumsum(units.lengths) - units.lengths
-        ids = table["doc_id"].fill_null(FIRST_ID).to_numpy()
-        rows = []
-        for (gram, piece, size), places in found.items():
-            doc = np.searchsorted(offsets, places, "right") - 1
-            first = min(zip(ids[doc].tolist(), (np.array(places) - offsets[doc]).tolist()))
-            rows.append((chunk["chunk"].iloc[0], gram, xxhash.xxh128_digest(piece), piece, len(places), *first, np.array(places, np.int64).tobytes(), size))
+        doc = np.searchsorted(offsets, start, "right") - 1
+        places = list(zip(table["doc_id"].fill_null(FIRST_ID).to_numpy()[doc].tolist(), (start - offsets[doc]).tolist()))
+        found: dict[tuple[int, bytes, int], list[int]] = {}
+        for i, (gram, a, b) in enumerate(zip(least.tolist(), start.tolist(), end.tolist())):
+            found.setdefault((gram, units.cut(a, b + window - 1), b - a), []).append(i)
+        number = chunk["chunk"].iloc[0]
+        rows = [(number, gram, xxhash.xxh128_digest(piece), piece, len(own_places), *min(places[i] for i in own_places), start[own_places].tobytes(), size)
+                for (gram, piece, size), own_places in found.items()]
         return pd.DataFrame(rows, columns=[c.split()[0] for c in PIECES.split(", ")])
 
     totals = key_totals(chunks, minimisers)

@@ -118,14 +118,20 @@ def judged_chunks(chunks: DataFrame, pieces: DataFrame, judge: Callable[[pd.Data
         "gram", "digest", "piece", "copies", "first.first_doc", "first.first_start")
 
     def marked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, size = [], 0
+        held, size, last = [], 0, None
         for batch in batches:
-            for _, group in batch.groupby("gram", sort=False):
-                if held and size >= group_bytes and held[-1]["gram"].iloc[-1] != group["gram"].iloc[0]:
-                    yield judgement(pd.concat(held))
-                    held, size = [], 0
-                held.append(group)
-                size += int(group["piece"].map(len).sum())
+            if not len(batch):
+                continue
+            grams = batch["gram"].to_numpy()
+            borders = np.flatnonzero(np.diff(grams, prepend=grams[0] if last is None else last))  # where another minimiser begins
+            total = np.concatenate(([0], np.cumsum(batch["piece"].map(len))))
+            begin = 0
+            while (i := np.searchsorted(total[borders], total[begin] + group_bytes - size)) < len(borders):
+                held.append(batch[begin:borders[i]])
+                yield judgement(pd.concat(held))
+                held, size, begin = [], 0, borders[i]
+            held.append(batch[begin:])
+            size, last = size + total[-1] - total[begin], grams[-1]
         if held:
             yield judgement(pd.concat(held))
 

@@ -40,7 +40,7 @@ def latest_fetches(pages: DataFrame) -> DataFrame:
         .where(F.col("page_key") != F.col("chosen_key"))
         .select("page_key")
     )
-    return lookup_join(pages, superseded, ["page_key"], how="left_anti", salt=False)
+    return lookup_join(pages, superseded, ["page_key"], how="left_anti")
 
 
 @dataclass
@@ -80,7 +80,7 @@ def page_facts(snap: CrawlSnapshot, mark: int | None) -> DataFrame:
         "mark_entry",
         F.size(F.filter("_nos", lambda e: F.col("mark_entry").isNull() | (e < F.col("mark_entry")))).alias("kept"),
     )
-    facts = lookup_join(snap.pages, per_page, ["page_key"], salt=False)
+    facts = lookup_join(snap.pages, per_page, ["page_key"])
     failed = ~good_fetch(F.col("http_status"))
     return facts.select(
         "crawl_id",
@@ -154,7 +154,7 @@ def kept_records(
     row per crawl) so it is broadcast without counting it first.
     """
     limits = walks.where(~F.col("discarded")).select("crawl_id", "pages_read")
-    recs = lookup_join(snap.records, facts.select("page_key", "mark_entry"), ["page_key"], how="inner", salt=False)
+    recs = lookup_join(snap.records, facts.select("page_key", "mark_entry"), ["page_key"], how="inner")
     recs = lookup_join(recs, limits, ["crawl_id"], how="inner", max_rows=n_crawls)
     return recs.where(
         (F.col("page") >= 1)

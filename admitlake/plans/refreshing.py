@@ -36,17 +36,16 @@ def _max_or_none(a: int | None, b: int | None) -> int | None:
 
 
 def store_mark(spark: SparkSession, store_path: str) -> int | None:
-    """The store's high-water mark: its largest p_id, None when empty.
-
-    Read from the store's mark file, which every keyed append keeps current,
-    so a refresh does not scan the key column of a large store.
-    """
+    """The store's high-water mark: its largest p_id, None when empty."""
     return high_water_mark(spark, store_path)
 
 
 def quarantine(typed: DataFrame, path: str) -> None:
-    """Append records that failed typing, with their reason, beside the store."""
-    rejected_records(typed).write.mode("append").parquet(path)
+    """Add records that failed typing, with their reason, unless the quarantine holds them already."""
+    rejected = rejected_records(typed)
+    if path_exists(typed.sparkSession, path):
+        rejected = rejected.subtract(typed.sparkSession.read.schema(rejected.schema).parquet(path))
+    rejected.write.mode("append").parquet(path)
 
 
 def refresh_crawl(
@@ -161,26 +160,33 @@ def replay_crawls(
 ) -> DataFrame:
     """Apply every crawl in time order, each stopping at the mark left by the ones before.
 
-    Pages are parsed once for all crawls. After each crawl its outcome is
-    appended to ``log_path``; a rerun skips crawls already logged, so a
-    stopped replay resumes at the first crawl not yet applied. Returns the
-    log: (crawl_id, inserted, max_id).
+    Pages are parsed once for all crawls. The log starts with a row without a
+    crawl, holding the store's size and mark before the replay, and gets a row
+    after each crawl. A rerun skips crawls already logged and goes on from the
+    last logged mark. Rows beyond the logged ones were added by the crawl that
+    a stop kept from being logged, and count as its own. Returns the log:
+    (crawl_id, inserted, max_id).
     """
-    done: set[int] = set()
-    if path_exists(spark, log_path):
-        done = {r["crawl_id"] for r in spark.read.parquet(log_path).select("crawl_id").collect()}
-    todo = [c for c in _crawl_order(pages) if c not in done]
-    if todo:
-        with StoreLock(spark, store_path), stage_scope(spark):
-            snap = ingest.snapshot(pages.where(F.col("crawl_id").isin(todo)))
-            mark = store_mark(spark, store_path)
+
+    def record(crawl_id: int | None, inserted: int, max_id: int | None, mark: int | None) -> None:
+        row = spark.createDataFrame([(crawl_id, inserted, max_id, mark)], "crawl_id bigint, inserted bigint, max_id bigint, mark bigint")
+        row.write.mode("append").parquet(log_path)
+
+    with StoreLock(spark, store_path), stage_scope(spark):
+        if not path_exists(spark, log_path):
+            record(None, read_store(spark, store_path).count(), None, store_mark(spark, store_path))
+        log = spark.read.parquet(log_path)
+        todo = _crawl_order(pages.join(log.select("crawl_id"), "crawl_id", "left_anti"))
+        if todo:
+            snap = ingest.snapshot(pages.join(log.select("crawl_id"), "crawl_id", "left_anti"))
+            logged, mark = log.agg(F.sum("inserted"), F.max("mark")).first()
+            unlogged = read_store(spark, store_path).count() - logged
             for crawl_id in todo:
                 r = refresh_crawl(spark, snap, crawl_id, store_path, quarantine_path, mark, mark_known=True)
-                mark = r.new_mark
-                spark.createDataFrame(
-                    [(r.crawl_id, r.inserted, r.max_id)], "crawl_id bigint, inserted bigint, max_id bigint"
-                ).write.mode("append").parquet(log_path)
-    return spark.read.parquet(log_path)
+                mark = _max_or_none(r.new_mark, store_mark(spark, store_path) if unlogged else None)
+                record(r.crawl_id, r.inserted + unlogged, r.max_id, mark)
+                unlogged = 0
+    return spark.read.parquet(log_path).where(F.col("crawl_id").isNotNull()).drop("mark")
 
 
 def replay_crawls_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,14 +15,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Rows of a lookup side that may be broadcast to every executor. Lookup
-# sides here are distinct-name mappings of a few dozen bytes per row, so the
-# bound keeps a broadcast well under 100 MB.
-BROADCAST_ROW_LIMIT = 500_000
-
-# Number of salt buckets used when a lookup side is too big to broadcast and
-# the probe side may carry a hot key.
-SALT_BUCKETS = 32
+# Bytes of a lookup side that may be broadcast to every executor.
+BROADCAST_BYTES = 64 << 20
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -63,37 +57,31 @@ def delete_path(spark: SparkSession, path: str) -> None:
         fs.delete(jpath, True)
 
 
+def table_bytes(df: DataFrame) -> int:
+    """The bytes that the rows of ``df`` hold: their texts and 16 bytes a column."""
+    texts = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in df.schema if f.dataType.typeName() == "string"]
+    return df.agg(F.sum(sum(texts, F.lit(16 * len(df.columns))).cast("long"))).first()[0] or 0
+
+
 def lookup_join(
     big: DataFrame,
     lookup: DataFrame,
     on: list[str],
     how: str = "left",
-    row_limit: int = BROADCAST_ROW_LIMIT,
-    salt: bool = True,
+    byte_limit: int = BROADCAST_BYTES,
     max_rows: int | None = None,
 ) -> DataFrame:
     """Join a keyed lookup onto a large table without a hot-key task.
 
-    The lookup side is counted first. Within ``row_limit`` rows it is
-    broadcast, so the large side is never shuffled and a key holding a third
-    of all rows costs nothing extra. Beyond it, with ``salt`` (keys that may
-    be hot), each large row picks one of ``SALT_BUCKETS`` buckets from a hash
-    of a few of its columns and the lookup is replicated into every bucket,
-    spreading a hot key over ``SALT_BUCKETS`` tasks. Without ``salt`` (keys
-    of bounded multiplicity, such as one page's entries) it is a plain
-    shuffle join. ``max_rows`` is a bound the caller already knows (for
-    example one row per crawl being refreshed); it replaces the count.
+    A lookup side of at most ``byte_limit`` bytes is broadcast, so the large
+    side is never shuffled and a key holding a third of all rows costs nothing
+    extra. Beyond it this is a shuffle join, whose skewed partitions adaptive
+    execution splits. ``max_rows`` is a bound on short rows that the caller
+    already knows (for example one row per crawl being refreshed); it replaces
+    the measurement.
     """
-    n = max_rows if max_rows is not None else lookup.count()
-    if n <= row_limit:
-        return big.join(F.broadcast(lookup), on=on, how=how)
-    if not salt:
-        return big.join(lookup, on=on, how=how)
-    spread = [c for c in big.columns if c not in on][:4] or on
-    salt_col = F.pmod(F.xxhash64(*[F.col(c) for c in spread]), F.lit(SALT_BUCKETS)).cast("int")
-    big_s = big.withColumn("_salt", salt_col)
-    lookup_s = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))))
-    return big_s.join(lookup_s, on=on + ["_salt"], how=how).drop("_salt")
+    size = 16 * len(lookup.columns) * max_rows if max_rows is not None else table_bytes(lookup)
+    return big.join(F.broadcast(lookup) if size <= byte_limit else lookup, on=on, how=how)
 
 
 def spread_for_python(df: DataFrame) -> DataFrame:

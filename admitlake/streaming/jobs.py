@@ -26,7 +26,7 @@ from admitlake.operators.extract import conform_records, good_fetch, parse_pages
 from admitlake.plans.naming import standardize_uploads
 from admitlake.schemas import APPLICANT_COLUMNS, LISTING_PAGES, RAW_FIELDS, STD_PAYLOADS
 from admitlake.session import materialize, stage_scope
-from admitlake.sources.store import append_keyed, read_store
+from admitlake.sources.store import StoreLock, append_keyed, read_store
 
 
 def _run(query_builder, checkpoint: str, available_now: bool = True) -> None:
@@ -37,14 +37,16 @@ def _run(query_builder, checkpoint: str, available_now: bool = True) -> None:
 
 
 def earliest_typed_entries(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(one typed row per id from its earliest good fetch that types, typed rows of the rest).
+    """(one typed row per id from its earliest good fetch that types, all typed rows).
+
+    The typed rows are written once, so that pages are parsed once for both.
 
     The earliest fetch is chosen by (fetched_at, page_key, entry_no) with a
     partial ``min_by`` aggregate per id.
     """
     good = pages.where(good_fetch(F.col("http_status")))
     records = conform_records(with_entries(parse_pages(good)))
-    typed = type_records(records.select(*RAW_FIELDS, "fetched_at", "page_key", "entry_no"), keep=["fetched_at", "page_key", "entry_no"])
+    typed = type_records(records.select(*RAW_FIELDS, "fetched_at", "page_key", "entry_no"), keep=["fetched_at", "page_key", "entry_no"]).transform(materialize)
     ok = typed.where(F.col("reason").isNull())
     order = F.struct("fetched_at", "page_key", "entry_no")
     earliest = ok.groupBy("p_id").agg(F.min_by(F.struct(*APPLICANT_COLUMNS), order).alias("r")).select("r.*")
@@ -75,9 +77,8 @@ def refresh_stream(
     pages = source.parquet(landing)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        with stage_scope(spark):
+        with StoreLock(spark, store_path), stage_scope(spark):
             earliest, typed = earliest_typed_entries(batch)
-            typed = typed.transform(materialize)
             rejected_records(typed).write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
             append_keyed(spark, store_path, earliest.select(*APPLICANT_COLUMNS), mode="skip")
 

@@ -156,7 +156,7 @@ def test_scan_json_records_round_trip(spark, scratch):
     assert (r.id, r.gpa, r.degree, r.us_international, r.program) == (5, "3.1", "PhD", "Other", None)
 
 
-def test_mark_file_follows_appends_and_is_not_data(spark, scratch):
+def test_mark_follows_appends(spark, scratch):
     path = f"{scratch}/store"
     store_io.create_table(spark, path, "reset", spark.createDataFrame([_applicant(5)], APPLICANTS))
     assert store_io.high_water_mark(spark, path) == 5
@@ -178,3 +178,16 @@ def test_store_lock_blocks_reports_and_second_refresh(spark, scratch):
             with store_io.StoreLock(spark, path):
                 pass
     assert store_io.read_store_for_report(spark, path).count() == 1
+
+
+def test_lock_of_a_dead_job_is_taken_over(spark, scratch):
+    path = f"{scratch}/store"
+    dead = store_io.StoreLock(spark, path)
+    dead.__enter__()
+    with store_io.StoreLock(spark, path, stale_seconds=-1):
+        with pytest.raises(store_io.StoreBusyError):
+            store_io.StoreLock(spark, path).__enter__()
+    dead.__exit__()
+    with store_io.StoreLock(spark, path, renew_seconds=0.01):
+        assert store_io.StoreLock(spark, path).held_elsewhere()
+    assert not store_io.StoreLock(spark, path).held_elsewhere()

@@ -154,6 +154,29 @@ def test_replay_crawls_resumes_and_is_idempotent(spark, scratch):
     assert store_io.read_store(spark, store).select("p_id").distinct().count() == n1
 
 
+def test_replay_stopped_before_logging_counts_the_added_rows(spark, scratch, monkeypatch):
+    folder = tables("odd")
+    pages = read_table(spark, folder, "listing_pages")
+    logs, refresh_crawl = [], refreshing.refresh_crawl
+
+    def stopped(*args, **kwargs):
+        refresh_crawl(*args, **kwargs)
+        raise KeyboardInterrupt
+
+    for name in ("whole", "stopped"):
+        store, quarantine, log = (f"{scratch}/{name}/{part}" for part in ("store", "quarantine", "log"))
+        store_io.create_table(spark, store, "reset", read_table(spark, folder, "applicants"))
+        if name == "stopped":
+            monkeypatch.setattr(refreshing, "refresh_crawl", stopped)
+            with pytest.raises(KeyboardInterrupt):
+                refreshing.replay_crawls(spark, pages, store, quarantine, log)
+            monkeypatch.setattr(refreshing, "refresh_crawl", refresh_crawl)
+        out = refreshing.replay_crawls(spark, pages, store, quarantine, log)
+        logs.append([rows_of(out), rows_of(store_io.read_store(spark, store)), rows_of(spark.read.parquet(quarantine))])
+    assert logs[0] == logs[1]
+    assert any(r.inserted for r in out.collect())
+
+
 # ---------------------------------------------------------------- crafted crawls
 def _page(ids, extra=""):
     rows = []

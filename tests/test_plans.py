@@ -5,7 +5,7 @@ from __future__ import annotations
 from table_helpers import rows_of, tables
 
 from admitlake.operators import analytics, extract
-from admitlake.session import lookup_join
+from admitlake.session import lookup_join, table_bytes
 from admitlake.sources.tables import read_table
 
 
@@ -27,10 +27,10 @@ def test_extraction_parses_once_and_does_not_shuffle_after_the_parse(spark):
     assert "Exchange" not in after_parse
 
 
-def test_salted_lookup_join_equals_plain_join(spark):
-    # A hot key holding most rows, joined through the salted path.
+def test_shuffled_lookup_join_equals_broadcast_join(spark):
+    # A hot key holding most rows.
     big = spark.createDataFrame([(i, "hot" if i % 10 else f"k{i}") for i in range(2000)], "id long, k string")
     lookup = spark.createDataFrame([("hot", 1), ("k10", 2), ("k20", 3)], "k string, v int")
-    salted = lookup_join(big, lookup, ["k"], row_limit=0)
-    plain = big.join(lookup, ["k"], "left")
-    assert rows_of(salted.select("id", "k", "v")) == rows_of(plain.select("id", "k", "v"))
+    shuffled = lookup_join(big, lookup, ["k"], byte_limit=0)
+    assert rows_of(shuffled) == rows_of(lookup_join(big, lookup, ["k"]))
+    assert table_bytes(lookup) == 3 * 32 + 9 and table_bytes(lookup.limit(0)) == 0

@@ -18,11 +18,14 @@ from admitlake.functions.text import (
     strip_ws,
 )
 from admitlake.operators import standardize as S
+from admitlake.operators.audit import audit_generated_names
+from admitlake.operators.history import decision_calendar
 from admitlake.plans.analysis import write_result
+from admitlake.plans.refreshing import replay_crawls
 from admitlake.schemas import RAW_FIELDS
 from admitlake.session import lookup_join, materialize, new_work_dir
 from admitlake.sources.envelope import upload_rows, upload_rows_and_elements
-from admitlake.sources.store import create_table
+from admitlake.sources.store import create_table, read_store
 from admitlake.sources.tables import read_table
 from admitlake.sources.vocabulary import scan_vocabulary
 
@@ -258,6 +261,68 @@ def name_match_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     return name_match_summary(read_table(spark, folder, "applicants"), mapping)
 
 
+def audit_generated_names_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the generated names of the store can be trusted, per standard name.
+
+    Rows are counted per pair of stored and generated spelling before the
+    spellings are resolved.
+    """
+    vocab = vocabulary(spark, folder)
+    mapping = S.NameMapping(spark, vocab, f"{new_work_dir(spark, 'names')}/mapping")
+    applicants = read_table(spark, folder, "applicants")
+    parts = [
+        applicants.groupBy(
+            F.lit(kind).alias("kind"),
+            S.empty_if_sentinel(F.col(kind)).alias("raw"),
+            F.col(f"llm_generated_{kind}").alias("generated"),
+        ).agg(F.count(F.lit(1)).alias("n"))
+        for kind in ("program", "university")
+    ]
+    spellings = parts[0].unionByName(parts[1]).transform(materialize)
+    resolved = S.resolve_columns(mapping, [(spellings.where(F.col("kind") == k), "raw", k) for k in ("program", "university")])
+    named = lookup_join(spellings, resolved.select("kind", "raw", F.col("normalized").alias("name")), ["kind", "raw"])
+    return audit_generated_names(named, vocab)
+
+
+def decision_calendar_job(spark: SparkSession, folder: str) -> DataFrame:
+    """When each program at each university sends its decisions for a term."""
+    mapping = S.NameMapping(spark, vocabulary(spark, folder), f"{new_work_dir(spark, 'names')}/mapping")
+    records = _records(spark, folder).select(
+        "id", "degree", "term", "status", "status_date", "date_added",
+        S.empty_if_sentinel(F.col("program")).alias("_p"),
+        S.empty_if_sentinel(F.col("university")).alias("_u"),
+    )
+    resolved = S.resolve_columns(mapping, [(records, "_p", "program"), (records, "_u", "university")])
+    named = lookup_join(records, S._names_of(resolved, "program", "_p", "program"), ["_p"])
+    return decision_calendar(lookup_join(named, S._names_of(resolved, "university", "_u", "university"), ["_u"]))
+
+
+def fill_missing_names(store: DataFrame, replies: DataFrame, mapping: S.NameMapping) -> DataFrame:
+    """The store with every absent generated name filled; other generated names stay.
+
+    Only rows that lack a name are standardised, and joined back by key.
+    """
+    generated = ["llm_generated_program", "llm_generated_university"]
+    lacks = {c: F.coalesce(F.col(c), F.lit("None")) == F.lit("None") for c in generated}
+    lacking = store.where(lacks[generated[0]] | lacks[generated[1]]).select(
+        "p_id", S.empty_if_sentinel(F.col("program")).alias("program"), "university", *generated
+    )
+    named = S.standardize_records(lacking, replies, mapping).select("p_id", *[F.col(c).alias(f"_{c}") for c in generated])
+    filled = {c: F.when(lacks[c], F.col(f"_{c}")).otherwise(F.col(c)) for c in generated}
+    return store.join(named, "p_id", "left").select(*[filled.get(c, F.col(c)).alias(c) for c in store.columns])
+
+
+def update_store_with_names_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring a copy of the store up to date from every crawl and fill its missing standard names."""
+    out = new_work_dir(spark, "named_store")
+    store = f"{out}/store"
+    create_table(spark, store, "reset", read_table(spark, folder, "applicants"))
+    replay_crawls(spark, read_table(spark, folder, "listing_pages"), store, f"{out}/quarantine", f"{out}/log")
+    mapping = S.NameMapping(spark, vocabulary(spark, folder), f"{out}/mapping")
+    named = fill_missing_names(read_store(spark, store), chosen_replies(spark, folder, out), mapping)
+    return create_table(spark, f"{out}/named", "reset", named)
+
+
 def batch_infer(
     texts: DataFrame, model_factory=None, model_name: str = "echo", partitions: int | None = None
 ) -> DataFrame:

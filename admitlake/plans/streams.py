@@ -23,7 +23,7 @@ def refresh_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     store = f"{work}/store"
     create_table(spark, store, "reset", read_table(spark, folder, "applicants"))
     return refresh_stream(
-        spark, folder, store, f"{work}/quarantine", f"{work}/checkpoint", file_glob="listing_pages.parquet"
+        spark, folder, store, f"{work}/added", f"{work}/quarantine", f"{work}/checkpoint", file_glob="listing_pages.parquet"
     )
 
 

@@ -4,12 +4,13 @@ Both jobs read a landing folder with the file stream source, process each
 micro-batch with the batch operators in ``foreachBatch``, and checkpoint
 their progress, so a stopped stream resumes where it stopped:
 
-* ``refresh_stream`` appends each new entry id to the store once. Appends
-  skip keys already stored, so replaying a micro-batch after a failure adds
-  nothing twice.
-* ``stream_standardize_uploads`` writes each micro-batch's output to its
-  own ``batch_id=N`` folder in overwrite mode, so a replayed batch replaces
-  its earlier partial output instead of duplicating it.
+* ``refresh_stream`` writes the entries that the store lacks beside it, and
+  reading both together takes the earliest fetch of each.
+* ``stream_standardize_uploads`` writes uploads with standard names.
+
+Each micro-batch's output has its own ``batch_id=N`` folder, written in
+overwrite mode, so a replayed batch replaces its earlier partial output
+instead of duplicating it.
 
 No cut-off or mark applies to streams: a micro-batch holds arbitrary pages,
 so only the key check is safe.
@@ -19,14 +20,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from admitlake.operators import standardize as S
 from admitlake.operators.coerce import rejected_records, type_records
 from admitlake.operators.extract import conform_records, good_fetch, parse_pages, with_entries
 from admitlake.plans.naming import standardize_uploads
-from admitlake.schemas import APPLICANT_COLUMNS, LISTING_PAGES, RAW_FIELDS, STD_PAYLOADS
-from admitlake.session import materialize, stage_scope
-from admitlake.sources.store import StoreLock, append_keyed, read_store
+from admitlake.schemas import APPLICANT_COLUMNS, APPLICANTS, LISTING_PAGES, RAW_FIELDS, STD_PAYLOADS
+from admitlake.session import lookup_join, materialize, path_exists, stage_scope
+from admitlake.sources.store import read_store
 
 
 def _run(query_builder, checkpoint: str, available_now: bool = True) -> None:
@@ -36,27 +38,38 @@ def _run(query_builder, checkpoint: str, available_now: bool = True) -> None:
     query.awaitTermination()
 
 
-def earliest_typed_entries(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(one typed row per id from its earliest good fetch that types, all typed rows).
+# A typed entry with the place it was fetched at.
+ADDED_ENTRIES = StructType([*APPLICANTS.fields, *(LISTING_PAGES[c] for c in ("fetched_at", "page_key")), StructField("entry_no", IntegerType())])
 
-    The typed rows are written once, so that pages are parsed once for both.
 
-    The earliest fetch is chosen by (fetched_at, page_key, entry_no) with a
-    partial ``min_by`` aggregate per id.
-    """
+def typed_entries(pages: DataFrame) -> DataFrame:
+    """Every entry of the good pages typed for the store, with its fetch; written once, so pages are parsed once."""
     good = pages.where(good_fetch(F.col("http_status")))
     records = conform_records(with_entries(parse_pages(good)))
-    typed = type_records(records.select(*RAW_FIELDS, "fetched_at", "page_key", "entry_no"), keep=["fetched_at", "page_key", "entry_no"]).transform(materialize)
-    ok = typed.where(F.col("reason").isNull())
+    fetch = ["fetched_at", "page_key", "entry_no"]
+    return type_records(records.select(*RAW_FIELDS, *fetch), keep=fetch).transform(materialize)
+
+
+def earliest_entries(entries: DataFrame) -> DataFrame:
+    """One entry per id, from its earliest fetch (fetched_at, page_key, entry_no)."""
     order = F.struct("fetched_at", "page_key", "entry_no")
-    earliest = ok.groupBy("p_id").agg(F.min_by(F.struct(*APPLICANT_COLUMNS), order).alias("r")).select("r.*")
-    return earliest, typed
+    return entries.groupBy("p_id").agg(F.min_by(F.struct(*ADDED_ENTRIES.names), order).alias("r")).select("r.*")
+
+
+def streamed_store(spark: SparkSession, store_path: str, added_path: str) -> DataFrame:
+    """The store's rows and, for each id it lacks, the earliest entry that streams have added."""
+    store = read_store(spark, store_path)
+    if not path_exists(spark, added_path):
+        return store
+    added = earliest_entries(spark.read.schema(ADDED_ENTRIES).parquet(added_path))
+    return store.unionByName(added.join(store.select("p_id"), "p_id", "left_anti").select(*APPLICANT_COLUMNS))
 
 
 def refresh_stream(
     spark: SparkSession,
     landing: str,
     store_path: str,
+    added_path: str,
     quarantine_path: str,
     checkpoint: str,
     file_glob: str = "*.parquet",
@@ -65,9 +78,10 @@ def refresh_stream(
 ) -> DataFrame:
     """Keep the store up to date from listing pages landing in ``landing``.
 
-    Every entry id not yet stored is added once, typed from its earliest good
-    fetch in the micro-batch; entries that fail typing are quarantined.
-    Returns the store after the stream has caught up. Set
+    Each micro-batch writes its entries of ids that are not stored to
+    ``added_path`` and those that fail typing to ``quarantine_path``. Returns
+    ``streamed_store`` after the stream has caught up: every id once, from the
+    earliest good fetch at which it types, in whatever order pages land. Set
     ``max_files_per_trigger`` to bound the size of each micro-batch when a
     large backlog has landed.
     """
@@ -77,13 +91,15 @@ def refresh_stream(
     pages = source.parquet(landing)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        with StoreLock(spark, store_path), stage_scope(spark):
-            earliest, typed = earliest_typed_entries(batch)
+        with stage_scope(spark):
+            typed = typed_entries(batch)
             rejected_records(typed).write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
-            append_keyed(spark, store_path, earliest.select(*APPLICANT_COLUMNS), mode="skip")
+            entries = earliest_entries(typed.where(F.col("reason").isNull())).transform(materialize)
+            stored = lookup_join(read_store(spark, store_path).select("p_id"), entries.select("p_id"), ["p_id"], "left_semi")
+            entries.join(stored, "p_id", "left_anti").write.mode("overwrite").parquet(f"{added_path}/batch_id={batch_id}")
 
     _run(pages.writeStream.foreachBatch(apply_batch), checkpoint, available_now)
-    return read_store(spark, store_path)
+    return streamed_store(spark, store_path, added_path)
 
 
 def stream_standardize_uploads(

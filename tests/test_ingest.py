@@ -243,21 +243,21 @@ def _land(spark, df, landing, name, scratch):
     os.rename(os.path.join(stage, part), os.path.join(landing, f"{name}.parquet"))
 
 
-def test_refresh_stream_resumes_without_loss_or_duplicates(spark, scratch):
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_refresh_stream_gives_one_store_in_any_landing_order(spark, scratch, newest_first):
     folder = tables("odd")
     pages = read_table(spark, folder, "listing_pages")
-    landing, ck, store = f"{scratch}/landing", f"{scratch}/ck", f"{scratch}/store"
-    store_io.create_table(spark, store, "reset", read_table(spark, folder, "applicants"))
+    original = read_table(spark, folder, "applicants")
+    landing, ck, store, added = (f"{scratch}/{name}" for name in ("landing", "ck", "store", "added"))
+    store_io.create_table(spark, store, "reset", original)
     crawls = refreshing._crawl_order(pages)
-    # Land the crawls in fetch order; the stream is stopped and restarted in between.
-    for i, crawl in enumerate(crawls):
+    # The stream is stopped and restarted between crawls.
+    for i, crawl in enumerate(reversed(crawls) if newest_first else crawls):
         _land(spark, pages.where(F.col("crawl_id") == crawl), landing, f"crawl{i}", scratch)
-        streaming.refresh_stream(spark, landing, store, f"{scratch}/q", ck)
-    streaming.refresh_stream(spark, landing, store, f"{scratch}/q", ck)
-    final = store_io.read_store(spark, store)
+        streaming.refresh_stream(spark, landing, store, added, f"{scratch}/q", ck)
+    final = streaming.refresh_stream(spark, landing, store, added, f"{scratch}/q", ck)
     assert final.count() == final.select("p_id").distinct().count()
-    original = read_table(spark, folder, "applicants")
-    earliest, _ = streaming.earliest_typed_entries(pages)
+    earliest = streaming.earliest_entries(streaming.typed_entries(pages).where("reason IS NULL"))
     expected_new = earliest.join(original.select("p_id"), "p_id", "left_anti")
     assert rows_of(final) == rows_of(original.unionByName(expected_new.select(*original.columns)))
 

@@ -11,6 +11,7 @@ character-count upper bound skips the exact computation for most of them.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Mapping
 from difflib import SequenceMatcher
 
 import numpy as np
@@ -38,10 +39,7 @@ _BUCKETS = 128
 
 
 def _count_vectors(strings: list[str]) -> tuple[dict[str, int], np.ndarray, np.ndarray]:
-    index: dict[str, int] = {}
-    for s in strings:
-        if s not in index:
-            index[s] = len(index)
+    index = {s: i for i, s in enumerate(dict.fromkeys(strings))}
     counts = np.zeros((len(index), _BUCKETS), dtype=np.int32)
     lengths = np.zeros(len(index), dtype=np.int64)
     for s, i in index.items():
@@ -87,3 +85,42 @@ def _score_udf(candidate: pd.Series, name: pd.Series, cutoff: pd.Series) -> pd.S
 def score_at_least(candidate: Column, name: Column, cutoff: Column) -> Column:
     """The similarity of ``candidate`` to ``name`` if it reaches ``cutoff``, else NULL."""
     return _score_udf(candidate, name, cutoff)
+
+
+def nearest_names(
+    vocabulary: Mapping[str, list[str]], cutoffs: Mapping[str, float]
+) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """For batches of (kind, name): the most similar vocabulary name that reaches the kind's cutoff.
+
+    ``vocabulary`` holds the distinct names of each kind. They are scored from
+    the largest character-count bound down, until no bound reaches the best
+    score. Ties go to the name greater in code-point order.
+    """
+
+    def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ordered = {kind: sorted(names, key=len) for kind, names in vocabulary.items()}
+        known = {kind: _count_vectors(names)[1:] for kind, names in ordered.items()}
+        matcher = SequenceMatcher(None, autojunk=False)
+
+        def nearest(kind: str, name: str) -> tuple[float | None, str | None]:
+            counts, lengths = known[kind]
+            _, [own], [length] = _count_vectors([name])
+            cutoff = cutoffs[kind]
+            reach = (2 - cutoff) / cutoff
+            first, last = np.searchsorted(lengths, [length / reach - 1, length * reach + 1])
+            bounds = 2.0 * np.minimum(counts[first:last], own).sum(axis=1) / (lengths[first:last] + length)
+            best = (cutoff, "")
+            matcher.set_seq2(name)
+            for i in np.argsort(-bounds):
+                if bounds[i] < best[0]:
+                    break
+                candidate = ordered[kind][first + i]
+                matcher.set_seq1(candidate)
+                best = max(best, (matcher.ratio(), candidate))
+            return best if best[1] else (None, None)
+
+        for batch in batches:
+            found = [nearest(kind, name) if kind in known else (None, None) for kind, name in zip(batch["kind"], batch["name"])]
+            yield batch[["kind", "name"]].assign(match=[m for _, m in found], score=pd.Series([s for s, _ in found], batch.index, "float64"))
+
+    return match

@@ -12,9 +12,9 @@ Resolution of one spelling:
 * otherwise the most similar vocabulary name at or above a cutoff
   (Ratcliff/Obershelp). Candidates are restricted to the lengths that can
   reach the cutoff at all (``2*min(len)/(sum of lengths) >= cutoff`` bounds
-  the score), which turns the search into an equi-join on candidate length
-  against the broadcast vocabulary; the pairs are scored in Arrow batches and
-  the best candidate per spelling is a partial ``max`` aggregate.
+  the score). Tasks hold a vocabulary of bounded size and look spellings up in
+  it; a larger one is an equi-join on candidate length, whose pairs are scored
+  in Arrow batches, with a partial ``max`` aggregate per spelling.
 
 Model replies (one per distinct request text) are parsed with Spark's JSON
 functions; an unusable reply falls back to the rule split of the text.
@@ -27,7 +27,7 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from admitlake.functions.similarity import score_at_least
+from admitlake.functions.similarity import nearest_names, score_at_least
 from admitlake.functions.text import (
     is_json,
     PROGRAM_FIXES,
@@ -41,7 +41,7 @@ from admitlake.functions.text import (
     strip_ws,
     titlecase_cased,
 )
-from admitlake.session import lookup_join, materialize, path_exists
+from admitlake.session import lookup_join, materialize, path_exists, table_bytes
 from admitlake.sources.vocabulary import SCAN_VOCABULARY_SQL
 
 # Similarity cutoffs of the fuzzy vocabulary match, by kind of name.
@@ -49,6 +49,9 @@ PROGRAM_CUTOFF = 0.84
 UNIVERSITY_CUTOFF = 0.86
 CUTOFFS = {"program": PROGRAM_CUTOFF, "university": UNIVERSITY_CUTOFF}
 
+# Bytes of a vocabulary that is sent whole to the tasks of a similarity search.
+SHARED_VOCABULARY_BYTES = 4 << 20
+
 KIND_EXACT = "exact"
 KIND_FUZZY = "fuzzy"
 KIND_NONE = "none"
@@ -120,19 +123,30 @@ def _vocabulary_side(vocab: DataFrame) -> DataFrame:
 
 
 def match_fuzzy(
-    names: DataFrame, vocab: DataFrame, cutoffs: dict[str, float] = CUTOFFS, partitions: int | None = None
+    names: DataFrame,
+    vocab: DataFrame,
+    cutoffs: dict[str, float] = CUTOFFS,
+    partitions: int | None = None,
+    shared_bytes: int = SHARED_VOCABULARY_BYTES,
 ) -> DataFrame:
     """For each (kind, name) the most similar vocabulary name at or above the cutoff.
 
     Returns (kind, name, match, score); match and score are NULL when no
     candidate reaches the cutoff. Ties go to the candidate greater in
-    code-point order. Every candidate that can reach the cutoff is scored;
-    none is capped or sampled.
+    code-point order. Every candidate that can reach the cutoff counts; none
+    is capped or sampled.
+
+    A vocabulary of at most ``shared_bytes`` is sent to every task, which
+    looks up one spelling at a time. A larger one is joined on the candidates'
+    length, and every pair is scored.
     """
     spark = names.sparkSession
     n_parts = partitions or 4 * max(spark.sparkContext.defaultParallelism, 8)
     keys = names.select("kind", "name").where(F.col("name") != "").distinct()
     keys = keys.repartition(n_parts, "kind", "name")
+    if table_bytes(vocab) <= shared_bytes:
+        shared = {r["vocab"]: r["names"] for r in vocab.groupBy("vocab").agg(F.collect_set("name").alias("names")).collect()}
+        return keys.mapInPandas(nearest_names(shared, cutoffs), "kind string, name string, match string, score double")
     cut = _cutoff_of(F.col("kind"), cutoffs)
     length = F.length("name")
     lo = F.greatest(F.ceil(cut * length / (F.lit(2.0) - cut)) - 1, F.lit(1)).cast("int")

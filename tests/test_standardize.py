@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from table_helpers import tables
+from table_helpers import rows_of, tables
 
 from admitlake.functions.text import strip_ws, titlecase_ascii, titlecase_cased
 from admitlake.operators import standardize as S
@@ -77,16 +77,24 @@ def test_match_fuzzy_equals_difflib(spark, vocab_lists):
         assert match == (expected[0] if expected else None), (kind, name)
 
 
-def test_fuzzy_tie_goes_to_greater_candidate_and_cutoff_is_inclusive(spark):
+@pytest.mark.parametrize("shared_bytes", [0, 1 << 20])
+def test_fuzzy_tie_goes_to_greater_candidate_and_cutoff_is_inclusive(spark, shared_bytes):
     vocab = spark.createDataFrame(
         [("university", "abcd"), ("university", "abce"), ("university", "zzzzzzz")], "vocab string, name string"
     )
     names = spark.createDataFrame([("university", "abcx"), ("university", "q")], "kind string, name string")
-    got = {r.name: (r.match, r.score) for r in S.match_fuzzy(names, vocab, {"university": 0.75}).collect()}
+    got = {r.name: (r.match, r.score) for r in S.match_fuzzy(names, vocab, {"university": 0.75}, shared_bytes=shared_bytes).collect()}
     assert got["abcx"] == ("abce", 0.75)
     assert got["q"] == (None, None)
 
 
+def test_joined_vocabulary_gives_the_same_matches_as_a_shared_one(spark):
+    vocab = N.vocabulary(spark, tables("odd"))
+    names = N.match_exact_job(spark, tables("odd")).where("NOT matched").select("kind", "name")
+    shared, joined = (rows_of(S.match_fuzzy(names, vocab, shared_bytes=b)) for b in (1 << 30, 0))
+    assert shared == joined and any(match for _, _, match, _ in shared)
+
+
 def test_parse_model_reply_cases(spark):
     # Replies made up for the test, with the program, university and whether the text's own split is used.
     cases = [

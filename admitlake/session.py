@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 # Bytes of a lookup side that may be broadcast to every executor.
 BROADCAST_BYTES = 64 << 20
 
+# Whether Spark removes a query's shuffle files when the query ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from the session settings.
@@ -125,11 +128,17 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
 
     This cuts the lineage like a reliable checkpoint but computes the plan in
     a single pass (an RDD checkpoint runs it once more to write), and the
-    table survives the loss of any executor.
+    table survives the loss of any executor. The shuffle files behind it are
+    removed once it is written.
     """
     spark = df.sparkSession
     path = f"{shared_root(spark)}/admitlake/tables/{name}-{uuid.uuid4().hex[:16]}"
-    df.write.mode("errorifexists").parquet(path)
+    cleaned_before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.mode("errorifexists").parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, cleaned_before)
     if _SCOPES:
         _SCOPES[-1].append(path)
     return spark.read.schema(df.schema).parquet(path)

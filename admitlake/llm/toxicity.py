@@ -1,7 +1,7 @@
 """Toxic passages as maximum-scoring segments.
 
 Every word has a score, the log-odds of meeting it in toxic rather than clean
-text, under a Dirichlet prior that holds both texts' words. Word beginnings
+text. Word beginnings
 have scores too, so that forms of a word not seen before get that of their
 stem. Words whose log-odds are not clearly positive share one slightly
 negative score. One linear pass over a text finds all maximal segments, the passages whose total
@@ -13,9 +13,10 @@ Lambda follows from the word scores, K from clean documents. A text's
 evidence adds up how far its significant passages exceed that expectation,
 and a logistic curve turns it into a probability.
 
-The model is fitted on a sample of about ``SAMPLE_ROWS`` labelled documents,
-half for the word scores and half for the calibration, so what is sent to the
-tasks does not grow with the corpus. Scoring is a scan without a shuffle.
+Words are counted in all labelled documents. The calibration uses about
+``SAMPLE_ROWS`` of them, each scanned with word scores from the other folds, so
+that no document is judged by its own label. What is sent to the tasks grows
+with the number of clearly toxic words only. Scoring is a scan without a shuffle.
 Only the text is used. Null and empty texts have no passages and get the
 lowest score. Without labels of both kinds nothing is toxic.
 """
@@ -34,10 +35,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from admitlake.llm.tables import read_corpus, remainder, uniform
-from admitlake.session import materialize
+from admitlake.session import lookup_join, materialize
 
-SAMPLE_ROWS = 20_000
-# How clear a word's score must be; the value that suits the calibration half best is kept.
+SAMPLE_ROWS = 10_000
+FOLDS = 4
+# How clear a word's score must be; the value that suits the calibration best is kept.
 MIN_Z = (4.0, 7.0, 10.0)
 STEM_BYTES = (9, 8, 7, 6, 5, 4, 3)
 MAX_EXPECTED = 0.05
@@ -140,78 +142,112 @@ def passages(text: Column, model: ToxicityModel) -> Column:
 
 
 def token_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Toxic and clean texts that use each token, a few hundred texts at a time; the empty token counts all different words."""
+    """Texts of each fold and label that use each token, some hundred texts at a time; the empty token counts all different words."""
+    beginnings: dict[bytes, tuple[bytes, ...]] = {}
     for batch in batches:
-        for start in range(0, len(batch), 300):
-            part = batch.iloc[start:start + 300]
-            counts = {1: Counter(), 0: Counter()}
-            for text, toxic in zip(part["text"], part["toxic"]):
+        for start in range(0, len(batch), 1000):
+            part = batch.iloc[start:start + 1000]
+            counts: dict[tuple[int, bool], Counter] = {}
+            beginnings.clear()
+            for text, toxic, fold in zip(part["text"], part["toxic"], part["fold"]):
                 words = set(split_words(text))
-                counts[int(toxic == 1)].update(set(tokens(words)))
-                counts[int(toxic == 1)][b""] += len(words)
-            keys = list(counts[0] | counts[1])
-            yield pd.DataFrame({"token": keys, "toxic": [counts[1][k] for k in keys], "clean": [counts[0][k] for k in keys]})
+                for word in words:
+                    if word not in beginnings:
+                        beginnings[word] = tuple(tokens([word]))
+                count = counts.setdefault((fold, toxic == 1), Counter())
+                count.update(set().union(*map(beginnings.__getitem__, words)))
+                count[b""] += len(words)
+            for (fold, toxic), count in counts.items():
+                yield pd.DataFrame({"token": list(count), "fold": fold, "toxic": toxic, "n": list(count.values())})
 
 
-def word_scores(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int) -> tuple[np.ndarray, np.ndarray]:
-    """Log-odds of words under a Dirichlet prior as large as the toxic text, and their z-scores."""
-    prior = (toxic + clean) * n_toxic / (n_toxic + n_clean)
-    odds = np.log((toxic + prior) / (2 * n_toxic - toxic - prior)) - np.log((clean + prior) / (n_clean + n_toxic - clean - prior))
-    return odds, odds / np.sqrt(1 / (toxic + prior) + 1 / (clean + prior))
+def clearness(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int) -> np.ndarray:
+    """How clearly words are more frequent in toxic text: the signed root of the likelihood ratio, a z-score.
+
+    It holds for small counts too, so a word that clean text never uses is clear after a few uses.
+    """
+    share = n_toxic / (n_toxic + n_clean)
+    part = lambda count, expected: count * np.log(np.where(count > 0, count, 1) / np.where(count > 0, expected, 1))
+    ratio = part(toxic, (toxic + clean) * share) + part(clean, (toxic + clean) * (1 - share))
+    return np.sign(toxic * n_clean - clean * n_toxic) * np.sqrt(2 * np.maximum(ratio, 0))
 
 
 def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
     """Fit the model on documents (doc_id, text) and labels (doc_id, toxic)."""
-    known = labels.where("toxic is not null and doc_id is not null")
+    known = labels.where("toxic is not null and doc_id is not null").select("doc_id", "toxic")
     share = min(1.0, sample_rows / max(known.count(), 1))
-    draw = uniform(17, F.col("doc_id"))
-    sample = F.broadcast(known.where(draw < share).select("doc_id", "toxic", (draw < share / 2).alias("learn")))  # bounded by sample_rows
-    labelled = docs.select("doc_id", "text").join(sample, "doc_id")
-    model = ToxicityModel()
-
-    counts = materialize(labelled.where("learn").select("text", "toxic").mapInPandas(token_counts, "token binary, toxic long, clean long")
-                         .groupBy("token").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")), "token-counts")
-    n_toxic, n_clean = counts.where(F.length("token") == 0).select("toxic", "clean").first() or (0, 0)
-    if not n_toxic or not n_clean:
-        return model
-    # A token that is no more frequent in toxic text cannot score, and a few uses give no clear score.
-    found = counts.where((F.length("token") > 0) & (F.col("toxic") > 4) & (F.col("toxic") * n_clean > F.col("clean") * n_toxic)).toPandas()
-    odds, z = word_scores(found["toxic"].to_numpy(float), found["clean"].to_numpy(float), n_toxic, n_clean)
-    tries = [calibrated(word_model(found.assign(odds=odds)[z >= least], n_toxic, n_clean), labelled.where("not learn"))
-             for least in MIN_Z if (z >= least).any()]
-    return min(tries, key=lambda t: t[0])[1] if tries else model
-
-
-def word_model(found: pd.DataFrame, n_toxic: int, n_clean: int) -> ToxicityModel:
-    """A model with the given tokens' scores and the lambda that follows from them."""
-    words = found[[not bytes(t).endswith(STEM) for t in found["token"]]]
-    in_toxic = (words["toxic"].sum() + 0.5) / (n_toxic + 1)
-    in_clean = (words["clean"].to_numpy() + 0.5) / (n_clean + 1)
-    other = min(-1e-4, math.log((1 - in_toxic) / (1 - min(in_clean.sum(), 0.999))))
-    scores = {bytes(w): float(s) for w, s in zip(found["token"], found["odds"])}
-    return ToxicityModel(scores, other, decay(in_clean, words["odds"].to_numpy(), other))
-
-
-def calibrated(model: ToxicityModel, labelled: DataFrame) -> tuple[float, ToxicityModel]:
-    """Fit K and the logistic curve to labelled texts; also the logarithmic loss."""
+    fold = F.floor(uniform(17, F.col("doc_id")) * FOLDS).cast("int").alias("fold")
+    texts = docs.select("doc_id", "text")
+    labelled = lookup_join(texts, known, ["doc_id"], "inner").select("text", "toxic", fold)
+
+    sums = [F.sum(F.when((F.col("fold") == f) & (F.col("toxic") == toxic), F.col("n")).otherwise(0)).alias(f"{kind}{f}")
+            for kind, toxic in (("toxic", True), ("clean", False)) for f in range(FOLDS)]
+    counts = materialize(labelled.mapInPandas(token_counts, "token binary, fold int, toxic boolean, n long").groupBy("token").agg(*sums), "token-counts")
+    totals = np.array((counts.where(F.length("token") == 0).drop("token").first() or [0] * 2 * FOLDS), np.int64).reshape(2, FOLDS)
+    if not totals.sum(1).all():
+        return ToxicityModel()
+
+    def clear(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            toxic, clean = batch.iloc[:, 1:].to_numpy(float).reshape(-1, 2, FOLDS).sum(2).T
+            # What a single text uses says nothing about others.
+            yield batch[(toxic > 1) & (clearness(toxic, clean, *totals.sum(1)) >= min(MIN_Z))]
+
+    found = counts.where(F.length("token") > 0).mapInPandas(clear, counts.schema).toPandas()
+    uses = found.iloc[:, 1:].to_numpy(float).reshape(-1, 2, FOLDS)
+    held = F.broadcast(known.where(uniform(18, F.col("doc_id")) < share))  # bounded by sample_rows
+    levels = [[word_model(found["token"], uses.sum(2) - uses[:, :, f], totals.sum(1) - totals[:, f], least) for f in range(FOLDS)] for least in MIN_Z]
+    tries = calibrated(levels, [word_model(found["token"], uses.sum(2), totals.sum(1), least) for least in MIN_Z],
+                       texts.join(held, "doc_id").select("text", "toxic", fold))
+    return min(tries, key=lambda t: t[0])[1]
+
+
+def word_model(tokens: pd.Series, uses: np.ndarray, totals: np.ndarray, least: float) -> ToxicityModel:
+    """A model with the scores of tokens at least so clear, and the lambda that follows from them.
+
+    ``uses`` has for each token the toxic and the clean texts that use it, ``totals`` the sums over all tokens.
+    """
+    if not totals.all():
+        return ToxicityModel()
+    kept = (uses[:, 0] > 1) & (clearness(uses[:, 0], uses[:, 1], *totals) >= least)
+    names = [bytes(t) for t in tokens[kept]]
+    chance = (uses[kept] + 0.5) / (totals + 1)
+    odds = np.log(chance[:, 0] / chance[:, 1])
+    whole = np.array([not t.endswith(STEM) for t in names], bool)
+    in_toxic, in_clean = np.minimum(chance[whole].sum(0), 0.999)
+    other = min(-1e-4, math.log((1 - in_toxic) / (1 - in_clean)))
+    return ToxicityModel(dict(zip(names, odds.tolist())), other, decay(chance[whole, 1], odds[whole], other))
+
+
+def calibrated(levels: list[list[ToxicityModel]], models: list[ToxicityModel], labelled: DataFrame) -> list[tuple[float, ToxicityModel]]:
+    """Fit K and the logistic curve of each model to labelled texts (text, toxic, fold); also the logarithmic loss.
+
+    ``levels`` has for each model those that scan the texts, one for each fold, made without its texts.
+    """
 
     def scanned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             words = [split_words(t) for t in batch["text"]]
-            found = [[s for *_, s in segments(w, model.scores, model.other)] for w in words]
-            yield pd.DataFrame({"toxic": batch["toxic"], "words": [len(w) for w in words], "found": found})
+            found = [[[s for *_, s in segments(w, folds[f].scores, folds[f].other)] for folds in levels] for w, f in zip(words, batch["fold"])]
+            yield pd.DataFrame({"toxic": batch["toxic"], "fold": batch["fold"], "words": [len(w) for w in words], "found": found})
 
-    held = labelled.select("text", "toxic").mapInPandas(scanned, "toxic int, words long, found array<double>").toPandas()  # half the sample
+    held = labelled.mapInPandas(scanned, "toxic int, fold int, words long, found array<array<double>>").toPandas()
     toxic = (held["toxic"] == 1).to_numpy(float)
     if not 0 < toxic.sum() < len(toxic):
-        return math.inf, model
-    clean = held[toxic == 0]
-    best = np.array([max(f, default=0.0) for f in clean["found"]])
-    model.rate = len(clean) / float((clean["words"].clip(lower=1) * np.exp(-model.decay * best)).sum())
-    evidence = np.array([model.evidence(n, [(0, 0, s) for s in f]) for n, f in zip(held["words"], held["found"])])
-    model.slope, model.offset = logistic(evidence, toxic)
-    chance = np.clip([model.probability(e) for e in evidence], 1e-9, 1 - 1e-9)
-    return float(-np.log(np.where(toxic == 1, chance, 1 - chance)).mean()), model
+        return [(math.inf, model) for model in models]
+    tries = []
+    for i, (folds, model) in enumerate(zip(levels, models)):
+        own = [folds[f] for f in held["fold"]]
+        found = [row[i] for row in held["found"]]
+        chance = np.array([max(n, 1) * math.exp(-m.decay * max(f, default=0.0)) for m, n, f in zip(own, held["words"], found)])
+        model.rate = float((toxic == 0).sum() / chance[toxic == 0].sum())
+        for fold in folds:
+            fold.rate = model.rate
+        evidence = np.array([m.evidence(n, [(0, 0, s) for s in f]) for m, n, f in zip(own, held["words"], found)])
+        model.slope, model.offset = logistic(evidence, toxic)
+        guess = np.clip([model.probability(e) for e in evidence], 1e-9, 1 - 1e-9)
+        tries.append((float(-np.log(np.where(toxic == 1, guess, 1 - guess)).mean()), model))
+    return tries
 
 
 def decay(chance: np.ndarray, scores: np.ndarray, other: float) -> float:

@@ -157,6 +157,24 @@ def test_toxicity_recognises_held_out_texts(spark):
     assert toxicity.fit(docs.limit(0), docs.limit(0).select("doc_id", "toxic")).scores == {}
 
 
+def test_toxic_words_count_where_toxic_labels_are_rare(spark):
+    # Words and labels made up for the test: 1 text in 100 is toxic, and clean texts never use its words.
+    import random
+
+    draw = random.Random(3)
+    rows = []
+    for i in range(3000):
+        words = draw.choices([f"word{j}" for j in range(300)], k=60)
+        if i % 100 == 0:
+            words[10:30:5] = draw.sample(["vile", "rotten", "foul", "nasty", "wretched", "hateful"], k=4)
+        rows.append((i, " ".join(words), int(i % 100 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(docs, docs.where("doc_id % 200 < 150 and doc_id < 2900").select("doc_id", "toxic"))
+    assert {b"vile", b"rotten", b"foul", b"nasty", b"wretched", b"hateful"} <= set(model.scores)
+    found = toxicity.with_toxicity(docs, model).where("toxicity.score >= 0.7").collect()
+    assert sum(r.toxic for r in found) == len(found) >= 27
+
+
 def test_url_rules_and_terms(spark):
     # Urls made up for the test.
     expected = {

@@ -162,6 +162,11 @@ def occurring_twice(window: int, gram: int):
     return judge
 
 
+def byte_windows(window: int):
+    """The windows of a piece, in order."""
+    return lambda piece: [piece[a:a + window] for a in range(len(piece) - window + 1)]
+
+
 def _cleaned(docs: DataFrame, window: int, gram: int, column: str, kind: DataType, value) -> DataFrame:
     def finish(table: pa.Table, own: pd.DataFrame) -> dict[str, pa.Array]:
         docs = [(t or "").encode() for t in table["text"].to_pylist()]
@@ -181,7 +186,7 @@ def _cleaned(docs: DataFrame, window: int, gram: int, column: str, kind: DataTyp
 
     chunks = chunked(docs)
     pieces = repeated_pieces(chunks, byte_units(window, gram), window)
-    return judged_chunks(chunks, pieces, occurring_twice(window, gram), finish,
+    return judged_chunks(chunks, pieces, occurring_twice(window, gram), byte_windows(window), False, finish,
                          with_results(docs, ["n_bytes", "n_removed", "n_spans"], column, kind))
 
 

@@ -46,14 +46,25 @@ def word_units(window: int, gram: int):
     return units_of
 
 
+def word_windows(window: int):
+    """The windows of a piece, in order."""
+
+    def windows_of(piece: bytes) -> list[bytes]:
+        ends = [0, *accumulate(len(word) + 1 for word in piece.split())]
+        return [piece[a:b - 1] for a, b in zip(ends, ends[window:])]
+
+    return windows_of
+
+
 def seen_before(window: int):
     """For each piece the windows of its first occurrence that also start earlier."""
 
+    windows_of = word_windows(window)
+
     def judge(group: pd.DataFrame) -> list[np.ndarray]:
         windows = []
         for i, (piece, doc, start) in enumerate(zip(group["piece"], group["first_doc"], group["first_start"])):
-            ends = [0, *accumulate(len(word) + 1 for word in piece.split())]
-            windows += [(piece[a:b - 1], doc, start + o, i, o) for o, (a, b) in enumerate(zip(ends, ends[window:]))]
+            windows += [(text, doc, start + o, i, o) for o, text in enumerate(windows_of(piece))]
         windows.sort()
         marks: list[list[int]] = [[] for _ in range(len(group))]
         first = (None, None, None)
@@ -99,7 +110,7 @@ def _cleaned(docs: DataFrame, window: int, gram: int, column: str, value) -> Dat
     units = word_units(window, gram)
     chunks = chunked(docs)
     pieces = repeated_pieces(chunks, units, window)
-    return judged_chunks(chunks, pieces, seen_before(window), finish,
+    return judged_chunks(chunks, pieces, seen_before(window), word_windows(window), True, finish,
                          with_results(docs, ["n_words", "n_removed"], column, StringType()))
 
 

@@ -10,6 +10,10 @@ always travel under the same minimiser.
 2. The other runs leave as pieces. Equal pieces become one before they meet
    the different ones with the same minimiser, so copies cost one row per task.
 3. There a judge marks windows, and each chunk gets the marks of its pieces.
+4. A frequent phrase shorter than a window has other neighbours in each
+   document, so its minimiser may gather very many different pieces. Their
+   windows are dealt by a hash of the whole window instead, so that equal ones
+   still meet, and no task holds the group.
 """
 
 from __future__ import annotations
@@ -30,6 +34,10 @@ from admitlake.session import materialize
 
 PIECES = ("chunk long, gram long, digest binary, piece binary, copies long, first_doc long, first_start long, places binary, n_windows long")
 FIRST_ID = -(1 << 63)  # stands for a null id
+MARKS = "digest binary, copies long, first_doc long, first_start long, marks binary"
+
+# Bytes of different pieces with one minimiser that a judge may see together.
+LARGEST_GROUP = 1 << 22
 
 
 @dataclass
@@ -102,7 +110,41 @@ def repeated_pieces(chunks: DataFrame, units_of: Callable[[pa.Table], Units], wi
     return materialize(chunks.groupBy("chunk").cogroup(totals.groupBy("chunk")).applyInPandas(leave, PIECES), "pieces")
 
 
+def dealt_marks(different: DataFrame, windows_of: Callable[[bytes], list[bytes]], later_only: bool) -> DataFrame:
+    """The marks of different pieces, by comparing hashes of all their windows.
+
+    Marks every window that occurs again or, with ``later_only``, those that also start earlier.
+    """
+
+    def dealt(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), 500):
+                part = batch.iloc[start:start + 500]
+                windows = [windows_of(piece) for piece in part["piece"]]
+                sizes = np.fromiter(map(len, windows), np.int64, len(windows))
+                offset = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+                hashes = np.frombuffer(b"".join(xxhash.xxh128_digest(w) for own in windows for w in own), np.int64).reshape(-1, 2)
+                rows = part[["digest", "copies", "first_doc", "first_start"]].iloc[np.repeat(np.arange(len(part)), sizes)]
+                yield pd.DataFrame({"high": hashes[:, 0], "low": hashes[:, 1], "digest": rows["digest"].to_numpy(), "offset": offset, "copies": rows["copies"].to_numpy(),
+                                    "doc": rows["first_doc"].to_numpy(), "start": rows["first_start"].to_numpy() + offset})
+
+    windows = different.select("digest", "piece", "copies", "first_doc", "first_start").mapInPandas(
+        dealt, "high long, low long, digest binary, offset int, copies long, doc long, start long")
+    place = F.struct("doc", "start")
+    again = windows.groupBy("high", "low").agg(F.sum("copies").alias("n"), F.min(place).alias("first")).where("n > 1").drop("n")
+    found = windows.drop("copies").join(again, ["high", "low"]).where((place != F.col("first")) if later_only else F.lit(True))
+    offsets = found.groupBy("digest").agg(F.collect_list("offset").alias("offsets"))
+
+    def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            marks = [b"" if o is None else np.sort(np.asarray(o, np.int32)).tobytes() for o in batch["offsets"]]
+            yield batch.drop(columns="offsets").assign(marks=marks)
+
+    return different.select("digest", "copies", "first_doc", "first_start").join(offsets, "digest", "left").mapInPandas(packed, MARKS)
+
+
 def judged_chunks(chunks: DataFrame, pieces: DataFrame, judge: Callable[[pd.DataFrame], list[np.ndarray]],
+                  windows_of: Callable[[bytes], list[bytes]], later_only: bool,
                   finish: Callable[[pa.Table, pd.DataFrame], dict[str, pa.Array]], result: StructType, group_bytes: int = 1 << 18) -> DataFrame:
     """Let ``judge`` mark windows of the different pieces, and ``finish`` each chunk with the marks of its pieces.
 
@@ -110,12 +152,21 @@ def judged_chunks(chunks: DataFrame, pieces: DataFrame, judge: Callable[[pd.Data
     ``result`` names, those of the documents.
 
     The judge sees all pieces with the same minimiser together, and about
-    ``group_bytes`` of text at a time.
+    ``group_bytes`` of text at a time. Groups beyond ``LARGEST_GROUP`` go to
+    ``dealt_marks``, which needs the windows of a piece and whether only later
+    ones count.
     """
     place = F.struct("first_doc", "first_start")
-    different = pieces.groupBy("gram", "digest").agg(
-        F.min("piece").alias("piece"), F.sum("copies").alias("copies"), F.min(place).alias("first")).select(
-        "gram", "digest", "piece", "copies", "first.first_doc", "first.first_start")
+
+    def different(pieces: DataFrame) -> DataFrame:
+        return pieces.groupBy("gram", "digest").agg(
+            F.min("piece").alias("piece"), F.sum("copies").alias("copies"), F.min(place).alias("first")).select(
+            "gram", "digest", "piece", "copies", "first.first_doc", "first.first_start")
+
+    sizes = pieces.groupBy("gram", "digest").agg(F.min(F.octet_length("piece")).alias("size")).groupBy("gram").agg(F.sum("size").alias("size"))
+    large = materialize(sizes.where(F.col("size") > LARGEST_GROUP).select("gram"), "large-groups")
+    any_large = not large.isEmpty()
+    small = pieces.join(F.broadcast(large), "gram", "left_anti") if any_large else pieces  # one row per LARGEST_GROUP bytes at most
 
     def marked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, size, last = [], 0, None
@@ -139,8 +190,10 @@ def judged_chunks(chunks: DataFrame, pieces: DataFrame, judge: Callable[[pd.Data
         marks = [m.astype(np.int32).tobytes() for m in judge(group)]
         return group[["digest", "copies", "first_doc", "first_start"]].assign(marks=marks)
 
-    marks = materialize(different.repartition("gram").sortWithinPartitions("gram").mapInPandas(
-        marked, "digest binary, copies long, first_doc long, first_start long, marks binary"), "marks")
+    marks = materialize(different(small).repartition("gram").sortWithinPartitions("gram").mapInPandas(marked, MARKS), "marks")
+    if any_large:
+        rest = materialize(different(pieces.join(F.broadcast(large), "gram", "left_semi")), "large-group-pieces")
+        marks = marks.union(materialize(dealt_marks(rest, windows_of, later_only), "large-group-marks"))
     answers = pieces.select("chunk", "digest", "places", "n_windows").join(marks, "digest").drop("digest")
 
     def end(chunk: pa.Table, own: pa.Table) -> pa.Table:

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from admitlake.llm import byte_pairs, language_model, mixing, repeated_bytes, repeated_words, simhash, toxicity, url_filter
+from admitlake.llm import byte_pairs, language_model, mixing, repeated_bytes, repeated_words, repeats, simhash, toxicity, url_filter
 
 
 def rows_with_ids(df, *columns):
@@ -50,6 +50,35 @@ def test_repeated_bytes_equal_brute_force(documents):
     assert rows_with_ids(repeated_bytes.without_repeated_bytes(documents), "n_bytes", "n_removed", "text") == expected
 
 
+@pytest.mark.parametrize("operator, judge, window, earlier_only", [
+    (repeated_words, "seen_before", 20, True), (repeated_bytes, "occurring_twice", 200, False)])
+def test_no_task_holds_all_neighbours_of_a_frequent_line(spark, monkeypatch, operator, judge, window, earlier_only):
+    # Texts made up for the test: a line shorter than a window between random words, some of them copied.
+    most = 20_000
+    draw = np.random.default_rng(8)
+    line = " ".join(f"common{i}" for i in range(15))
+    around = [[" ".join(f"w{n}" for n in draw.integers(0, 10**6, 30)) for _ in range(2)] for _ in range(150)]
+    texts = [f"{a} {line} {b}" for a, b in around]
+    texts += [texts[3], f"new {texts[4]}", f"{around[5][0]} {line} {around[6][1]}", f"{line} {line} {line} end"]
+    original = getattr(operator, judge)
+
+    def bounded(*settings):
+        inner = original(*settings)
+
+        def checked(group):
+            assert group["piece"].map(len).groupby(group["gram"]).sum().max() <= most
+            return inner(group)
+
+        return checked
+
+    monkeypatch.setattr(repeats, "LARGEST_GROUP", most, raising=False)
+    monkeypatch.setattr(operator, judge, bounded)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = [(i, t.encode().split() if earlier_only else t.encode()) for i, t in enumerate(texts)]
+    clean = operator.without_repeats if earlier_only else operator.without_repeated_bytes
+    assert rows_with_ids(clean(docs), "n_removed") == sorted((k, sum(g)) for k, g in repeated(items, window, earlier_only))
+
+
 def test_short_repeats_in_periodic_texts_equal_brute_force(spark):
     draw = np.random.default_rng(5)
     texts = ["ab" * 30, "abc" * 20, "a" * 40, *("".join(draw.choice(list("abcd"), n)) for n in draw.integers(0, 90, 60))]

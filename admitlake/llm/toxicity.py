@@ -11,7 +11,8 @@ In clean text of n words the best segment's score S has an extreme-value
 distribution: K n exp(-lambda S) segments as good are expected by chance.
 Lambda follows from the word scores, K from clean documents. A text's
 evidence adds up how far its significant passages exceed that expectation,
-and a logistic curve turns it into a probability.
+and a logistic curve turns it into a probability. All passages are found, but
+a line that a text repeats is evidence only once.
 
 Words are counted in all labelled documents. The calibration uses about
 ``SAMPLE_ROWS`` of them, each scanned with word scores from the other folds, so
@@ -42,6 +43,8 @@ FOLDS = 4
 # How clear a word's score must be; the value that suits the calibration best is kept.
 MIN_Z = (4.0, 7.0, 10.0)
 STEM_BYTES = (9, 8, 7, 6, 5, 4, 3)
+# So many equal words beside a word show that its line is repeated.
+LINE_WORDS = 3
 MAX_EXPECTED = 0.05
 TOXIC_FROM = 0.7
 
@@ -89,21 +92,33 @@ def tokens(words: Iterable[bytes]) -> Iterator[bytes]:
                 yield word[:n] + STEM
 
 
-def segments(words: list[bytes], scores: Mapping[bytes, float], other: float) -> list[tuple[int, int, float]]:
+def scored_uses(words: list[bytes], scores: Mapping[bytes, float]) -> list[tuple[int, float]]:
+    """Places and scores of all words that have one."""
+    return [(i, score) for i, word in enumerate(words) if (score := scores.get(word) or stem_score(word, scores))]
+
+
+def without_repeated_lines(words: list[bytes], uses: list[tuple[int, float]]) -> list[tuple[int, float]]:
+    """The uses but those that follow or precede the same ``LINE_WORDS`` words as an earlier use of the word."""
+    seen, kept = set(), []
+    for i, score in uses:
+        around = {(side, *part) for side, part in enumerate((words[max(i - LINE_WORDS, 0):i + 1], words[i:i + LINE_WORDS + 1])) if len(part) > LINE_WORDS}
+        if seen.isdisjoint(around):
+            kept.append((i, score))
+        seen |= around
+    return kept
+
+
+def maximal(uses: list[tuple[int, float]], other: float) -> list[tuple[int, int, float]]:
     """All maximal scoring segments (start, stop, score), in linear time.
 
-    A word scores at its first use, so that a repeated line counts once. Only
-    words with a positive score can begin or end a segment. A candidate keeps
-    the sums before and after it and the nearest earlier candidate that starts
-    from a lower sum; a new word joins that one if this makes a better segment.
+    Only words with a positive score can begin or end a segment. A candidate
+    keeps the sums before and after it and the nearest earlier candidate that
+    starts from a lower sum; a new word joins that one if this makes a better
+    segment.
     """
     kept: list[tuple[float, float, int, int, int]] = []  # sum before, sum after, start, stop, earlier candidate
-    total, end, seen = 0.0, 0, set()
-    for i, word in enumerate(words):
-        score = 0.0 if word in seen else scores.get(word) or stem_score(word, scores)
-        if not score:
-            continue
-        seen.add(word)
+    total, end = 0.0, 0
+    for i, score in uses:
         before = total + other * (i - end)
         total, end = before + score, i + 1
         low, start, at = before, i, len(kept) - 1
@@ -119,6 +134,11 @@ def segments(words: list[bytes], scores: Mapping[bytes, float], other: float) ->
     return [(start, stop, after - low) for low, after, start, stop, _ in kept]
 
 
+def segments(words: list[bytes], scores: Mapping[bytes, float], other: float) -> list[tuple[int, int, float]]:
+    """The maximal scoring segments of a text, every use of a word counted."""
+    return maximal(scored_uses(words, scores), other)
+
+
 def split_words(text: str | None) -> list[bytes]:
     return (text or "").encode().lower().split()
 
@@ -132,9 +152,11 @@ def passages(text: Column, model: ToxicityModel) -> Column:
         rows = []
         for text in texts:
             words = split_words(text.as_py())
-            found = segments(words, model.scores, model.other)
+            uses = scored_uses(words, model.scores)
+            found = maximal(uses, model.other)
+            evidence = model.evidence(len(words), maximal(without_repeated_lines(words, uses), model.other))
             least = (math.log(model.rate * max(len(words), 1)) - math.log(MAX_EXPECTED)) / model.decay
-            rows.append({"score": model.probability(model.evidence(len(words), found)),
+            rows.append({"score": model.probability(evidence),
                          "passages": [{"start": a, "stop": b, "score": s} for a, b, s in found if s >= least]})
         return pa.array(rows, kind)
 
@@ -228,7 +250,8 @@ def calibrated(levels: list[list[ToxicityModel]], models: list[ToxicityModel], l
     def scanned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             words = [split_words(t) for t in batch["text"]]
-            found = [[[s for *_, s in segments(w, folds[f].scores, folds[f].other)] for folds in levels] for w, f in zip(words, batch["fold"])]
+            found = [[[s for *_, s in maximal(without_repeated_lines(w, scored_uses(w, folds[f].scores)), folds[f].other)] for folds in levels]
+                     for w, f in zip(words, batch["fold"])]
             yield pd.DataFrame({"toxic": batch["toxic"], "fold": batch["fold"], "words": [len(w) for w in words], "found": found})
 
     held = labelled.mapInPandas(scanned, "toxic int, fold int, words long, found array<array<double>>").toPandas()

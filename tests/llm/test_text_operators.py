@@ -162,11 +162,26 @@ def test_mix_shares_words_by_weight_up_to_the_limit(documents, spark):
 def test_segments_are_maximal():
     scores = {b"bad": 4.0, b"worse": 5.0}
     words = b"x bad x worse x x x x x x x x x x x x bad".split()
-    assert toxicity.segments(words, scores, -0.5) == [(1, 4, 8.5)]
+    assert toxicity.segments(words, scores, -0.5) == [(1, 4, 8.5), (16, 17, 4.0)]
     assert toxicity.segments(b"bad x x x x x x worse".split(), scores, -2.0) == [(0, 1, 4.0), (7, 8, 5.0)]
     assert toxicity.segments([], scores, -1.0) == []
 
 
+def test_later_passages_of_words_used_before_are_evidence(spark):
+    # Words made up for the test: they occur singly and far apart first, then close together.
+    scores = {w: 3.0 for w in (b"vile", b"rotten", b"foul", b"nasty")}
+    model = toxicity.ToxicityModel(scores, other=-0.1, offset=-3.0)
+    filler = " ".join(f"w{i}" for i in range(60))
+    apart = " ".join(f"{w.decode()} {filler}" for w in scores)
+    line = "so vile and rotten they were"
+    texts = [apart, f"{apart} you foul nasty vile rotten thing", f"{line} {filler}", " ".join([line] * 20 + [filler])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    single, dense, once, often = [r.toxicity for r in toxicity.with_toxicity(docs, model).orderBy("doc_id").collect()]
+    assert single.score < 0.5 < toxicity.TOXIC_FROM < dense.score
+    assert [(p.start, p.stop) for p in dense.passages] == [(245, 249)]
+    assert often.score <= once.score + 0.05 and often.passages
+
+
 def test_toxicity_recognises_held_out_texts(spark):
     # Words and labels made up for the test.
     import random

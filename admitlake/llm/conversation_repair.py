@@ -28,7 +28,7 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache, reduce
 from itertools import groupby
 
@@ -77,7 +77,6 @@ def inserted() -> Cells:
     return cells
 
 
-@lru_cache(maxsize=None)
 def turn_cells(mark: str) -> Cells:
     """The cells of one turn, given its mark (see ``marked``)."""
     found = [((p, p), (COSTS["D"], "D")) for p in FOLLOWING]
@@ -96,10 +95,15 @@ def bottom_up(spans: list[Cells]) -> Cells:
     return spans[0]
 
 
-@lru_cache(maxsize=20_000)
-def parsed(marks: str) -> str:
-    """The cells of a block of turns as JSON; conversations share few different sequences of marks."""
-    return json.dumps([[*span, *edits] for span, edits in bottom_up(list(map(turn_cells, marks))).items()])
+def parser() -> Callable[[str], str]:
+    """A function from the marks of a block of turns to its cells as JSON."""
+    of_turn = lru_cache(turn_cells)
+
+    @lru_cache(maxsize=20_000)  # conversations share few different sequences of marks
+    def parse(marks: str) -> str:
+        return json.dumps([[*span, *edits] for span, edits in bottom_up(list(map(of_turn, marks))).items()])
+
+    return parse
 
 
 def initial(role: Column) -> Column:
@@ -163,8 +167,10 @@ def decisions(blocks: DataFrame) -> DataFrame:
     """The edits of each block of ``marked``."""
 
     @F.arrow_udf("string")
-    def cells_of(marks: pa.Array) -> pa.Array:
-        return pa.array([parsed(m.as_py()) for m in marks], pa.string())
+    def cells_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        parse = parser()
+        for marks in batches:
+            yield pa.array([parse(m.as_py()) for m in marks], pa.string())
 
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))

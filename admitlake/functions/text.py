@@ -170,5 +170,5 @@ def is_json(c: Column) -> Column:
     Spark's parser stops after the first value; as the only element of an
     array, the text has to be that value whole.
     """
-    wrapped = F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    wrapped = F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<string>", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     return F.coalesce(F.size(wrapped) == 1, F.lit(False))

@@ -158,7 +158,7 @@ def standardize_uploads(
     there. Returns (payload_id, pos, program, llm_generated_program,
     llm_generated_university).
     """
-    rows = upload_rows_and_elements(payloads)
+    rows = upload_rows_and_elements(payloads).transform(materialize)
     texts = rows.select(F.coalesce(F.col("program"), F.lit("")).alias("t"))
     names = S.names_for_texts(texts, replies, mapping).transform(materialize)
     if text_names_path is not None:

@@ -1,45 +1,61 @@
 """Uploaded JSON documents: a list of rows, or an object with a ``rows`` list.
 
-Each body is parsed by Spark's JSON functions in two steps: the top-level
-array (or the ``rows`` array of an object) is read as raw element texts,
-then each element that is an object is parsed with a fixed row schema.
-Anything else (other shapes, cut-off JSON, non-object elements) yields no
-rows. Each upload is one row of the input table, so uploads spread over
-tasks like any table.
+Each body is parsed once, by Python's JSON parser in Arrow batches, and every
+object of its list becomes a row with its own fields and text. Spark's JSON
+functions cannot do this: they read a text element that holds an object's JSON
+like the object itself. Anything else (other shapes, invalid or cut-off JSON,
+elements that are not objects) yields no rows. Uploads spread over tasks like
+any table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import json
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
-from admitlake.functions.text import is_json
+from admitlake.functions.shipping import ship_by_value
 from admitlake.schemas import UPLOAD_ROW_FIELDS
+from admitlake.session import spread_for_python
+
+ship_by_value(__name__)
+
+# JSON keys (case-sensitive) of the fields that are not spelt like them; the first with a value counts.
+_KEYS = {"us_international": ("US/International",), "gpa": ("gpa", "GPA"), "degree": ("degree", "Degree")}
+
+# Upload rows that are sent to Spark at a time.
+_BATCH_ROWS = 5_000
+
+
+def _reject(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
+
 
-# JSON keys of an upload row (case-sensitive); gpa and degree have a
-# capitalised second spelling that is used when the first is absent.
-_KEYS = {
-    "program": "program",
-    "comments": "comments",
-    "date_added": "date_added",
-    "url": "url",
-    "status": "status",
-    "term": "term",
-    "us_international": "US/International",
-    "university": "university",
-}
-_ALT = {"gpa": ("gpa", "GPA"), "degree": ("degree", "Degree")}
-
-UPLOAD_ROW_JSON = StructType(
-    [StructField(k, StringType(), True) for k in _KEYS.values()]
-    + [StructField(k, StringType(), True) for pair in _ALT.values() for k in pair]
-)
-# The same fields under unique names: JSON keys are matched case-sensitively
-# while parsing, but struct fields are looked up ignoring case, so the parsed
-# struct is cast (by position) to names that differ in more than case.
-_UNIQUE_NAMES = list(_KEYS) + [f"{name}_{i}" for name in _ALT for i in (1, 2)]
-_UPLOAD_ROW_UNIQUE = StructType([StructField(n, StringType(), True) for n in _UNIQUE_NAMES])
+def listed_rows(body: str | None) -> list[tuple[int, dict]]:
+    """The objects of an upload's list with their index in it."""
+    try:
+        document = json.loads(body or "", parse_constant=_reject)
+    except (ValueError, RecursionError):
+        return []
+    elements = document.get("rows") if isinstance(document, dict) else document
+    return [(i, e) for i, e in enumerate(elements) if isinstance(e, dict)] if isinstance(elements, list) else []
+
+
+def _text(value: object) -> str | None:
+    """A field as text: strings as they are, other values as JSON; halves of surrogate pairs become question marks."""
+    if value is None:
+        return None
+    text = value if isinstance(value, str) else json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+    return text if text.isascii() else text.encode("utf-8", "replace").decode()
+
+
+def _fields(row: dict) -> list[str | None]:
+    """The upload fields of a row and its own JSON text."""
+    keys = [_KEYS.get(field, (field,)) for field in UPLOAD_ROW_FIELDS]
+    return [*(_text(next((row[k] for k in options if row.get(k) is not None), None)) for options in keys), _text(row)]
 
 
 def upload_rows_and_elements(payloads: DataFrame, body: str = "body") -> DataFrame:
@@ -47,29 +63,26 @@ def upload_rows_and_elements(payloads: DataFrame, body: str = "body") -> DataFra
 
     ``pos`` is the zero-based index of the record in its body's row list.
     """
-    text = F.regexp_replace(F.col(body), r"^\s+", "")
-
-
-    def elements(kind: DataType) -> Column:
-        as_array = F.from_json(F.col(body), ArrayType(kind))
-        as_object = F.from_json(F.col(body), StructType([StructField("rows", ArrayType(kind), True)]))
-        return F.when(text.startswith("["), as_array).when(text.startswith("{"), as_object["rows"])
-
-    exploded = payloads.where(is_json(F.col(body))).select(
-        "payload_id", elements(VariantType()).alias("typed"), F.posexplode(elements(StringType())).alias("pos", "element"))
-    # A text element that holds an object's JSON reads like the object itself, so its type is checked.
-    is_text = F.coalesce(F.schema_of_variant(F.get("typed", F.col("pos"))) == "STRING", F.lit(False))
-    objects = exploded.where(F.json_object_keys("element").isNotNull() & ~is_text)
-    parsed = objects.select(
-        "payload_id",
-        F.col("pos").cast("int").alias("pos"),
-        "element",
-        F.from_json("element", UPLOAD_ROW_JSON).cast(_UPLOAD_ROW_UNIQUE).alias("r"),
-    )
-    fields = {name: F.col(f"r.{name}") for name in _KEYS}
-    for name in _ALT:
-        fields[name] = F.coalesce(F.col(f"r.{name}_1"), F.col(f"r.{name}_2"))
-    return parsed.select("payload_id", "pos", *[fields[f].alias(f) for f in UPLOAD_ROW_FIELDS], "element")
+    names = ["payload_id", "pos", *UPLOAD_ROW_FIELDS, "element"]
+
+    def as_batch(rows: list[list]) -> pa.RecordBatch:
+        types = [pa.int64(), pa.int32(), *[pa.string()] * (len(names) - 2)]
+        return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], names)
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: list[list] = []
+        for batch in batches:
+            for payload, text in zip(batch["payload_id"].to_pylist(), batch["body"]):
+                for pos, row in listed_rows(text.as_py()):
+                    found.append([payload, pos, *_fields(row)])
+                    if len(found) == _BATCH_ROWS:
+                        yield as_batch(found)
+                        found = []
+        yield as_batch(found)
+
+    schema = "payload_id long, pos int, " + ", ".join(f"{name} string" for name in names[2:])
+    bodies = payloads.select(F.col("payload_id").cast("long"), F.col(body).alias("body"))
+    return spread_for_python(bodies).mapInArrow(unpack, schema)
 
 
 def upload_rows(payloads: DataFrame, body: str = "body") -> DataFrame:

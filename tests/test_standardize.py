@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,7 +13,7 @@ from table_helpers import rows_of, tables
 from admitlake.functions.text import strip_ws, titlecase_ascii, titlecase_cased
 from admitlake.operators import standardize as S
 from admitlake.plans import naming as N
-from admitlake.sources.envelope import upload_rows
+from admitlake.sources.envelope import upload_rows, upload_rows_and_elements
 from admitlake.sources.tables import read_table
 
 TEXT = st.text(alphabet="abcXYZ éÉüÜñøÇαΓ'-/(),.0123\t  ", max_size=30)
@@ -126,6 +128,11 @@ def test_uploads_that_are_not_valid_json_give_no_rows(spark):
         '[{"program": "a"}': [],
         r'["{\"program\": \"text\"}", 3, null, {"program": "d"}]': ["d"],
         '{"data": [{"program": "a"}]}': [],
+        r'["{\"program\": \"text\"}", {"program": "e", "program": "f"}]': ["f"],
+        '[{"program": "a", "gpa": NaN}]': [],
+        '{"rows": {"program": "a"}}': [],
+        "[[" * 50_000: [],
+        r'[{"program": "half \ud83d", "x": 1}, {"program": 3}]': ["half ?", "3"],
     }
     df = spark.createDataFrame(list(enumerate(bodies)), "payload_id long, body string")
     got = {i: [] for i in range(len(bodies))}
@@ -134,6 +141,16 @@ def test_uploads_that_are_not_valid_json_give_no_rows(spark):
     assert list(got.values()) == list(bodies.values())
 
 
+def test_upload_fields_and_their_own_text(spark):
+    # Rows made up for the test: second spellings, nulls, other values and keys that are not known.
+    body = '[1, {"gpa": null, "GPA": "3.5", "Degree": "PhD", "Program": "no", "US/International": "A", "term": [1, "é"], "extra": {"z": 1.50}}]'
+    row = upload_rows_and_elements(spark.createDataFrame([(7, body)], "payload_id long, body string")).first()
+    assert row.asDict() == {
+        "payload_id": 7, "pos": 1, "program": None, "comments": None, "date_added": None, "url": None, "status": None,
+        "term": '[1,"é"]', "us_international": "A", "gpa": "3.5", "degree": "PhD", "university": None, "element": row.element}
+    assert json.loads(row.element) == json.loads(body)[1]
+
+
 def test_batch_infer_asks_once_per_text_with_one_model_per_task(spark):
     from admitlake.functions.chat import MAX_TOKENS, reply_batches
 

@@ -323,35 +323,6 @@ def update_store_with_names_job(spark: SparkSession, folder: str) -> DataFrame:
     return create_table(spark, f"{out}/named", "reset", named)
 
 
-def batch_infer(
-    texts: DataFrame, model_factory=None, model_name: str = "echo", partitions: int | None = None
-) -> DataFrame:
-    """One model reply per distinct program text (NULL as empty).
-
-    Texts are de-duplicated and spread over ``partitions`` tasks before the
-    model runs; each task loads the model once.
-    """
-    from admitlake.functions.chat import echo_model_factory, reply_batches
-
-    factory = model_factory or echo_model_factory
-    spark = texts.sparkSession
-    n = partitions or max(spark.sparkContext.defaultParallelism, 8)
-    distinct_texts = texts.select(F.coalesce(F.col("program_text"), F.lit("")).alias("program_text")).distinct()
-    return distinct_texts.repartition(n, "program_text").mapInPandas(
-        reply_batches(factory, model_name), "program_text string, model string, reply string"
-    )
-
-
-def batch_infer_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Replies for every distinct uploaded program text, persisted as a table.
-
-    No model weights ship with the library, so this job runs the echo
-    stand-in model; pass a real model factory to ``batch_infer`` in use.
-    """
-    texts = upload_rows(read_table(spark, folder, "std_payloads")).select(F.col("program").alias("program_text"))
-    return write_result(spark, batch_infer(texts), "batch_infer")
-
-
 def acceptance_by_university_job(spark: SparkSession, folder: str) -> DataFrame:
     """Acceptance statistics per standardised university over the whole store."""
     from admitlake.operators.analytics import acceptance_by_university

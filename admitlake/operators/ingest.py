@@ -57,12 +57,12 @@ class CrawlSnapshot:
 
 
 def snapshot(pages: DataFrame, base_url: str | None = None) -> CrawlSnapshot:
-    """Parse the latest fetch of every page number once and materialise the result."""
-    parsed = parse_pages(latest_fetches(spread_for_python(pages)), spread=False).transform(materialize)
+    """Parse the latest fetch of every page number once and materialise the result, by crawl."""
+    parsed = parse_pages(latest_fetches(spread_for_python(pages)), spread=False).transform(materialize, "pages", "crawl_id")
     light = parsed.select("crawl_id", "page", "page_key", "http_status", "has_tbody")
     entries = with_entries(parsed)
     records = conform_records(entries) if base_url is None else conform_records(entries, base_url)
-    return CrawlSnapshot(light, records.transform(materialize))
+    return CrawlSnapshot(light, records.transform(materialize, "records", "crawl_id"))
 
 
 def page_facts(snap: CrawlSnapshot, mark: int | None) -> DataFrame:

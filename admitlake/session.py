@@ -123,22 +123,26 @@ def stage_scope(spark: SparkSession) -> Iterator[None]:
             delete_path(spark, path)
 
 
-def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+def materialize(df: DataFrame, name: str = "stage", by: str | None = None) -> DataFrame:
     """Compute ``df`` once into a Parquet table under the shared checkpoint root and read it back.
 
     This cuts the lineage like a reliable checkpoint but computes the plan in
     a single pass (an RDD checkpoint runs it once more to write), and the
     table survives the loss of any executor. The shuffle files behind it are
-    removed once it is written.
+    removed once it is written. With ``by``, each value of that column has its
+    own folder, and reading one value opens no other; large values are spread
+    over tasks.
     """
     spark = df.sparkSession
     path = f"{shared_root(spark)}/admitlake/tables/{name}-{uuid.uuid4().hex[:16]}"
     cleaned_before = spark.conf.get(SHUFFLE_CLEANUP, "false")
     spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
-        df.write.mode("errorifexists").parquet(path)
+        writer = df.write if by is None else df.hint("rebalance", by).write.partitionBy(by)
+        writer.mode("errorifexists").parquet(path)
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, cleaned_before)
     if _SCOPES:
         _SCOPES[-1].append(path)
-    return spark.read.schema(df.schema).parquet(path)
+    written = spark.read.schema(df.schema).parquet(path)
+    return written if by is None else written.select(*df.columns)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 from table_helpers import duck_rows, rows_of, tables
 
 from admitlake.operators import coerce, quality
@@ -191,3 +192,38 @@ def test_lock_of_a_dead_job_is_taken_over(spark, scratch):
     with store_io.StoreLock(spark, path, renew_seconds=0.01):
         assert store_io.StoreLock(spark, path).held_elsewhere()
     assert not store_io.StoreLock(spark, path).held_elsewhere()
+
+
+def _entries(spark, first, n):
+    """Entries made up for the test, with consecutive ids."""
+    return store_io.conform_store_columns(spark.range(first, first + n).select(
+        F.col("id").alias("p_id"), *[F.lit(None).cast(f.dataType).alias(f.name) for f in APPLICANTS.fields[1:]]))
+
+
+def test_batch_joins_the_store_whole_or_not_at_all(spark, scratch, monkeypatch):
+    path = f"{scratch}/store"
+    store_io.create_table(spark, path, "reset", _entries(spark, 0, 10))
+    with monkeypatch.context() as m:
+        m.setattr(store_io, "_commit", lambda *_: (_ for _ in ()).throw(OSError("the job died")))
+        with pytest.raises(OSError):
+            store_io.append_keyed(spark, path, _entries(spark, 10, 5))
+    assert store_io.read_store(spark, path).count() == 10
+    assert store_io.append_keyed(spark, path, _entries(spark, 10, 5)).appended == 5
+    assert sorted(r.p_id for r in store_io.read_store(spark, path).collect()) == list(range(15))
+    store_io.create_table(spark, path, "reset", store_io.read_store(spark, path).where("p_id > 3"))
+    assert store_io.committed_batches(spark, path) == [4]
+    assert store_io.read_store(spark, path).count() == 11
+
+
+def test_key_check_opens_only_files_of_its_range(spark, scratch, monkeypatch):
+    monkeypatch.setattr(store_io, "KEYS_PER_RANGE", 10)
+    path = f"{scratch}/store"
+    store_io.create_table(spark, path, "reset", _entries(spark, 0, 200))
+    store_io.append_keyed(spark, path, _entries(spark, 200, 50))
+    found = store_io.read_store(spark, path, (195, 204))
+    assert sorted(r.p_id for r in found.collect()) == list(range(195, 205))
+    assert len(store_io.read_store(spark, path).inputFiles()) == 25
+    files = {r[0] for r in found.select(F.input_file_name()).collect()}
+    assert len(files) == 2
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(key_range" in plan

@@ -118,62 +118,80 @@ def _year_range(col: str, year: int) -> Column:
     )
 
 
-def statistic_columns(p: ReportParams) -> dict[str, Column]:
-    """Aggregate expressions of all fourteen statistics, by column name."""
-    term = F.col("term") == F.lit(p.term)
+def measured_values(p: ReportParams) -> dict[str, Column]:
+    """For every mean of the report the value that a row adds to it, NULL if none."""
     gpa_pos = F.col("gpa") > 0
-    accepted = F.col("status") == F.lit("Accepted")
+    american = _all(F.col("us_or_international") == F.lit("American"), _eq_opt("term", p.american_term), gpa_pos)
+    accepted = _all(F.col("term") == F.lit(p.term), _eq_opt("status", p.accepted_status), gpa_pos)
+    return {
+        "avg_gpa": F.when(gpa_pos, F.col("gpa")),
+        "avg_gre": F.when(F.col("gre") > 0, F.col("gre")),
+        "avg_gre_v": F.when(F.col("gre_v") > 0, F.col("gre_v")),
+        "avg_gre_aw": F.when(F.col("gre_aw") >= 0, F.col("gre_aw")),
+        "american_gpa": F.when(american, F.col("gpa")),
+        "accepted_gpa": F.when(accepted, F.col("gpa")),
+    }
+
+
+def counted_rows(p: ReportParams) -> dict[str, Column]:
+    """The condition of every count of the report, and of the parts and wholes of its percentages."""
+    term = F.col("term") == F.lit(p.term)
     targets = _all(
         _year_range("date_added", p.year),
         _eq_opt("degree", p.target_degree),
         _eq_opt("status", p.target_status),
     )
     return {
-        "term_count": _count(term),
-        "pct_international": exact_percent(
-            _count(F.col("us_or_international") == F.lit("International")),
-            _count(F.col("us_or_international").isNotNull()),
-        ),
-        "avg_gpa": F.avg(F.when(gpa_pos, F.col("gpa"))),
-        "avg_gre": F.avg(F.when(F.col("gre") > 0, F.col("gre"))),
-        "avg_gre_v": F.avg(F.when(F.col("gre_v") > 0, F.col("gre_v"))),
-        "avg_gre_aw": F.avg(F.when(F.col("gre_aw") >= 0, F.col("gre_aw"))),
-        "american_gpa": F.avg(
-            F.when(
-                _all(
-                    F.col("us_or_international") == F.lit("American"),
-                    _eq_opt("term", p.american_term),
-                    gpa_pos,
-                ),
-                F.col("gpa"),
-            )
-        ),
-        "pct_accepted": exact_percent(_count(term & accepted), _count(term)),
-        "accepted_gpa": F.avg(
-            F.when(_all(term, _eq_opt("status", p.accepted_status), gpa_pos), F.col("gpa"))
-        ),
-        "program_entries": _count(
-            _all(
-                _eq_opt("degree", p.entries_degree),
-                F.col("program").contains(p.program_text),
-                F.col("university").contains(p.entries_university),
-            )
-        ),
-        "target_acceptances": _count(
-            targets
-            & F.col("program").contains(p.program_text)
-            & _any_contains("university", p.target_universities)
+        "term_count": term,
+        "international": F.col("us_or_international") == F.lit("International"),
+        "with_origin": F.col("us_or_international").isNotNull(),
+        "term_accepted": term & (F.col("status") == F.lit("Accepted")),
+        "program_entries": _all(
+            _eq_opt("degree", p.entries_degree),
+            F.col("program").contains(p.program_text),
+            F.col("university").contains(p.entries_university),
         ),
-        "target_acceptances_std": _count(
-            targets
-            & F.col("llm_generated_program").contains(p.program_text)
-            & _any_contains("llm_generated_university", p.target_universities)
-        ),
-        "invalid_gre_aw": _count(F.col("gre_aw") > F.lit(p.gre_aw_max)),
-        "invalid_gre": _count(F.col("gre") > F.lit(p.gre_max)),
+        "target_acceptances": targets
+        & F.col("program").contains(p.program_text)
+        & _any_contains("university", p.target_universities),
+        "target_acceptances_std": targets
+        & F.col("llm_generated_program").contains(p.program_text)
+        & _any_contains("llm_generated_university", p.target_universities),
+        "invalid_gre_aw": F.col("gre_aw") > F.lit(p.gre_aw_max),
+        "invalid_gre": F.col("gre") > F.lit(p.gre_max),
     }
 
 
+# The percentages of the report: part and whole.
+PERCENTAGES = {"pct_international": ("international", "with_origin"), "pct_accepted": ("term_accepted", "term_count")}
+
+
+def statistic_columns(p: ReportParams) -> dict[str, Column]:
+    """Aggregate expressions of all fourteen statistics, by column name."""
+    counts = {name: _count(condition) for name, condition in counted_rows(p).items()}
+    return (
+        counts
+        | {name: F.avg(value) for name, value in measured_values(p).items()}
+        | {name: exact_percent(counts[part], counts[whole]) for name, (part, whole) in PERCENTAGES.items()}
+    )
+
+
+def report_sums(p: ReportParams) -> list[Column]:
+    """Sums and counts that can be added up over parts of the store; ``report_of_sums`` gives the report."""
+    counts = [_count(condition).alias(name) for name, condition in counted_rows(p).items()]
+    values = measured_values(p)
+    return counts + [F.sum(v).alias(f"{n}_sum") for n, v in values.items()] + [F.count(v).alias(f"{n}_n") for n, v in values.items()]
+
+
+def report_of_sums(parts: DataFrame, p: ReportParams) -> DataFrame:
+    """The report from the sums of any number of parts."""
+    total = parts.agg(*[F.sum(c).alias(c) for c in parts.columns])
+    counts = {name: F.coalesce(F.col(name), F.lit(0)) for name in counted_rows(p)}
+    columns = counts | {n: F.when(F.col(f"{n}_n") > 0, F.col(f"{n}_sum") / F.col(f"{n}_n")) for n in measured_values(p)}
+    columns |= {name: exact_percent(counts[part], counts[whole]) for name, (part, whole) in PERCENTAGES.items()}
+    return total.select(*[columns[name].alias(name) for name in REPORT_COLUMNS])
+
+
 def _single(applicants: DataFrame, names: list[str], p: ReportParams) -> DataFrame:
     cols = statistic_columns(p)
     return applicants.agg(*[cols[n].alias(n) for n in names])

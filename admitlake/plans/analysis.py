@@ -7,10 +7,14 @@ the session's shared checkpoint root and return the written table.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from admitlake.operators import analytics, quality
-from admitlake.session import new_work_dir
+from admitlake.session import new_work_dir, path_exists
+from admitlake.sources.store import committed_batches, ensure_not_busy, read_batches
 from admitlake.sources.tables import read_table
 
 
@@ -25,6 +29,29 @@ def write_result(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def stored_report(
+    spark: SparkSession, store_path: str, sums_path: str, params: analytics.ReportParams | None = None
+) -> DataFrame:
+    """The admission report of a store from sums kept for each of its batches.
+
+    Only batches without sums are read, so a report after a refresh reads the
+    refreshed rows alone. Sums are kept under ``sums_path`` for each set of
+    parameters. Refuses to run while a refresh holds the store's lock.
+    """
+    params = params or analytics.ReportParams()
+    ensure_not_busy(spark, store_path)
+    path = f"{sums_path}/{hashlib.sha256(repr(params).encode()).hexdigest()[:16]}"
+    batches = committed_batches(spark, store_path)
+    known = {r["batch"] for r in spark.read.parquet(path).select("batch").collect()} if path_exists(spark, path) else set()
+    missing = [b for b in batches if b not in known]
+    if missing:
+        sums = read_batches(spark, store_path, missing).groupBy("batch").agg(*analytics.report_sums(params))
+        # Batches without rows have sums too, so that they are not read again.
+        spark.createDataFrame([(b,) for b in missing], "batch long").join(sums, "batch", "left").coalesce(1).write.mode("append").parquet(path)
+    kept = spark.read.parquet(path).where(F.col("batch").isin(batches)).dropDuplicates(["batch"]).drop("batch")
+    return analytics.report_of_sums(kept, params)
+
+
 def analysis_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """All fourteen statistics in one row, written to a results table."""
     return write_result(spark, analytics.analysis_report(_applicants(spark, folder)), "analysis_report")

@@ -14,11 +14,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from admitlake.operators import analytics, ingest
+from admitlake.operators import ingest
 from admitlake.operators.coerce import rejected_records, split_unambiguous, type_records
+from admitlake.plans.analysis import stored_report
 from admitlake.schemas import APPLICANT_COLUMNS, RAW_FIELDS
 from admitlake.session import materialize, new_work_dir, path_exists, stage_scope
-from admitlake.sources.store import StoreLock, append_keyed, create_table, high_water_mark, read_store, read_store_for_report
+from admitlake.sources.store import StoreLock, append_keyed, create_table, high_water_mark, read_store
 from admitlake.sources.tables import read_table
 
 
@@ -116,15 +117,11 @@ def _seed_store(spark: SparkSession, folder: str, work: str) -> str:
     return store
 
 
-def refresh_job_with_store(spark: SparkSession, folder: str, crawl_id: int | None = None) -> tuple[DataFrame, str]:
-    work = new_work_dir(spark, "refresh")
-    store = _seed_store(spark, folder, work)
+def refresh_from_earliest_crawl(spark: SparkSession, folder: str, store: str, work: str) -> DataFrame:
+    """Refresh a store from the first crawl; one row (inserted, max_id)."""
     pages = read_table(spark, folder, "listing_pages")
-    if crawl_id is None:
-        crawl_id = _crawl_order(pages)[0]
-    r = refresh(spark, pages, crawl_id, store, f"{work}/quarantine")
-    row = spark.createDataFrame([(r.inserted, r.max_id)], "inserted bigint, max_id bigint")
-    return row, store
+    r = refresh(spark, pages, _crawl_order(pages)[0], store, f"{work}/quarantine")
+    return spark.createDataFrame([(r.inserted, r.max_id)], "inserted bigint, max_id bigint")
 
 
 def _crawl_order(pages: DataFrame) -> list[int]:
@@ -135,18 +132,21 @@ def _crawl_order(pages: DataFrame) -> list[int]:
 
 def refresh_job(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh a copy of the store from the earliest crawl; one row (inserted, max_id)."""
-    return refresh_job_with_store(spark, folder)[0]
+    work = new_work_dir(spark, "refresh")
+    return refresh_from_earliest_crawl(spark, folder, _seed_store(spark, folder, work), work)
 
 
 def refresh_and_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh a copy of the store from the earliest crawl, then report on the updated store.
 
-    The report is computed only after the refresh's single append has
-    committed, within the same job, so it never sees a half-applied refresh.
+    The store has a report before the refresh, whose sums are kept, so the
+    report after it reads only the refreshed rows.
     """
-    row, store = refresh_job_with_store(spark, folder)
-    report = analytics.analysis_report(read_store_for_report(spark, store))
-    return _side_by_side(row, report)
+    work = new_work_dir(spark, "refresh_and_report")
+    store = _seed_store(spark, folder, work)
+    stored_report(spark, store, f"{work}/sums")
+    row = refresh_from_earliest_crawl(spark, folder, store, work)
+    return _side_by_side(row, stored_report(spark, store, f"{work}/sums"))
 
 
 def _side_by_side(left: DataFrame, right: DataFrame) -> DataFrame:

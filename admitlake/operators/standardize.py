@@ -13,8 +13,8 @@ Resolution of one spelling:
   (Ratcliff/Obershelp). Candidates are restricted to the lengths that can
   reach the cutoff at all (``2*min(len)/(sum of lengths) >= cutoff`` bounds
   the score). Tasks hold a vocabulary of bounded size and look spellings up in
-  it; a larger one is an equi-join on candidate length, whose pairs are scored
-  in Arrow batches, with a partial ``max`` aggregate per spelling.
+  it; a larger one is an equi-join on the rarest letter pairs, whose matches are
+  scored in Arrow batches, with a partial ``max`` aggregate per spelling.
 
 Model replies (one per distinct request text) are parsed with Spark's JSON
 functions; an unusable reply falls back to the rule split of the text.
@@ -24,7 +24,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from admitlake.functions.similarity import nearest_names, score_at_least
@@ -116,10 +116,61 @@ def _cutoff_of(kind: Column, cutoffs: dict[str, float]) -> Column:
     return out
 
 
-def _vocabulary_side(vocab: DataFrame) -> DataFrame:
-    return vocab.select(
-        F.col("vocab").alias("kind"), F.col("name").alias("candidate"), F.length("name").alias("cand_len")
-    )
+def _shared_pairs(length: Column, cutoff: Column, other: Column | None = None) -> Column:
+    """How many letter pairs a text shares at least with one of length ``other`` (default: any) that reaches the cutoff.
+
+    Two texts of m and n letters with M matching ones score 2M / (m + n). Each
+    break between matching runs costs a letter that does not match, so there
+    are at most m + n - 2M + 1 runs and at least 3M - (m + n) - 1 shared pairs.
+    The least n that can reach the cutoff gives the bound.
+    """
+    other = cutoff * length / (F.lit(2.0) - cutoff) if other is None else other
+    return F.ceil((cutoff * 1.5 - 1) * (length + other) - 1 - F.lit(1e-6)).cast("int")
+
+
+def _letter_pairs(text: Column) -> Column:
+    """All two neighbouring letters of a text; a repeated pair is numbered."""
+    pairs = F.transform(F.sequence(F.lit(1), F.length(text) - 1), lambda i: F.substring(text, i, F.lit(2)))
+
+    def numbered(own: Column) -> Column:
+        return F.transform(own, lambda p, i: F.concat(p, F.size(F.filter(F.slice(own, F.lit(1), i), lambda q: q == p)).cast("string")))
+
+    # As the element of an array, the pairs are computed once and not for each of them.
+    return F.when(F.length(text) > 1, F.transform(F.array(pairs), numbered)[0]).otherwise(F.array().cast("array<string>"))
+
+
+def _rarest_pairs(texts: DataFrame, counts: DataFrame, cutoffs: dict[str, float]) -> DataFrame:
+    """The rarest letter pairs of each text: as many as it takes for one of them to be shared with any match."""
+    length = F.length("text")
+    needed = F.greatest(_shared_pairs(length, _cutoff_of(F.col("kind"), cutoffs)), F.lit(1))
+    rarity = Window.partitionBy("kind", "text").orderBy(F.coalesce("n", F.lit(0)), "pair")
+    exploded = texts.withColumn("pair", F.explode("pairs"))
+    ranked = exploded.join(counts, ["kind", "pair"], "left").withColumn("rank", F.row_number().over(rarity))
+    return ranked.where(F.col("rank") <= length - needed).select("kind", "pair", "text", "pairs")
+
+
+def similar_candidates(names: DataFrame, candidates: DataFrame, cutoffs: dict[str, float] = CUTOFFS) -> DataFrame:
+    """(kind, name, candidate) pairs that may reach their kind's cutoff; every pair that does is among them.
+
+    Both sides are (kind, text). Texts meet where they share one of their
+    rarest letter pairs, and stay a pair if they share enough of all; those too
+    short for that meet all of similar length.
+    """
+    cut = _cutoff_of(F.col("kind"), cutoffs)
+    paired = [materialize(side.select("kind", "text", _letter_pairs(F.col("text")).alias("pairs")), "letter-pairs") for side in (names, candidates)]
+    counts = materialize(paired[1].select("kind", F.explode("pairs").alias("pair")).groupBy("kind", "pair").agg(F.count("*").alias("n")), "pair-counts")
+    left = _rarest_pairs(paired[0], counts, cutoffs).withColumnsRenamed({"text": "name", "pairs": "name_pairs"})
+    right = _rarest_pairs(paired[1], counts, cutoffs).withColumnRenamed("text", "candidate")
+    a, b = F.length("name"), F.length("candidate")
+    near = 2 * F.least(a, b) >= (cut - 1e-6) * (a + b)
+    enough = F.size(F.array_intersect("name_pairs", "pairs")) >= _shared_pairs(a, cut, b)
+    met = left.join(right, ["kind", "pair"]).where(near & enough).select("kind", "name", "candidate").distinct()
+    short = names.where(_shared_pairs(F.length("text"), cut) < 1).withColumnRenamed("text", "name")
+    length = F.length("name")
+    lo, hi = F.greatest(F.ceil(cut * length / (2 - cut)) - 1, F.lit(1)), F.floor((2 - cut) * length / cut) + 1
+    banded = short.withColumn("size", F.explode(F.sequence(lo.cast("int"), hi.cast("int"))))
+    sized = candidates.select("kind", F.col("text").alias("candidate"), F.length("text").alias("size"))
+    return met.unionByName(banded.join(sized, ["kind", "size"]).select("kind", "name", "candidate")).distinct()
 
 
 def match_fuzzy(
@@ -137,8 +188,8 @@ def match_fuzzy(
     is capped or sampled.
 
     A vocabulary of at most ``shared_bytes`` is sent to every task, which
-    looks up one spelling at a time. A larger one is joined on the candidates'
-    length, and every pair is scored.
+    looks up one spelling at a time. A larger one is joined on letter pairs (see
+    ``similar_candidates``), and every pair that meets is scored.
     """
     spark = names.sparkSession
     n_parts = partitions or 4 * max(spark.sparkContext.defaultParallelism, 8)
@@ -147,12 +198,9 @@ def match_fuzzy(
     if table_bytes(vocab) <= shared_bytes:
         shared = {r["vocab"]: r["names"] for r in vocab.groupBy("vocab").agg(F.collect_set("name").alias("names")).collect()}
         return keys.mapInPandas(nearest_names(shared, cutoffs), "kind string, name string, match string, score double")
-    cut = _cutoff_of(F.col("kind"), cutoffs)
-    length = F.length("name")
-    lo = F.greatest(F.ceil(cut * length / (F.lit(2.0) - cut)) - 1, F.lit(1)).cast("int")
-    hi = (F.floor((F.lit(2.0) - cut) * length / cut) + 1).cast("int")
-    banded = keys.select("kind", "name", cut.alias("cutoff"), F.explode(F.sequence(lo, hi)).alias("cand_len"))
-    pairs = lookup_join(banded, _vocabulary_side(vocab), ["kind", "cand_len"], how="inner")
+    candidates = vocab.select(F.col("vocab").alias("kind"), F.col("name").alias("text")).distinct()
+    pairs = similar_candidates(keys.withColumnRenamed("name", "text"), candidates, cutoffs)
+    pairs = pairs.withColumn("cutoff", _cutoff_of(F.col("kind"), cutoffs))
     # One projection feeds the aggregate, so the scorer runs once per pair;
     # a pair below the cutoff scores NULL and sorts below every real score.
     scored = pairs.select(

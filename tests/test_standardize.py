@@ -214,3 +214,26 @@ def test_name_mapping_is_reused_and_keyed_by_vocabulary(spark, scratch):
     assert spark.read.parquet(mapping.path).count() == 2
     other = S.NameMapping(spark, vocab.where("vocab = 'program'"), f"{scratch}/m")
     assert other.path != mapping.path
+
+
+def test_similar_candidates_hold_every_match_among_few_pairs(spark):
+    """Names made up for the test, each with changed, lost and added letters."""
+    import difflib
+    import random
+
+    draw = random.Random(8)
+    words = ["Applied", "Physics", "Arts", "Science", "of", "Law", "Ökologie", "and", "banana", "Data", "Policy"]
+    names = {" ".join(draw.choices(words, k=draw.choice([1, 2, 3, 4]))) for _ in range(150)} | {"a", "ab", "abc", "aaaa", "aaaaa"}
+    changed = set()
+    for name in sorted(names):
+        letters = list(name)
+        for _ in range(draw.choice([0, 1, 2, 4])):
+            letters[draw.randrange(len(letters))] = draw.choice(["", "x", "aa", " "])
+        changed.add("".join(letters))
+    changed.discard("")
+    sides = [spark.createDataFrame([("program", t) for t in sorted(side)], "kind string, text string") for side in (changed, names)]
+    found = {(r["name"], r["candidate"]) for r in S.similar_candidates(*sides).collect()}
+    matches = {(n, c) for n in changed for c in names if difflib.SequenceMatcher(None, c, n).ratio() >= S.PROGRAM_CUTOFF}
+    assert matches <= found and len(matches) > 100
+    similar_length = sum(2 * min(len(n), len(c)) >= S.PROGRAM_CUTOFF * (len(n) + len(c)) for n in changed for c in names)
+    assert len(found) < similar_length / 3

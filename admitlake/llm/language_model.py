@@ -10,8 +10,8 @@ strength m that spreads the next shorter state's prediction,
 an arc carries log P(w | h) and a failure arc log(m / (count(h) + m)), so a
 word not seen after h costs the failure arc plus what the shorter state gives
 it. Probabilities sum to 1 in each state. At the empty state every known word
-has count / (N + V); V / (N + V) is left for unknown words, which count as one
-type.
+has count / (N + V). What is left, V / (N + V), is shared by as many unknown
+words as there are known ones, so each has 1 / (N + V).
 
 The automaton grows with the corpus, so it is never in one place. Each chunk
 of documents asks for the counts of its own n-grams, builds the part of the
@@ -51,9 +51,17 @@ def mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def document_tokens(text: str | None) -> list[int]:
+class WordHashes(dict):
+    """The hash of each word, computed when it first occurs."""
+
+    def __missing__(self, word: bytes) -> int:
+        found = self[word] = xxhash.xxh64_intdigest(word)
+        return found
+
+
+def document_tokens(text: str | None, hashes: WordHashes) -> list[int]:
     """A start mark, the hashes of the lower-cased words, and the end token."""
-    return [int(START), *map(xxhash.xxh64_intdigest, (text or "").encode().lower().split()), int(END)]
+    return [int(START), *map(hashes.__getitem__, (text or "").encode().lower().split()), int(END)]
 
 
 def ngrams(table: pa.Table, order: int) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
@@ -62,9 +70,10 @@ def ngrams(table: pa.Table, order: int) -> tuple[np.ndarray, list[np.ndarray], n
     A key is 0 where the document has fewer tokens before this one. The last
     result is the row's number of tokens, the start mark included.
     """
-    docs = [document_tokens(t) for t in table["text"].to_pylist()]
+    hashes = WordHashes()
+    docs = [np.array(document_tokens(t, hashes), np.uint64) for t in table["text"].to_pylist()]
     lengths = np.fromiter(map(len, docs), np.int64, len(docs))
-    tokens = np.fromiter((t for d in docs for t in d), np.uint64, int(lengths.sum()))
+    tokens = np.concatenate([np.zeros(0, np.uint64), *docs])
     row = np.repeat(np.arange(len(docs)), lengths)
     place = np.arange(len(tokens)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     keys = [tokens]
@@ -129,22 +138,27 @@ def language_model_scores(docs: DataFrame, held_out: Column, order: int = ORDER,
     def score(chunk: pd.DataFrame, own: pd.DataFrame) -> pd.DataFrame:
         table = unpack(chunk["data"].iloc[0])
         row, keys, lengths = ngrams(table, order)
-        known, chances, counts = [], [], []
+        known, chances, counts, listed = [], [], [], []
         for n, key in enumerate(keys):
-            distinct = np.unique(key[key != 0])
-            at = np.minimum(np.searchsorted(distinct, key), max(len(distinct) - 1, 0))
-            count = np.where(key != 0, totals_of(own, n)[at], 0).astype(np.float64) if len(distinct) else np.zeros(len(key))
+            distinct, first, at = np.unique(key, return_index=True, return_inverse=True)
+            short = len(distinct) > 0 and distinct[0] == 0  # places with fewer tokens before them
+            totals = np.concatenate((np.zeros(int(short)), totals_of(own, n)))
+            count = totals[at]
+            listed.append(first[totals > 0])  # one place for each n-gram of the training text
             if n == 0:
-                chance = np.where(count > 0, count, max(types, 1)) / max(n_train + types, 1)
+                chance = np.where(count > 0, count, 1) / max(n_train + types, 1)
             else:
                 history = np.concatenate(([0.0], counts[-1][:-1]))
                 chance = np.where(count > 0, (count + prior * chances[-1]) / (history + prior), chances[-1] * prior / (history + prior))
             known.append(count > 0), chances.append(chance), counts.append(count)
-        arcs = [dict(zip(keys[n][known[n]].tolist(), np.log(chances[n][known[n]]).tolist())) for n in range(1, order)]
-        fail = [dict(zip(keys[n][known[n]].tolist(), np.log(prior / (counts[n][known[n]] + prior)).tolist())) for n in range(order - 1)]
-        root = dict(zip(keys[0].tolist(), np.log(chances[0]).tolist()))
-        listed, ends = [k.tolist() for k in keys], np.cumsum(lengths)
-        score = [walk(listed[0][e - n:e], [k[e - n:e] for k in listed], arcs, fail, root) / math.log(10) for e, n in zip(ends.tolist(), lengths.tolist())]
+        arcs = [dict(zip(keys[n][at].tolist(), np.log(chances[n][at]).tolist())) for n, at in enumerate(listed) if n]
+        fail = [dict(zip(keys[n][at].tolist(), np.log(prior / (counts[n][at] + prior)).tolist())) for n, at in enumerate(listed[:-1])]
+        words = np.unique(keys[0], return_index=True)[1]
+        root = dict(zip(keys[0][words].tolist(), np.log(chances[0][words]).tolist()))
+        ends, score = np.cumsum(lengths), []
+        for end, n in zip(ends.tolist(), lengths.tolist()):
+            own_keys = [k[end - n:end].tolist() for k in keys]
+            score.append(walk(own_keys[0], own_keys, arcs, fail, root) / math.log(10))
         token = np.ones(len(row), bool)
         token[ends - lengths] = False
         base = np.log10((counts[0] + 1) / (n_train + types + 1))

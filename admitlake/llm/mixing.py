@@ -24,6 +24,9 @@ from admitlake.session import materialize
 WEIGHTS = (1, 2, 3)
 MAX_REPEATS = 3
 
+# The columns that a mix adds to its documents.
+ADDED = ("mix_size", "mix_source_size", "mix_target", "mix_copies")
+
 
 def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
@@ -81,9 +84,9 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int =
 
 def repeated(mixed: DataFrame) -> DataFrame:
     """The mix itself: every document as often as it is taken, with its own columns."""
-    own = [c for c in mixed.columns if not c.startswith("mix_")]
-    return mixed.where("mix_copies > 0").withColumn(
-        "mix_copy", F.explode(F.sequence(F.lit(1), F.col("mix_copies")))).select(*own)
+    own = F.struct(*[c for c in mixed.columns if c not in ADDED]).alias("document")
+    copies = F.explode(F.sequence(F.lit(1), F.col("mix_copies")))
+    return mixed.where("mix_copies > 0").select(own, copies).select("document.*")
 
 
 def mixed_documents(spark: SparkSession, tables: str) -> DataFrame:

@@ -185,10 +185,20 @@ def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits
 
 
 def one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The documents with the smallest id of each near-duplicate group, each once; rows without an id all stay."""
-    groups = simhash_groups(docs, shingle_words, max_bits)
-    first = materialize(groups.where("doc_id = component_id").select("doc_id").distinct(), "first-documents")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(docs.where("doc_id is null"))
+    """The document with the smallest id of each near-duplicate group; rows without an id all stay.
+
+    Rows that repeat an id replace each other only if their fingerprints are equal.
+    """
+    groups = simhash_groups(docs, shingle_words, max_bits).where("doc_id is not null")
+    named = F.col("doc_id") == F.col("component_id")
+    ids = materialize(groups.groupBy("doc_id").agg(F.count("*").alias("n"), F.max(named).alias("first")).where("first"), "first-documents")
+    single = docs.join(ids.where("n = 1"), "doc_id", "left_semi")
+    # Few rows share an id; only their fingerprints are computed again.
+    several = docs.join(ids.where("n > 1"), "doc_id", "left_semi").select(
+        "doc_id", fingerprints(F.col("text"), shingle_words).alias("print"), F.struct(*docs.columns).alias("document"))
+    firsts = groups.where(named).select("doc_id", "print").distinct()
+    several = several.dropDuplicates(["doc_id", "print"]).join(firsts, ["doc_id", "print"], "left_semi").select("document.*")
+    return single.select(*docs.columns).union(several).union(docs.where("doc_id is null"))
 
 
 def grouped_documents(spark: SparkSession, tables: str) -> DataFrame:

@@ -136,6 +136,28 @@ def test_language_model_is_a_distribution_and_beats_the_base(documents, order):
     assert sum(r.score for r in rows if r.held_out) > 1.05 * sum(r.base_score for r in rows if r.held_out)
 
 
+@pytest.mark.parametrize("order", [1, 2, 3])
+def test_language_model_scores_are_the_smoothed_probabilities(documents, order):
+    held_out, prior = F.col("doc_id") % 4 == 1, 20.0
+    grams, known = Counter(), set()
+    for r in documents.where(~held_out | F.col("doc_id").isNull()).collect():
+        words = ["<s>", *(r.text or "").encode().lower().split(), "</s>"]
+        known.update(words[1:])
+        grams.update(tuple(words[max(i - n, 0):i + 1]) for i in range(len(words)) for n in range(min(order, i + 1)))
+    size, types = sum(c for g, c in grams.items() if len(g) == 1 and g != ("<s>",)), len(known)
+
+    def chance(history, word):
+        if not history:
+            return max(grams[(word,)], 1) / (size + types)
+        return (grams[(*history, word)] + prior * chance(history[1:], word)) / (grams[history] + prior)
+
+    for r, text in [(r.score, r.text) for r in language_model.language_model_scores(documents, held_out, order, prior).join(
+            documents.dropDuplicates(["doc_id"]), "doc_id").collect()]:
+        words = ["<s>", *(text or "").encode().lower().split(), "</s>"]
+        expected = sum(math.log10(chance(tuple(words[max(i - order + 1, 0):i]), words[i])) for i in range(1, len(words)))
+        assert r == pytest.approx(expected, rel=1e-9)
+
+
 def test_tokens_equal_the_library_and_decode_exactly(spark, documents):
     ranks = byte_pairs.read_ranks(byte_pairs.default_rank_file())
     plain, ids_of = byte_pairs.encoding(ranks), byte_pairs.encoder(ranks)
@@ -235,6 +257,18 @@ def test_url_rules_and_terms(spark):
     assert {r.url: (r.host, r.path, r.rule, r.verdict) for r in got} == expected
 
 
+def test_rows_that_share_an_id_stay_if_their_texts_differ(spark):
+    """Rows made up for the test, with columns named like those that operators add."""
+    words = [f"w{i}" for i in range(90)]
+    texts = [(1, " ".join(words[:30])), (1, " ".join(words[30:60])), (1, " ".join(words[:30])), (2, " ".join(words[:30])),
+             (2, " ".join(words[60:])), (3, " ".join(words[60:])), (None, "x")]
+    docs = spark.createDataFrame([(i, t, 5, "a") for i, t in texts], "doc_id long, text string, mix_batch int, source string")
+    kept = simhash.one_of_each_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text[:3]) for r in kept.collect()) == [(0, "x"), (1, "w0 "), (1, "w30"), (2, "w60")]
+    assert mixing.repeated(mixing.mix(docs)).columns == docs.columns
+
+
 def test_empty_tables_give_empty_results(documents):
     none = documents.limit(0)
     for result in (repeated_words.without_repeats(none), repeated_bytes.without_repeated_bytes(none), simhash.simhash_groups(none),

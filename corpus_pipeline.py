@@ -17,10 +17,16 @@ from admitlake.llm.tables import read_corpus
 from admitlake.session import materialize
 
 
+def nested(docs: DataFrame, *columns: str) -> DataFrame:
+    """The columns that an operator needs, and whole rows as ``document``, safe from names that it adds."""
+    return docs.select(*columns, F.struct(*docs.columns).alias("document"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep the documents that are not predicted to be toxic."""
     model = toxicity.fit(docs, read_corpus(spark, tables, "labels", "doc_id", "toxic"))
-    return toxicity.with_toxicity(docs, model).where(F.col("toxicity.score") < toxicity.TOXIC_FROM).drop("toxicity")
+    scored = toxicity.with_toxicity(nested(docs, "text"), model)
+    return scored.where(F.col("toxicity.score") < toxicity.TOXIC_FROM).select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -36,7 +42,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Repeat and leave out documents until sources have their target weights."""
-    return mixing.repeated(mixing.mix(docs)).select(*docs.columns)
+    return mixing.repeated(mixing.mix(nested(docs, "doc_id", "text", "source"))).select("document.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -4,8 +4,8 @@ Both jobs read a landing folder with the file stream source, process each
 micro-batch with the batch operators in ``foreachBatch``, and checkpoint
 their progress, so a stopped stream resumes where it stopped:
 
-* ``refresh_stream`` writes the entries that the store lacks beside it, and
-  reading both together takes the earliest fetch of each.
+* ``refresh_stream`` writes the entries that the store lacks beside it, each
+  once, and reading both together takes the earliest fetch of each.
 * ``stream_standardize_uploads`` writes uploads with standard names.
 
 Each micro-batch's output has its own ``batch_id=N`` folder, written in
@@ -18,9 +18,9 @@ so only the key check is safe.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from admitlake.operators import standardize as S
 from admitlake.operators.coerce import rejected_records, type_records
@@ -28,7 +28,7 @@ from admitlake.operators.extract import conform_records, good_fetch, parse_pages
 from admitlake.plans.naming import standardize_uploads
 from admitlake.schemas import APPLICANT_COLUMNS, APPLICANTS, LISTING_PAGES, RAW_FIELDS, STD_PAYLOADS
 from admitlake.session import lookup_join, materialize, path_exists, stage_scope
-from admitlake.sources.store import read_store
+from admitlake.sources.store import between_keys, key_range, read_store
 
 
 def _run(query_builder, checkpoint: str, available_now: bool = True) -> None:
@@ -41,6 +41,9 @@ def _run(query_builder, checkpoint: str, available_now: bool = True) -> None:
 # A typed entry with the place it was fetched at.
 ADDED_ENTRIES = StructType([*APPLICANTS.fields, *(LISTING_PAGES[c] for c in ("fetched_at", "page_key")), StructField("entry_no", IntegerType())])
 
+# Added entries lie in a folder for each micro-batch, and in it in one for each range of keys.
+_ADDED_FILES = StructType([*ADDED_ENTRIES.fields, StructField("batch_id", LongType()), StructField("key_range", LongType())])
+
 
 def typed_entries(pages: DataFrame) -> DataFrame:
     """Every entry of the good pages typed for the store, with its fetch; written once, so pages are parsed once."""
@@ -52,8 +55,37 @@ def typed_entries(pages: DataFrame) -> DataFrame:
 
 def earliest_entries(entries: DataFrame) -> DataFrame:
     """One entry per id, from its earliest fetch (fetched_at, page_key, entry_no)."""
-    order = F.struct("fetched_at", "page_key", "entry_no")
-    return entries.groupBy("p_id").agg(F.min_by(F.struct(*ADDED_ENTRIES.names), order).alias("r")).select("r.*")
+    return entries.groupBy("p_id").agg(F.min_by(F.struct(*ADDED_ENTRIES.names), _fetch_order()).alias("r")).select("r.*")
+
+
+def _fetch_order() -> Column:
+    return F.struct("fetched_at", "page_key", "entry_no")
+
+
+def _added_before(spark: SparkSession, added_path: str, batch_id: int, keys: tuple[int, int]) -> DataFrame:
+    """(p_id, first) of the entries between two keys that earlier micro-batches added; opens the files of these keys only."""
+    if not path_exists(spark, added_path):
+        return spark.createDataFrame([], _ADDED_FILES).select("p_id", _fetch_order().alias("first"))
+    added = spark.read.schema(_ADDED_FILES).parquet(added_path).where(F.col("batch_id") < batch_id)
+    return added.where(between_keys(*keys)).select("p_id", _fetch_order().alias("first"))
+
+
+def new_entries(spark: SparkSession, entries: DataFrame, store_path: str, added_path: str, batch_id: int) -> DataFrame:
+    """The entries of a micro-batch that neither the store nor an earlier micro-batch holds.
+
+    An entry that was added before comes again only if this fetch of it is
+    earlier. Only files with keys between the least and the greatest of
+    ``entries`` are read, so the work does not grow with the store.
+    """
+    lo, hi = entries.agg(F.min("p_id"), F.max("p_id")).first()
+    if lo is None:
+        return entries
+    keys = entries.select("p_id")
+    stored = lookup_join(read_store(spark, store_path, (lo, hi)).select("p_id"), keys, ["p_id"], "left_semi")
+    added = lookup_join(_added_before(spark, added_path, batch_id, (lo, hi)), keys, ["p_id"], "left_semi")
+    first = added.groupBy("p_id").agg(F.min("first").alias("first"))
+    lacking = entries.join(stored, "p_id", "left_anti").join(first, "p_id", "left")
+    return lacking.where(F.col("first").isNull() | (_fetch_order() < F.col("first"))).select(*ADDED_ENTRIES.names)
 
 
 def streamed_store(spark: SparkSession, store_path: str, added_path: str) -> DataFrame:
@@ -61,7 +93,7 @@ def streamed_store(spark: SparkSession, store_path: str, added_path: str) -> Dat
     store = read_store(spark, store_path)
     if not path_exists(spark, added_path):
         return store
-    added = earliest_entries(spark.read.schema(ADDED_ENTRIES).parquet(added_path))
+    added = earliest_entries(spark.read.schema(_ADDED_FILES).parquet(added_path))
     return store.unionByName(added.join(store.select("p_id"), "p_id", "left_anti").select(*APPLICANT_COLUMNS))
 
 
@@ -78,8 +110,10 @@ def refresh_stream(
 ) -> DataFrame:
     """Keep the store up to date from listing pages landing in ``landing``.
 
-    Each micro-batch writes its entries of ids that are not stored to
-    ``added_path`` and those that fail typing to ``quarantine_path``. Returns
+    Each micro-batch writes its entries of ids that are neither stored nor
+    added yet to ``added_path`` and those that fail typing to
+    ``quarantine_path``. An id has a second row in ``added_path`` only if an
+    earlier fetch of it lands after a later one. Returns
     ``streamed_store`` after the stream has caught up: every id once, from the
     earliest good fetch at which it types, in whatever order pages land. Set
     ``max_files_per_trigger`` to bound the size of each micro-batch when a
@@ -95,8 +129,8 @@ def refresh_stream(
             typed = typed_entries(batch)
             rejected_records(typed).write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
             entries = earliest_entries(typed.where(F.col("reason").isNull())).transform(materialize)
-            stored = lookup_join(read_store(spark, store_path).select("p_id"), entries.select("p_id"), ["p_id"], "left_semi")
-            entries.join(stored, "p_id", "left_anti").write.mode("overwrite").parquet(f"{added_path}/batch_id={batch_id}")
+            new = new_entries(spark, entries, store_path, added_path, batch_id).withColumn("key_range", key_range())
+            new.repartition("key_range").write.mode("overwrite").partitionBy("key_range").parquet(f"{added_path}/batch_id={batch_id}")
 
     _run(pages.writeStream.foreachBatch(apply_batch), checkpoint, available_now)
     return streamed_store(spark, store_path, added_path)

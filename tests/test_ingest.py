@@ -262,6 +262,21 @@ def test_refresh_stream_gives_one_store_in_any_landing_order(spark, scratch, new
     assert rows_of(final) == rows_of(original.unionByName(expected_new.select(*original.columns)))
 
 
+def test_refresh_stream_adds_an_entry_that_lands_again_only_once(spark, scratch):
+    folder = tables("odd")
+    pages = read_table(spark, folder, "listing_pages")
+    landing, ck, store, added = (f"{scratch}/{name}" for name in ("landing", "ck", "store", "added"))
+    store_io.create_table(spark, store, "reset", read_table(spark, folder, "applicants"))
+    for i in range(2):  # the same pages, fetched again a day later
+        later = pages.withColumn("fetched_at", F.expr(f"fetched_at + interval {i} days").cast(LISTING_PAGES["fetched_at"].dataType))
+        _land(spark, later, landing, f"fetch{i}", scratch)
+        final = streaming.refresh_stream(spark, landing, store, added, f"{scratch}/q", ck)
+    written = spark.read.parquet(added)
+    assert written.count() == written.select("p_id").distinct().count() > 0
+    assert {r["batch_id"] for r in written.select("batch_id").distinct().collect()} == {0}
+    assert final.count() == store_io.read_store(spark, store).count() + written.count()
+
+
 def test_stream_standardize_uploads_restart_equals_batch(spark, scratch):
     from admitlake.operators import standardize as S
 

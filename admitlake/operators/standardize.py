@@ -439,6 +439,15 @@ def empty_if_sentinel(c: Column) -> Column:
     return F.when(c.isNull() | (c == F.lit("None")), F.lit("")).otherwise(c)
 
 
+def with_standard_names(rows: DataFrame, mapping: NameMapping, *kinds: str) -> DataFrame:
+    """Rows with ``program_std`` or ``university_std``, the standard names of the columns ``program`` or ``university``."""
+    rows = rows.withColumns({f"_{kind}": empty_if_sentinel(F.col(kind)) for kind in kinds})
+    resolved = resolve_columns(mapping, [(rows, f"_{kind}", kind) for kind in kinds])
+    for kind in kinds:
+        rows = lookup_join(rows, _names_of(resolved, kind, f"_{kind}", f"{kind}_std"), [f"_{kind}"])
+    return rows.drop(*[f"_{kind}" for kind in kinds])
+
+
 def standardize_records(records: DataFrame, chosen_replies: DataFrame, mapping: NameMapping) -> DataFrame:
     """Records with both generated name fields filled, every other field kept.
 

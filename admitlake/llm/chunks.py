@@ -26,6 +26,9 @@ from admitlake.session import materialize
 # Bytes of text in one chunk; a longer document is a chunk of its own.
 CHUNK_BYTES = 4 << 20
 
+# Chunks whose keys fill about one key range, which a task holds whole.
+CHUNKS_PER_RANGE = 8
+
 ANSWERS = "chunk long, kind int, part int, totals binary, distinct long"
 
 
@@ -99,10 +102,11 @@ def key_totals(chunks: DataFrame, keys_of: Callable[[pa.Table], list[tuple[np.nd
     of a chunk and their weights. The answer has a row for each chunk, kind
     and key range; its ``totals`` follow the order of the chunk's keys.
     ``distinct`` sums up to the number of different keys of a kind whose total
-    is not 0.
+    is not 0. There are more key ranges the more chunks there are, so a range
+    does not grow with the corpus.
     """
     spark = chunks.sparkSession
-    ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranges = max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), chunks.count() // CHUNKS_PER_RANGE)
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -1,8 +1,9 @@
 """Toxic passages as maximum-scoring segments.
 
 Every word has a score, the log-odds of meeting it in toxic rather than clean
-text. Word beginnings
-have scores too, so that forms of a word not seen before get that of their
+text. Both chances are means under a Dirichlet prior with half a use of the word
+and half a use of any other, so a word that one side never uses keeps a finite
+score. Word beginnings have scores too, so that forms of a word not seen before get that of their
 stem. Words whose log-odds are not clearly positive share one slightly
 negative score. One linear pass over a text finds all maximal segments, the passages whose total
 cannot be improved by moving an end.
@@ -40,6 +41,7 @@ from admitlake.session import lookup_join, materialize
 
 SAMPLE_ROWS = 10_000
 FOLDS = 4
+PRIOR_USES = 0.5
 # How clear a word's score must be; the value that suits the calibration best is kept.
 MIN_Z = (4.0, 7.0, 10.0)
 STEM_BYTES = (9, 8, 7, 6, 5, 4, 3)
@@ -233,7 +235,7 @@ def word_model(tokens: pd.Series, uses: np.ndarray, totals: np.ndarray, least: f
         return ToxicityModel()
     kept = (uses[:, 0] > 1) & (clearness(uses[:, 0], uses[:, 1], *totals) >= least)
     names = [bytes(t) for t in tokens[kept]]
-    chance = (uses[kept] + 0.5) / (totals + 1)
+    chance = (uses[kept] + PRIOR_USES) / (totals + 2 * PRIOR_USES)
     odds = np.log(chance[:, 0] / chance[:, 1])
     whole = np.array([not t.endswith(STEM) for t in names], bool)
     in_toxic, in_clean = np.minimum(chance[whole].sum(0), 0.999)

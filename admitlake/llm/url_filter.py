@@ -31,13 +31,31 @@ RULES = (
     ("block", "com", "/de/"),
 )
 
-# One of these words is enough to block a url.
-STRICT_TERMS = ("adult", "casino", "escort", "hentai", "malware", "phishing", "porn", "porno", "spam", "viagra", "warez", "xxx")
+# One of these words, or its plural, is enough to block a url.
+STRICT_TERMS = (
+    # adult
+    "adult", "bdsm", "blowjob", "camgirl", "erotica", "escort", "fetish", "hentai", "milf", "porn", "porno", "pornography", "xxx",
+    # gambling
+    "baccarat", "blackjack", "bookmaker", "casino", "roulette", "sportsbook",
+    # drugs sold without prescription
+    "cialis", "levitra", "tramadol", "viagra", "xanax",
+    # malicious or pirated software, unwanted mail
+    "keylogger", "malware", "nulled", "phishing", "spam", "warez",
+)
 
-# Words that also occur in harmless urls; SOFT_HITS different ones block.
-SOFT_TERMS = ("ads", "bet", "bets", "betting", "bonus", "cheap", "crack", "dating", "farm", "free", "gambling", "jackpot",
-              "keygen", "loan", "loans", "lottery", "nude", "pharmacy", "pills", "poker", "sex", "sexy", "slots", "torrent",
-              "track", "tracker", "webcam", "win")
+# Words that also occur in harmless urls; SOFT_HITS different ones, each with its plural, block.
+SOFT_TERMS = (
+    # adult
+    "babe", "dating", "hookup", "naked", "nude", "sex", "sexy", "webcam",
+    # gambling
+    "bet", "betting", "bingo", "bonus", "gambling", "jackpot", "lottery", "poker", "slot", "wager", "win",
+    # medicines, credit and other goods that unwanted mail offers
+    "cheap", "free", "loan", "payday", "pharmacy", "pill", "prescription", "replica", "steroid",
+    # pirated software and films
+    "crack", "keygen", "pirate", "torrent",
+    # advertising networks
+    "ad", "adserver", "affiliate", "popup", "popunder", "track", "tracker", "tracking",
+)
 SOFT_HITS = 2
 
 
@@ -65,20 +83,28 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, st
     return reduce(lambda rest, r: F.when(fits(r), value(r)).otherwise(rest), ranked, none)
 
 
+def plural(term: str) -> str:
+    """The regular English plural."""
+    if term.endswith("y") and term[-2] not in "aeiou":
+        return term[:-1] + "ies"
+    return term + ("es" if term.endswith(("s", "x", "sh", "ch")) else "s")
+
+
 def vocabulary_hits(urls: pd.Series, strict: Sequence[str], soft: Sequence[str]) -> pd.DataFrame:
-    """Different strict and soft terms of each url that stand between boundaries."""
+    """Different strict and soft terms of each url that stand between boundaries; a term and its plural are one."""
     import ahocorasick
 
     automaton = ahocorasick.Automaton()
     for kind, terms in (("soft", soft), ("strict", strict)):
         for term in terms:
-            automaton.add_word(term, (kind, term))
+            for form in (plural(term), term):
+                automaton.add_word(form, (kind, term, len(form)))
     automaton.make_automaton()
     rows = []
     for url in urls:
         text = f" {url or ''} "
-        found = {(kind, term) for end, (kind, term) in automaton.iter(text)
-                 if not text[end + 1].isalnum() and not text[end - len(term)].isalnum()}
+        found = {(kind, term) for end, (kind, term, size) in automaton.iter(text)
+                 if not text[end + 1].isalnum() and not text[end - size].isalnum()}
         n_strict = sum(kind == "strict" for kind, _ in found)
         rows.append((n_strict, len(found) - n_strict))
     return pd.DataFrame(rows, columns=["strict", "soft"])

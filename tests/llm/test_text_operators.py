@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from admitlake.llm import byte_pairs, language_model, mixing, repeated_bytes, repeated_words, repeats, simhash, toxicity, url_filter
+from admitlake.llm import byte_pairs, chunks, language_model, mixing, repeated_bytes, repeated_words, repeats, simhash, toxicity, url_filter
 
 
 def rows_with_ids(df, *columns):
@@ -257,6 +257,37 @@ def test_url_rules_and_terms(spark):
     assert {r.url: (r.host, r.path, r.rule, r.verdict) for r in got} == expected
 
 
+@pytest.mark.parametrize("url, verdict", [
+    ("http://best-casinos.net/", "block"), ("http://escorts.net", "block"), ("http://news.net/online-pharmacies/cheap", "block"),
+    ("http://bet.net/bets", "allow"),  # one term and its plural
+    ("http://essex.net/sussex/track-and-field", "allow"), ("http://spamalot.net/adulthood", "allow"), ("http://casinò.net/free", "allow"),
+    ("http://a.net/free-software", "allow"), (None, "allow"), ("", "allow"),
+])
+def test_url_terms_and_their_plurals(url, verdict):
+    hits = url_filter.vocabulary_hits([url], url_filter.STRICT_TERMS, url_filter.SOFT_TERMS).iloc[0]
+    assert ("block" if hits.strict or hits.soft >= url_filter.SOFT_HITS else "allow") == verdict
+
+
+def test_key_ranges_grow_with_the_chunks(spark, monkeypatch):
+    words = [[(7 * i + j) % 90 for j in range(60)] for i in range(40)]
+    docs = spark.createDataFrame([(" ".join(map(str, w)),) for w in words], "text string")
+    monkeypatch.setattr(chunks, "CHUNKS_PER_RANGE", 0.25)
+    spread = np.uint64((1 << 64) // 90)
+
+    def keys_of(table):
+        found = np.array([int(w) for t in table["text"].to_pylist() for w in t.split()], np.uint64)
+        return [chunks.distinct_keys(found * spread, np.ones(len(found), np.uint8))]
+
+    packed = chunks.chunked(docs, chunk_bytes=100)
+    answers = chunks.key_totals(packed, keys_of).toPandas()
+    assert packed.count() == 40 and answers["part"].max() > 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counts = Counter(w for own in words for w in own)
+    for row in packed.collect():
+        own = sorted({int(w) for t in chunks.unpack(row["data"])["text"].to_pylist() for w in t.split()})
+        assert chunks.totals_of(answers[answers["chunk"] == row["chunk"]], 0).tolist() == [counts[w] for w in own]
+    assert answers["distinct"].sum() == len(counts)
+
+
 def test_rows_that_share_an_id_stay_if_their_texts_differ(spark):
     """Rows made up for the test, with columns named like those that operators add."""
     words = [f"w{i}" for i in range(90)]

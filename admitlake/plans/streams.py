@@ -1,8 +1,7 @@
 """Streaming jobs over the tables folder: each takes (spark, tables folder).
 
-The folder is the landing folder; a glob filter picks the one table the
-stream reads. Stores, outputs and stream checkpoints go to a fresh shared
-folder.
+Each stream lands in a table, a Parquet file or a folder of them. Stores,
+outputs and stream checkpoints go to a fresh shared folder.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from admitlake.operators import standardize as S
 from admitlake.plans.naming import chosen_replies, vocabulary
 from admitlake.session import new_work_dir
 from admitlake.sources.store import create_table
-from admitlake.sources.tables import read_table
+from admitlake.sources.tables import read_table, table_pattern
 from admitlake.streaming.jobs import refresh_stream, stream_standardize_uploads
 
 
@@ -23,7 +22,7 @@ def refresh_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     store = f"{work}/store"
     create_table(spark, store, "reset", read_table(spark, folder, "applicants"))
     return refresh_stream(
-        spark, folder, store, f"{work}/added", f"{work}/quarantine", f"{work}/checkpoint", file_glob="listing_pages.parquet"
+        spark, table_pattern(folder, "listing_pages"), store, f"{work}/added", f"{work}/quarantine", f"{work}/checkpoint", file_glob="*"
     )
 
 
@@ -33,5 +32,5 @@ def stream_standardize_uploads_job(spark: SparkSession, folder: str) -> DataFram
     mapping = S.NameMapping(spark, vocabulary(spark, folder), f"{work}/mapping")
     replies = chosen_replies(spark, folder, work)
     return stream_standardize_uploads(
-        spark, folder, replies, mapping, f"{work}/out", f"{work}/checkpoint", file_glob="std_payloads.parquet"
+        spark, table_pattern(folder, "std_payloads"), replies, mapping, f"{work}/out", f"{work}/checkpoint", file_glob="*"
     )

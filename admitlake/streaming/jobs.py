@@ -38,6 +38,9 @@ def _run(query_builder, checkpoint: str, available_now: bool = True) -> None:
     query.awaitTermination()
 
 
+# A row of an upload with its standard names.
+STANDARDIZED_ROWS = "payload_id bigint, pos int, program string, llm_generated_program string, llm_generated_university string"
+
 # A typed entry with the place it was fetched at.
 ADDED_ENTRIES = StructType([*APPLICANTS.fields, *(LISTING_PAGES[c] for c in ("fetched_at", "page_key")), StructField("entry_no", IntegerType())])
 
@@ -164,4 +167,6 @@ def stream_standardize_uploads(
             result.write.mode("overwrite").parquet(f"{out_dir}/result/batch_id={batch_id}")
 
     _run(payloads.writeStream.foreachBatch(apply_batch), checkpoint, available_now)
-    return spark.read.parquet(f"{out_dir}/result").drop("batch_id")
+    if not path_exists(spark, f"{out_dir}/result"):
+        return spark.createDataFrame([], STANDARDIZED_ROWS)
+    return spark.read.schema(STANDARDIZED_ROWS).parquet(f"{out_dir}/result").drop("batch_id")

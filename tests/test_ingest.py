@@ -14,7 +14,7 @@ from admitlake.functions.html_rows import parse_table_rows
 from admitlake.operators import ingest
 from admitlake.operators.coerce import type_records
 from admitlake.operators.extract import conform_records, parse_pages, with_entries
-from admitlake.plans import naming, refreshing
+from admitlake.plans import naming, refreshing, streams
 from admitlake.schemas import LISTING_PAGES, RAW_FIELDS
 from admitlake.sources import store as store_io
 from admitlake.sources.tables import read_table
@@ -296,3 +296,20 @@ def test_stream_standardize_uploads_restart_equals_batch(spark, scratch):
     assert rows_of(got) == rows_of(batch)
     line = spark.read.text(f"{scratch}/batch_rows").first()[0]
     assert '"llm-generated-program"' in line and '"llm-generated-university"' in line
+
+
+def test_streams_read_tables_of_one_file_and_of_many(spark, scratch):
+    folder = tables("odd")
+    written = f"{scratch}/tables"
+    for name in ("listing_pages", "applicants", "std_payloads", "model_replies", "canon_programs", "canon_universities"):
+        read_table(spark, folder, name).repartition(2).write.parquet(f"{written}/{name}.parquet")
+    for job in (streams.stream_standardize_uploads_job, streams.refresh_stream_job):
+        rows = rows_of(job(spark, written))
+        assert rows == rows_of(job(spark, folder))
+    assert len(rows) > read_table(spark, folder, "applicants").count()
+
+
+def test_stream_standardize_uploads_without_uploads_has_no_rows(spark, scratch):
+    os.makedirs(f"{scratch}/landing")
+    out = streaming.stream_standardize_uploads(spark, f"{scratch}/landing", None, None, f"{scratch}/out", f"{scratch}/ck")
+    assert out.count() == 0 and "llm_generated_program" in out.columns

@@ -160,3 +160,14 @@ def test_first_table_body_is_found_in_any_page():
     for head in ("", "<title>\u0130stanbul \u0130\u0130\u0130</title>", "<!-- <tbody> <tr><td>no</td></tr> -->"):
         assert [r["cells"] for r in parse_table_rows(head + table)["rows"]] == [["one"]]
     assert not parse_table_rows("<p>no table</p>")["has_tbody"]
+
+
+def test_page_parse_holds_few_pages_at_once():
+    import pyarrow as pa
+
+    from admitlake.functions.html_rows import PAGES_AT_ONCE, parse_batches
+
+    pages = [None, PAGE_1, "<p>no table</p>"] * PAGES_AT_ONCE
+    arrays = list(parse_batches(iter([pa.array(pages), pa.array([], pa.string()), pa.array(pages[:1])])))
+    assert max(map(len, arrays)) <= PAGES_AT_ONCE
+    assert [page for array in arrays for page in array.to_pylist()] == [parse_table_rows(page) for page in pages + pages[:1]]

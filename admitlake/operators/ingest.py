@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from admitlake.operators.extract import conform_records, good_fetch, parse_pages, with_entries
@@ -57,30 +57,34 @@ class CrawlSnapshot:
 
 
 def snapshot(pages: DataFrame, base_url: str | None = None) -> CrawlSnapshot:
-    """Parse the latest fetch of every page number once and materialise the result, by crawl."""
-    parsed = parse_pages(latest_fetches(spread_for_python(pages)), spread=False).transform(materialize, "pages", "crawl_id")
+    """Parse the latest fetch of every page number once and materialise the result."""
+    parsed = parse_pages(latest_fetches(spread_for_python(pages)), spread=False).transform(materialize, "pages")
     light = parsed.select("crawl_id", "page", "page_key", "http_status", "has_tbody")
     entries = with_entries(parsed)
     records = conform_records(entries) if base_url is None else conform_records(entries, base_url)
-    return CrawlSnapshot(light, records.transform(materialize, "records", "crawl_id"))
+    return CrawlSnapshot(light, records.transform(materialize, "records"))
 
 
-def page_facts(snap: CrawlSnapshot, mark: int | None) -> DataFrame:
-    """Per page: failed, kept (entries before the first id equal to the mark) and holds_mark."""
-    mark_col = F.lit(mark).cast("long")
+def page_facts(snap: CrawlSnapshot, mark: int | None | Column) -> DataFrame:
+    """Per page: failed, kept (entries before the first id equal to the mark) and holds_mark.
+
+    The mark is one for all crawls, or a column of the records.
+    """
+    mark_col = mark if isinstance(mark, Column) else F.lit(mark).cast("long")
     # One aggregate per page: the entry numbers of a page are few (a page
     # lists a bounded number of entries), so they are gathered to count the
     # entries before the first marked one.
-    per_page = snap.records.groupBy("page_key").agg(
+    per_page = snap.records.groupBy("crawl_id", "page_key").agg(
         F.min(F.when(F.col("id") == mark_col, F.col("entry_no"))).alias("mark_entry"),
         F.collect_list("entry_no").alias("_nos"),
     )
     per_page = per_page.select(
+        "crawl_id",
         "page_key",
         "mark_entry",
         F.size(F.filter("_nos", lambda e: F.col("mark_entry").isNull() | (e < F.col("mark_entry")))).alias("kept"),
     )
-    facts = lookup_join(snap.pages, per_page, ["page_key"])
+    facts = lookup_join(snap.pages, per_page, ["crawl_id", "page_key"])
     failed = ~good_fetch(F.col("http_status"))
     return facts.select(
         "crawl_id",
@@ -154,7 +158,7 @@ def kept_records(
     row per crawl) so it is broadcast without counting it first.
     """
     limits = walks.where(~F.col("discarded")).select("crawl_id", "pages_read")
-    recs = lookup_join(snap.records, facts.select("page_key", "mark_entry"), ["page_key"], how="inner")
+    recs = lookup_join(snap.records, facts.select("crawl_id", "page_key", "mark_entry"), ["crawl_id", "page_key"], how="inner")
     recs = lookup_join(recs, limits, ["crawl_id"], how="inner", max_rows=n_crawls)
     return recs.where(
         (F.col("page") >= 1)
@@ -180,11 +184,11 @@ def take_until_mark(snap: CrawlSnapshot, mark: int | None) -> DataFrame:
 
 
 def first_occurrences(records: DataFrame) -> DataFrame:
-    """The earliest record (page, entry_no) of each id among the given records.
+    """The earliest record (page, entry_no) of each id in each crawl.
 
     One partial ``min_by`` aggregate: an id repeated on many pages shuffles
     one candidate per task.
     """
-    others = [c for c in records.columns if c != "id"]
-    best = records.groupBy("id").agg(F.min_by(F.struct(*others), F.struct("page", "entry_no")).alias("_r"))
-    return best.select("id", *[F.col(f"_r.{c}").alias(c) for c in others])
+    others = [c for c in records.columns if c not in ("crawl_id", "id")]
+    best = records.groupBy("crawl_id", "id").agg(F.min_by(F.struct(*others), F.struct("page", "entry_no")).alias("_r"))
+    return best.select("crawl_id", "id", *[F.col(f"_r.{c}").alias(c) for c in others])

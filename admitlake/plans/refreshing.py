@@ -9,6 +9,8 @@ at the first crawl not yet applied.
 
 from __future__ import annotations
 
+import json
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +21,15 @@ from admitlake.operators.coerce import rejected_records, split_unambiguous, type
 from admitlake.plans.analysis import stored_report
 from admitlake.schemas import APPLICANT_COLUMNS, RAW_FIELDS
 from admitlake.session import materialize, new_work_dir, path_exists, stage_scope
-from admitlake.sources.store import StoreLock, append_keyed, create_table, high_water_mark, read_store
+from admitlake.sources.store import (
+    StoreLock,
+    commit_batch,
+    create_table,
+    high_water_mark,
+    lacking_rows,
+    read_store,
+    write_batches,
+)
 from admitlake.sources.tables import read_table
 
 
@@ -49,52 +59,97 @@ def quarantine(typed: DataFrame, path: str) -> None:
     rejected.write.mode("append").parquet(path)
 
 
-def refresh_crawl(
-    spark: SparkSession,
-    snap: ingest.CrawlSnapshot,
-    crawl_id: int,
-    store_path: str,
-    quarantine_path: str,
-    mark: int | None = None,
-    mark_known: bool = False,
-) -> RefreshResult:
-    """Apply one crawl to the store, stopping at the store's current mark.
+@dataclass(frozen=True)
+class PreparedRefresh:
+    """What a crawl does to the store, with the batch that holds its new rows, if any."""
+
+    result: RefreshResult
+    batch: int | None
+
 
-    The mark is read from the store unless the caller already knows it
-    (a replay carries it forward from crawl to crawl).
+def _marks(crawls: list[int], mark: int | None, later: int | None, newest: dict[int, int]) -> list[int | None]:
+    """The mark before each crawl, and after the last one.
+
+    It grows to the newest loadable id that a crawl keeps; ``later`` is the
+    least mark of all crawls but the first.
     """
-    if not mark_known:
-        mark = store_mark(spark, store_path)
-    with stage_scope(spark):
-        return _refresh_crawl(spark, snap, crawl_id, store_path, quarantine_path, mark)
+    marks = [mark]
+    for crawl_id in crawls:
+        mark = _max_or_none(_max_or_none(mark, newest.get(crawl_id)), later)
+        marks.append(mark)
+    return marks
+
+
+def _typed_entries(records: DataFrame) -> DataFrame:
+    return type_records(records.select("crawl_id", *RAW_FIELDS), keep=["crawl_id"])
+
+
+def _newest_loadable(typed: DataFrame) -> dict[int, int]:
+    """The greatest id that could be typed, by crawl."""
+    newest = typed.where(F.col("reason").isNull()).groupBy("crawl_id").agg(F.max("p_id").alias("newest"))
+    return {r["crawl_id"]: r["newest"] for r in newest.collect()}
+
+
+def _kept_entries(snap: ingest.CrawlSnapshot, crawls: list[int], marks: list[int | None]) -> DataFrame:
+    """The entries that each crawl keeps when it meets its mark."""
+    known = snap.pages.sparkSession.createDataFrame(list(zip(crawls, marks)), "crawl_id bigint, mark bigint")
+    marked = ingest.CrawlSnapshot(snap.pages, snap.records.join(F.broadcast(known), "crawl_id"))
+    # Both are one row per page or per crawl: written once, they are cheap to
+    # count for the broadcast checks and to join.
+    facts = ingest.page_facts(marked, F.col("mark")).transform(materialize)
+    walks = ingest.walk(facts, stop_at_mark=False).transform(materialize)
+    return ingest.kept_records(snap, facts, walks, n_crawls=len(crawls)).transform(materialize)
 
 
-def _refresh_crawl(
+def prepare_refreshes(
     spark: SparkSession,
     snap: ingest.CrawlSnapshot,
-    crawl_id: int,
+    crawls: list[int],
     store_path: str,
     quarantine_path: str,
     mark: int | None,
-) -> RefreshResult:
-    crawl = ingest.CrawlSnapshot(
-        snap.pages.where(F.col("crawl_id") == crawl_id), snap.records.where(F.col("crawl_id") == crawl_id)
-    )
-    # Both are one row per page or per crawl: written once, they are cheap to
-    # count for the broadcast checks and to join.
-    facts = ingest.page_facts(crawl, mark).transform(materialize)
-    walks = ingest.walk(facts, stop_at_mark=False).transform(materialize)
-    # A discarded walk keeps nothing, so one materialised table answers both
-    # "was anything kept" and "which entries".
-    kept = ingest.kept_records(crawl, facts, walks, n_crawls=1).transform(materialize)
-    first = kept.agg(F.min(F.struct("page", "entry_no", "id")).alias("f")).first()["f"]
-    if first is None:
-        return RefreshResult(crawl_id, 0, mark, mark)
-    typed = type_records(ingest.first_occurrences(kept).select(*RAW_FIELDS)).transform(materialize)
+    later: int | None = None,
+) -> list[PreparedRefresh]:
+    """Work out what crawls, applied in this order, add to the store, and write it beside the store's rows.
+
+    Each crawl stops at the mark left by the ones before. All crawls are
+    worked out together from expected marks, and again from the marks that
+    come of it, until these agree. The first crawl's mark is known, and each
+    pass settles at least one more, so the outcome is that of one crawl after
+    another. The new rows of each crawl are a batch that ``refresh_crawl`` adds.
+    """
+    newest = _newest_loadable(_typed_entries(snap.records)) if len(crawls) > 1 else {}
+    marks = _marks(crawls, mark, later, newest)
+    while True:
+        kept = _kept_entries(snap, crawls, marks)
+        typed = _typed_entries(ingest.first_occurrences(kept)).transform(materialize)
+        found = _marks(crawls, mark, later, _newest_loadable(typed))
+        settled = found[:-1] == marks[:-1]
+        marks = found
+        if settled:
+            break
     quarantine(typed, quarantine_path)
-    good = typed.where(F.col("reason").isNull()).select(*APPLICANT_COLUMNS)
-    result = append_keyed(spark, store_path, good, mode="skip", materialized=True, unique_keys=True)
-    return RefreshResult(crawl_id, result.appended, first["id"], _max_or_none(mark, result.max_appended))
+    turns = spark.createDataFrame(list(zip(crawls, range(len(crawls)))), "crawl_id bigint, turn bigint")
+    good = typed.where(F.col("reason").isNull()).join(F.broadcast(turns), "crawl_id")
+    earliest = good.groupBy("p_id").agg(F.min_by(F.struct(*APPLICANT_COLUMNS, "turn"), "turn").alias("r")).select("r.*")
+    new = lacking_rows(spark, store_path, earliest.transform(materialize)).transform(materialize)
+    added = {r["turn"]: r["count"] for r in new.groupBy("turn").count().collect()}
+    batch = write_batches(spark, store_path, new, "turn") if added else 0
+    first = {r["crawl_id"]: r["f"]["id"] for r in kept.groupBy("crawl_id").agg(F.min(F.struct("page", "entry_no", "id")).alias("f")).collect()}
+    return [
+        PreparedRefresh(
+            RefreshResult(crawl_id, added.get(turn, 0), first.get(crawl_id, marks[turn]), marks[turn + 1]),
+            batch + turn if turn in added else None,
+        )
+        for turn, crawl_id in enumerate(crawls)
+    ]
+
+
+def refresh_crawl(spark: SparkSession, store_path: str, prepared: PreparedRefresh) -> RefreshResult:
+    """Add the new rows of one crawl to the store, in one step."""
+    if prepared.batch is not None:
+        commit_batch(spark, store_path, prepared.batch)
+    return prepared.result
 
 
 def refresh(
@@ -108,7 +163,9 @@ def refresh(
     """
     with StoreLock(spark, store_path), stage_scope(spark):
         snap = ingest.snapshot(pages.where(F.col("crawl_id") == crawl_id))
-        return refresh_crawl(spark, snap, crawl_id, store_path, quarantine_path)
+        mark = store_mark(spark, store_path)
+        [prepared] = prepare_refreshes(spark, snap, [crawl_id], store_path, quarantine_path, mark)
+        return refresh_crawl(spark, store_path, prepared)
 
 
 def _seed_store(spark: SparkSession, folder: str, work: str) -> str:
@@ -160,7 +217,8 @@ def replay_crawls(
 ) -> DataFrame:
     """Apply every crawl in time order, each stopping at the mark left by the ones before.
 
-    Pages are parsed once for all crawls. The log starts with a row without a
+    Pages are parsed once for all crawls, and the rows that each adds are
+    written in one job; then they join the store crawl by crawl. The log starts with a row without a
     crawl, holding the store's size and mark before the replay, and gets a row
     after each crawl. A rerun skips crawls already logged and goes on from the
     last logged mark. Rows beyond the logged ones were added by the crawl that
@@ -168,25 +226,36 @@ def replay_crawls(
     (crawl_id, inserted, max_id).
     """
 
-    def record(crawl_id: int | None, inserted: int, max_id: int | None, mark: int | None) -> None:
-        row = spark.createDataFrame([(crawl_id, inserted, max_id, mark)], "crawl_id bigint, inserted bigint, max_id bigint, mark bigint")
-        row.write.mode("append").parquet(log_path)
-
     with StoreLock(spark, store_path), stage_scope(spark):
         if not path_exists(spark, log_path):
-            record(None, read_store(spark, store_path).count(), None, store_mark(spark, store_path))
-        log = spark.read.parquet(log_path)
+            _log_crawl(spark, log_path, None, read_store(spark, store_path).count(), None, store_mark(spark, store_path))
+        log = _read_log(spark, log_path)
         todo = _crawl_order(pages.join(log.select("crawl_id"), "crawl_id", "left_anti"))
         if todo:
             snap = ingest.snapshot(pages.join(log.select("crawl_id"), "crawl_id", "left_anti"))
             logged, mark = log.agg(F.sum("inserted"), F.max("mark")).first()
             unlogged = read_store(spark, store_path).count() - logged
-            for crawl_id in todo:
-                r = refresh_crawl(spark, snap, crawl_id, store_path, quarantine_path, mark, mark_known=True)
-                mark = _max_or_none(r.new_mark, store_mark(spark, store_path) if unlogged else None)
-                record(r.crawl_id, r.inserted + unlogged, r.max_id, mark)
+            later = store_mark(spark, store_path) if unlogged else None
+            for prepared in prepare_refreshes(spark, snap, todo, store_path, quarantine_path, mark, later):
+                r = refresh_crawl(spark, store_path, prepared)
+                _log_crawl(spark, log_path, r.crawl_id, r.inserted + unlogged, r.max_id, r.new_mark)
                 unlogged = 0
-    return spark.read.parquet(log_path).where(F.col("crawl_id").isNotNull()).drop("mark")
+    return _read_log(spark, log_path).where(F.col("crawl_id").isNotNull()).drop("mark")
+
+
+def _log_crawl(spark: SparkSession, log_path: str, crawl_id: int | None, inserted: int, max_id: int | None, mark: int | None) -> None:
+    """Add a row to a replay's log: a small file of its own, written without a Spark job."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{log_path}/{uuid.uuid4().hex}.json")
+    file = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path, False)
+    row = {"crawl_id": crawl_id, "inserted": inserted, "max_id": max_id, "mark": mark}
+    file.write(bytearray(json.dumps(row).encode()))
+    file.close()
+
+
+def _read_log(spark: SparkSession, log_path: str) -> DataFrame:
+    """A replay's log; a row that a stop cut short does not count."""
+    schema = "crawl_id bigint, inserted bigint, max_id bigint, mark bigint"
+    return spark.read.schema(schema).option("mode", "DROPMALFORMED").json(log_path)
 
 
 def replay_crawls_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -233,6 +233,51 @@ def test_refetched_page_uses_latest_fetch(spark):
     assert (got.pages_read, got.kept, got.discarded) == (1, 2, False)
 
 
+def _crawls(spark, crawls):
+    start = dt.datetime(2026, 1, 1)
+    rows = [
+        (100 * crawl + k, crawl, page, start + dt.timedelta(days=crawl, seconds=k), status, html)
+        for crawl, pages in enumerate(crawls)
+        for k, (page, status, html) in enumerate(pages)
+    ]
+    return spark.createDataFrame(rows, LISTING_PAGES)
+
+
+def test_replayed_crawls_stop_at_the_marks_of_those_before(spark, scratch):
+    crawls = [
+        [(1, 200, _page([50, 49]))],
+        # The walk ends on page 1, so that 900 never becomes the mark.
+        [(1, 200, _page([60, 50, 49])), (2, 200, _page([900]))],
+        [(1, 200, _page([61, 60, 59]))],
+        [(1, 200, _page(FULL_1)), (2, 503, "Service unavailable")],
+        # The newest entry cannot be loaded: its date is wrong.
+        [(1, 200, _page([70]).replace("Jan 2, 2026", "yesterday")), (2, 200, _page([71]))],
+        [(1, 200, _page(FULL_1)), (2, 200, _page([80, 61, 58]))],
+        [(1, 200, _page([100, 57]))],
+    ]
+    store = f"{scratch}/store"
+    store_io.create_table(spark, store, "reset")
+    out = refreshing.replay_crawls(spark, _crawls(spark, crawls), store, f"{scratch}/q", f"{scratch}/log")
+    assert rows_of(out) == [(0, 2, 50), (1, 1, 60), (2, 1, 61), (3, 0, 61), (4, 0, 70), (5, 21, 100), (6, 0, 100)]
+    assert [r.p_id for r in store_io.read_store(spark, store).orderBy("p_id").collect()] == [49, 50, 60, 61, *range(80, 101)]
+    assert [r.id for r in spark.read.parquet(f"{scratch}/q").collect()] == [70]
+
+
+def test_replay_runs_no_jobs_for_each_crawl(spark, scratch):
+    jobs = []
+    for n in (2, 12):
+        store = f"{scratch}/store-{n}"
+        store_io.create_table(spark, store, "reset")
+        spark.sparkContext.setJobGroup(store, "replay")
+        out = refreshing.replay_crawls(
+            spark, _crawls(spark, [[(1, 200, _page([10 + i, 9 + i]))] for i in range(n)]), store, f"{scratch}/q-{n}", f"{scratch}/log-{n}"
+        )
+        assert [r.inserted for r in out.orderBy("crawl_id").collect()] == [2] + [1] * (n - 1)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(store)))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs[1] < jobs[0] + 10
+
+
 # ---------------------------------------------------------------- streams
 def _land(spark, df, landing, name, scratch):
     """Write ``df`` as one Parquet file and move it into the landing folder, as a crawler lands a file."""

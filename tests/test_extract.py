@@ -171,3 +171,17 @@ def test_page_parse_holds_few_pages_at_once():
     arrays = list(parse_batches(iter([pa.array(pages), pa.array([], pa.string()), pa.array(pages[:1])])))
     assert max(map(len, arrays)) <= PAGES_AT_ONCE
     assert [page for array in arrays for page in array.to_pylist()] == [parse_table_rows(page) for page in pages + pages[:1]]
+
+
+def test_pages_of_plain_markup_need_no_tolerant_parser(monkeypatch):
+    from html.parser import HTMLParser
+
+    # Markup that only the tolerant parser reads, put before the end of the first table body.
+    faulty = ["<td", "<br/>", "<a href='x'>", "<p class=c>", "</ p>", "<!-->", "<TD>", "<script><td></script>", '<a href="/a&amp;b">']
+    pages = [PAGE_1, *[PAGE_1.replace("Line one", f"Line {markup} one") for markup in faulty]]
+    quick = [parse_table_rows(page) for page in pages]
+    with monkeypatch.context() as patched:
+        patched.setattr("admitlake.functions.html_rows._parse_plain", lambda html: None)
+        assert quick == [parse_table_rows(page) for page in pages]
+    monkeypatch.setattr(HTMLParser, "feed", lambda self, data: 1 / 0)
+    assert parse_table_rows(PAGE_1) == quick[0]

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from admitlake.functions.html_rows import parse_table_rows
 from admitlake.operators import extract as E
 from admitlake.schemas import LISTING_PAGES
@@ -185,3 +187,13 @@ def test_pages_of_plain_markup_need_no_tolerant_parser(monkeypatch):
         assert quick == [parse_table_rows(page) for page in pages]
     monkeypatch.setattr(HTMLParser, "feed", lambda self, data: 1 / 0)
     assert parse_table_rows(PAGE_1) == quick[0]
+
+
+def test_pages_reach_python_a_few_at_a_time(spark):
+    from admitlake.functions.html_rows import table_rows
+
+    parsed = pages_df(spark, [(200, PAGE_1), (200, None)]).select(table_rows(F.col("html")).alias("page"))
+    plan = parsed._jdf.queryExecution().executedPlan().toString()
+    # Arrow would gather up to 64 MB of pages in every worker.
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
+    assert [r.page.asDict(True) for r in parsed.collect()] == [parse_table_rows(PAGE_1), parse_table_rows(None)]

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from admitlake.llm.buckets import cells, dealt, pairs
 from admitlake.llm.components import components, forest
 from admitlake.llm.tables import read_corpus
-from admitlake.session import materialize
+from admitlake.session import lookup_join, materialize
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -191,14 +191,16 @@ def one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_b
     """
     groups = simhash_groups(docs, shingle_words, max_bits).where("doc_id is not null")
     named = F.col("doc_id") == F.col("component_id")
-    ids = materialize(groups.groupBy("doc_id").agg(F.count("*").alias("n"), F.max(named).alias("first")).where("first"), "first-documents")
-    single = docs.join(ids.where("n = 1"), "doc_id", "left_semi")
+    ids = groups.groupBy("doc_id").agg(F.count("*").alias("n"), F.max(named).alias("first"))
+    # Most documents stay: the ids of the others are few enough to join without a shuffle of texts.
+    others = materialize(ids.where("not first or n > 1"), "other-documents")
+    single = lookup_join(docs, others.select("doc_id"), ["doc_id"], "left_anti")
     # Few rows share an id; only their fingerprints are computed again.
-    several = docs.join(ids.where("n > 1"), "doc_id", "left_semi").select(
+    several = lookup_join(docs, others.where("first").select("doc_id"), ["doc_id"], "left_semi").select(
         "doc_id", fingerprints(F.col("text"), shingle_words).alias("print"), F.struct(*docs.columns).alias("document"))
     firsts = groups.where(named).select("doc_id", "print").distinct()
     several = several.dropDuplicates(["doc_id", "print"]).join(firsts, ["doc_id", "print"], "left_semi").select("document.*")
-    return single.select(*docs.columns).union(several).union(docs.where("doc_id is null"))
+    return single.select(*docs.columns).union(several)
 
 
 def grouped_documents(spark: SparkSession, tables: str) -> DataFrame:

@@ -300,6 +300,19 @@ def test_rows_that_share_an_id_stay_if_their_texts_differ(spark):
     assert mixing.repeated(mixing.mix(docs)).columns == docs.columns
 
 
+def test_near_duplicates_go_without_a_shuffle_of_all_texts(spark):
+    docs = spark.createDataFrame([(1, "a b c d e"), (2, "a b c d e"), (3, "f g h i j"), (None, "k")], "doc_id long, text string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = simhash.one_of_each_group(docs)
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 3]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert any("BroadcastHashJoin" in line and "LeftAnti" in line for line in plan.splitlines())
+
+
 def test_empty_tables_give_empty_results(documents):
     none = documents.limit(0)
     for result in (repeated_words.without_repeats(none), repeated_bytes.without_repeated_bytes(none), simhash.simhash_groups(none),

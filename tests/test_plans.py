@@ -22,8 +22,8 @@ def test_report_is_one_scan_and_one_final_merge(spark):
 def test_extraction_parses_once_and_does_not_shuffle_after_the_parse(spark):
     pages = read_table(spark, tables("sf0.01"), "listing_pages")
     plan = _plan(extract.conform_records(extract.with_entries(extract.parse_pages(pages))))
-    assert plan.count("ArrowEvalPython") == 1
-    after_parse = plan.split("ArrowEvalPython")[0]
+    assert plan.count("BatchEvalPython") == 1 and "ArrowEvalPython" not in plan
+    after_parse = plan.split("BatchEvalPython")[0]
     assert "Exchange" not in after_parse
 
 
